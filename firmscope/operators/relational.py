@@ -81,3 +81,12 @@ def anti_join(left: DataFrame, right: DataFrame, on: Sequence[str] | None = None
 def attach_columns(left: DataFrame, right: DataFrame, key: str | Sequence[str]) -> DataFrame:
     """Put ``right``'s columns beside their rows in ``left`` by key."""
     return left.join(right, key if isinstance(key, str) else list(key), "left")
+
+
+DEFAULT_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Hint a broadcast only after counting the rows; a larger side is left
+    to the planner's shuffle join."""
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
