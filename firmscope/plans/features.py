@@ -54,15 +54,23 @@ FROM firm_years
 """
 
 
+# The twelve industry codes of the panel's classification, in ascending order.
+INDUSTRY_LEVELS = ["BusEq", "Chems", "Durbl", "Enrgy", "Hlth", "Manuf", "Money", "NoDur",
+                   "Other", "Shops", "Telcm", "Utils"]
+
+
+def industry_levels(df: DataFrame) -> list[str]:
+    """The twelve codes plus any other level found, sorted; a code with no
+    row still gets its (all-zero) column, so the schema does not depend on
+    which industries a sample happens to hold."""
+    return sorted(set(INDUSTRY_LEVELS) | set(feat.levels_of(df, "FFI12_desc")))
+
+
 def industry_dummies(spark: SparkSession, folder: str) -> DataFrame:
     """One 0/1 column per industry level, named column + level."""
     df = panel(spark, folder).select(*ROW_KEY, "FFI12_desc")
-    levels = feat.levels_of(df, "FFI12_desc")
-    return feat.one_hot(df, "FFI12_desc", levels)
-
+    return feat.one_hot(df, "FFI12_desc", industry_levels(df))
 
-INDUSTRY_LEVELS = ["BusEq", "Chems", "Durbl", "Enrgy", "Hlth", "Manuf", "Money", "NoDur",
-                   "Other", "Shops", "Telcm", "Utils"]
 
 INDUSTRY_DUMMIES_SQL = f"""
 SELECT {KEY_SQL}, FFI12_desc,

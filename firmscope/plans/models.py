@@ -10,9 +10,9 @@ from pyspark.sql import types as T
 from firmscope.functions.columns import is_present, log1p_or_neg_inf
 from firmscope.operators import regression as R
 from firmscope.operators import sampling
-from firmscope.operators.features import levels_of, one_hot
+from firmscope.operators.features import one_hot
 from firmscope.plans.common import ROW_KEY, panel, panel_with_row_id
-from firmscope.plans.features import add_features
+from firmscope.plans.features import add_features, industry_levels
 from firmscope.session import work_path
 from firmscope.sources.panel import write_table
 
@@ -39,7 +39,7 @@ def model_frame(spark: SparkSession, folder: str, with_market_value: bool = Fals
     level of the panel, ascending.  Rows with a missing or infinite term
     are left out.  Returns the frame and its term order."""
     raw = panel_with_row_id(spark, folder)
-    levels = [lv for lv in levels_of(raw, "FFI12_desc") if lv not in drop_levels]
+    levels = [lv for lv in industry_levels(raw) if lv not in drop_levels]
     sizes = ["emp_log", "at_log", *(["mv_crsp_log"] if with_market_value else []), "intan_log"]
     src = {"emp_log": "emp", "at_log": "at", "mv_crsp_log": "mv_crsp", "intan_log": "intan"}
     df = raw.filter(is_present("AUDIT_FEES")).select(

@@ -24,12 +24,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmscope.functions.columns import NEG_INF, divide, is_finite, log_or_neg_inf
-from firmscope.operators.features import levels_of, one_hot
+from firmscope.operators.features import one_hot
 from firmscope.operators.groups import attach_group_stats
 from firmscope.operators.impute import cap_at_column, impute_entity_mean
 from firmscope.operators.ranking import ntile_by_rank
 from firmscope.plans.common import panel_with_row_id
-from firmscope.plans.features import RATIOS
+from firmscope.plans.features import RATIOS, industry_levels
 from firmscope.session import work_path
 from firmscope.sources.panel import PANEL_COLUMNS, write_table
 
@@ -154,4 +154,4 @@ def clean_panel_frame(raw: DataFrame, levels: list[str], bins: str = "entity") -
 def clean_panel(spark: SparkSession, folder: str, bins: str = "entity") -> DataFrame:
     """The cleaned 117-column panel: every input row kept."""
     raw = panel_with_row_id(spark, folder)
-    return clean_panel_frame(raw, levels_of(raw, "FFI12_desc"), bins)
+    return clean_panel_frame(raw, industry_levels(raw), bins)
