@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmscope.functions.columns import is_finite, is_missing
@@ -90,3 +90,20 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     """Hint a broadcast only after counting the rows; a larger side is left
     to the planner's shuffle join."""
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
+def sort_rows(df: DataFrame, keys: Sequence[tuple[str, bool]]) -> DataFrame:
+    """Order by ``(column, ascending)`` pairs, missing values last."""
+    return df.orderBy(*[F.col(c).asc_nulls_last() if asc else F.col(c).desc_nulls_last()
+                        for c, asc in keys])
+
+
+def top_k(df: DataFrame, keys: Sequence[tuple[str, bool]], k: int, tiebreak: str | None = None,
+          rank_col: str = "rank") -> DataFrame:
+    """The first ``k`` rows in key order (missing last), ranked 1..k.  The
+    limit after the sort is a distributed top-k: each task keeps its own k."""
+    order = [F.col(c).asc_nulls_last() if asc else F.col(c).desc_nulls_last() for c, asc in keys]
+    if tiebreak:
+        order.append(F.col(tiebreak).asc())
+    top = df.orderBy(*order).limit(k)
+    return top.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
