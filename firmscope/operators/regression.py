@@ -1,8 +1,7 @@
 """Least squares from one distributed pass of centred moments.
 
 Spark reduces the rows of a model frame to the count, the means and the
-centred cross-product matrix of the response and every term (``covar_pop``
-is a numerically stable, mergeable aggregate).  Only that small matrix
+centred cross-product matrix of the response and every term.  Only that small matrix
 reaches the Spark driver; fitting, aliasing, variance inflation and every
 candidate model of an AIC search are solved from it without touching the
 rows again.  Scoring a fit is a linear column expression.
@@ -47,18 +46,26 @@ def complete_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 def moments(df: DataFrame, cols: Sequence[str]) -> Moments:
     """Count, means and centred cross products of ``cols`` over ``df``
-    (which should hold complete rows only), in one aggregate."""
+    (which should hold complete rows only).
+
+    Two passes: the means, then plain sums of products of the centred
+    values.  Centring first keeps the sums accurate; plain sums keep the
+    aggregate inside whole-stage code generation, which a wide
+    ``covar_pop`` aggregate would overflow."""
     cols = list(cols)
     k = len(cols)
-    aggs = [F.count(F.lit(1)).alias("n")] + [F.avg(c).alias(f"m{i}") for i, c in enumerate(cols)]
-    aggs += [F.covar_pop(cols[i], cols[j]).alias(f"c{i}_{j}") for i in range(k) for j in range(i, k)]
-    row = df.agg(*aggs).first()
-    n = int(row["n"])
-    mean = np.array([row[f"m{i}"] or 0.0 for i in range(k)], dtype=float)
+    first = df.agg(F.count(F.lit(1)).alias("n"),
+                   *[F.avg(c).alias(f"m{i}") for i, c in enumerate(cols)]).first()
+    n = int(first["n"])
+    mean = np.array([first[f"m{i}"] or 0.0 for i in range(k)], dtype=float)
+    centred = df.select(*[(F.col(c) - F.lit(float(mean[i]))).alias(f"z{i}")
+                          for i, c in enumerate(cols)])
+    row = centred.agg(*[F.sum(F.col(f"z{i}") * F.col(f"z{j}")).alias(f"c{i}_{j}")
+                        for i in range(k) for j in range(i, k)]).first()
     cross = np.zeros((k, k))
     for i in range(k):
         for j in range(i, k):
-            v = (row[f"c{i}_{j}"] or 0.0) * n
+            v = row[f"c{i}_{j}"] or 0.0
             cross[i, j] = cross[j, i] = v
     return Moments(cols, n, mean, cross)
 

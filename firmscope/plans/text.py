@@ -147,6 +147,8 @@ def fee_model_counts(spark: SparkSession, folder: str, max_df: float = FEE_MAX_D
     """Documents, their stop-word-free term counts and the pruned vocabulary."""
     docs = unique_documents(spark, folder)
     counts = T.remove_stopwords(T.term_counts(docs, "doc_id", "clean"), _stops(spark, folder))
+    # The counts feed the vocabulary, the model and the export: write them once.
+    counts = _materialize(counts, "fee_counts")
     d = docs.count()
     vocab = T.prune_vocabulary(counts, d, max_df)
     return docs, counts, vocab
@@ -276,6 +278,7 @@ def presence_terms(spark: SparkSession, folder: str, max_df: float = PRESENCE_MA
     docs = _materialize(docs.withColumn("doc_id", F.monotonically_increasing_id()), "presence_docs")
     docs = docs.withColumn("clean", clean_text("text"))
     counts = T.remove_stopwords(T.term_counts(docs, "doc_id", "clean"), _stops(spark, folder))
+    counts = _materialize(counts, "presence_counts")
     vocab = T.prune_vocabulary(counts, docs.count(), max_df)
     probs = T.naive_bayes_terms(counts, docs.select("doc_id", "label"), vocab, "doc_id",
                                 PRESENCE_ALPHA)
