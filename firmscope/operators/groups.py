@@ -16,10 +16,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def attach_group_stats(df: DataFrame, by: Sequence[str], stats: dict[str, Column]) -> DataFrame:
-    """Add each aggregate ``stats[name]`` over the row's ``by`` group."""
+def attach_group_stats(df: DataFrame, by: Sequence[str], stats: dict[str, Column],
+                       source: DataFrame | None = None) -> DataFrame:
+    """Add each aggregate ``stats[name]`` over the row's ``by`` group,
+    aggregated over ``source`` (default ``df``).  Taking several statistics
+    from one materialised source keeps each aggregate's plan short instead
+    of repeating every earlier join."""
     by = list(by)
-    agg = df.groupBy(*by).agg(*[e.alias(n) for n, e in stats.items()])
+    agg = (source if source is not None else df).groupBy(*by).agg(
+        *[e.alias(n) for n, e in stats.items()])
     agg = agg.select(*[F.col(b).alias(f"_g_{b}") for b in by], *stats.keys())
     base = df.drop(*[n for n in stats if n in df.columns])
     cond = [base[b].eqNullSafe(agg[f"_g_{b}"]) for b in by]

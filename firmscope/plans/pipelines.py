@@ -109,21 +109,23 @@ def clean_panel_frame(raw: DataFrame, levels: list[str], bins: str = "entity") -
     write_table(df, path)
     df = spark.read.parquet(path)
 
-    # 4. peer means from the firm-filled table, ratio fills, caps
+    # 4. peer means from the firm-filled table, ratio fills, caps; every
+    #    aggregate reads the written table, none repeats an earlier join
+    df = df.withColumns({ratio: divide(col, base) for col, (base, ratio, _) in RATIO_FILLS.items()})
+    firm_filled = df
     groups: dict[tuple[str, ...], dict] = {}
     for col, (by, name) in PEER_MEANS.items():
         groups.setdefault(tuple(by), {})[name] = F.avg(col)
+    groups[("FFI12_desc",)] = {
+        mean: F.avg(F.when(is_finite(ratio), F.col(ratio)))
+        for _, (_, ratio, mean) in RATIO_FILLS.items()}
     for by, stats in groups.items():
-        df = attach_group_stats(df, list(by), stats)
+        df = attach_group_stats(df, list(by), stats, source=firm_filled)
     fills = {}
     for col, (_, name) in PEER_MEANS.items():
         bad = F.col(col).isNull() | (F.col(col) < 0) if col == "capx" else F.col(col).isNull()
         fills[col] = F.when(bad, F.col(name)).otherwise(F.col(col))
     df = df.withColumns(fills)
-    df = df.withColumns({ratio: divide(col, base) for col, (base, ratio, _) in RATIO_FILLS.items()})
-    df = attach_group_stats(df, ["FFI12_desc"], {
-        mean: F.avg(F.when(is_finite(ratio), F.col(ratio)))
-        for _, (_, ratio, mean) in RATIO_FILLS.items()})
     df = df.withColumns({col: F.coalesce(F.col(col), F.col(base) * F.col(mean))
                          for col, (base, _, mean) in RATIO_FILLS.items()})
     df = df.withColumn("nca", F.col("at") - F.col("act"))
