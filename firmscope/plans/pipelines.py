@@ -29,7 +29,7 @@ from firmscope.operators.groups import attach_group_stats
 from firmscope.operators.impute import cap_at_column, impute_entity_mean
 from firmscope.operators.ranking import ntile_by_rank
 from firmscope.plans.common import panel_with_row_id
-from firmscope.plans.features import RATIOS, industry_levels
+from firmscope.plans.features import FINITE_REQUIRED, RATIOS, industry_levels
 from firmscope.session import work_path
 from firmscope.sources.panel import PANEL_COLUMNS, write_table
 
@@ -157,3 +157,18 @@ def clean_panel(spark: SparkSession, folder: str, bins: str = "entity") -> DataF
     """The cleaned 117-column panel: every input row kept."""
     raw = panel_with_row_id(spark, folder)
     return clean_panel_frame(raw, industry_levels(raw), bins)
+
+
+def model_ready_fee_table(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The modelling input: the cleaned panel without the rows whose first
+    four ratio features are not finite, written whole and as the rows with a
+    fee; returns the written rows with a fee."""
+    cleaned = clean_panel(spark, folder)
+    cond = F.lit(True)
+    for c in FINITE_REQUIRED:
+        cond = cond & is_finite(c)
+    out_dir = out_dir or work_path(spark, "model_ready")
+    write_table(cleaned.filter(cond), f"{out_dir}/cleaned.parquet")
+    kept = spark.read.parquet(f"{out_dir}/cleaned.parquet")
+    write_table(kept.filter(F.col("AUDIT_FEES").isNotNull()), f"{out_dir}/with_fee.parquet")
+    return spark.read.parquet(f"{out_dir}/with_fee.parquet")

@@ -55,3 +55,15 @@ def test_global_tiles(spark, medium):
     df = clean_panel(spark, medium, bins="global").select("at_bins").toPandas()
     sizes = df.at_bins.value_counts()
     assert sorted(sizes.index) == list(range(1, 11)) and sizes.max() - sizes.min() <= 1
+
+
+def test_model_ready_fee_table(spark, medium, cleaned):
+    import numpy as np
+
+    from firmscope.plans.pipelines import model_ready_fee_table
+
+    out = model_ready_fee_table(spark, medium).toPandas()
+    finite = cleaned[["profit_margin", "der", "cr", "pctg_invt_at"]].apply(np.isfinite).all(axis=1)
+    want = cleaned[finite & cleaned.AUDIT_FEES.notna()]
+    assert len(out) == len(want) and out.shape[1] == 117
+    assert out.AUDIT_FEES.notna().all()
