@@ -64,8 +64,10 @@ def term_frequencies(spark: SparkSession, folder: str) -> DataFrame:
     """Occurrences of each term over every row, and distinct descriptions using it."""
     texts = panel(spark, folder).filter(F.col("busdesc").isNotNull()).groupBy("busdesc").agg(
         F.count(F.lit(1)).alias("mult"))
-    per_doc = T.term_counts(texts.withColumn("_doc", F.col("busdesc")), "_doc", "busdesc")
-    weighted = per_doc.join(texts.withColumnRenamed("busdesc", "_doc"), "_doc")
+    # Distinct texts get ids in a written table, so later shuffles move longs.
+    texts = _materialize(texts.withColumn("doc_id", F.monotonically_increasing_id()), "term_docs")
+    per_doc = T.term_counts(texts, "doc_id", "busdesc")
+    weighted = per_doc.join(texts.select("doc_id", "mult"), "doc_id")
     return weighted.groupBy("term").agg(
         F.sum(F.col("n") * F.col("mult")).cast("bigint").alias("n"),
         F.count(F.lit(1)).alias("n_docs"))
