@@ -169,3 +169,28 @@ def exact_quantiles(
         .otherwise(F.col("_lo") + frac * (F.col("_hi") - F.col("_lo"))).alias(value),
         F.col("n").cast("bigint").alias("n"),
     )
+
+
+def ntiles_by_rank(
+    df: DataFrame,
+    values: dict[str, str],
+    n: int,
+    by: Sequence[str],
+    tiebreak: str,
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Several ``ntile(n)`` columns (``out: value``) in one ranking pass.
+
+    Only a narrow ``(tiebreak, by, which, value)`` table is unpivoted and
+    ranked; the tiles come back to the wide rows with one join on the
+    unique ``tiebreak``.  A NULL value gets a NULL tile."""
+    by = list(by)
+    narrow = df.select(tiebreak, *by, *[F.col(v).cast("double").alias(v) for v in values.values()])
+    long = narrow.unpivot([tiebreak, *by], list(values.values()), "_which", "_v").filter(
+        F.col("_v").isNotNull())
+    ranked = rank_within(long, ["_which", *by], [F.col("_v").asc(), F.col(tiebreak).asc()],
+                         num_partitions)
+    tiled = ranked.withColumn("_t", tile_of(F.col("_rank"), F.col("_m"), n))
+    wide = tiled.groupBy(tiebreak).agg(
+        *[F.max(F.when(F.col("_which") == v, F.col("_t"))).alias(out) for out, v in values.items()])
+    return df.drop(*[o for o in values if o in df.columns]).join(wide, tiebreak, "left")

@@ -8,8 +8,9 @@ sees the fills made before it and the plan stays short:
 2. one aggregate by firm for all nineteen firm-mean fills, then the
    derived equity and the sales log;
 3. a second firm aggregate for the sales-log repair, and the size tiles of
-   assets, sales and intangibles within each firm (or over the panel);
-   the result is written to the shared checkpoint folder;
+   assets, sales and intangibles within each firm (or over the panel),
+   ranked together on a narrow unpivoted table and joined back on the row
+   id; the result is written to the shared checkpoint folder;
 4. small peer aggregates -- by size tile, industry x size tile, industry x
    sales tile, intangibles tile and industry -- joined back; ratio fills,
    then the two caps;
@@ -27,7 +28,7 @@ from firmscope.functions.columns import NEG_INF, divide, is_finite, log_or_neg_i
 from firmscope.operators.features import one_hot
 from firmscope.operators.groups import attach_group_stats
 from firmscope.operators.impute import cap_at_column, impute_entity_mean
-from firmscope.operators.ranking import ntile_by_rank
+from firmscope.operators.ranking import ntiles_by_rank
 from firmscope.plans.common import panel_with_row_id
 from firmscope.plans.features import FINITE_REQUIRED, RATIOS, industry_levels
 from firmscope.session import work_path
@@ -71,9 +72,9 @@ RATIO_FILLS = {
 LOGS = ["at", "sale", "emp", "intan"]
 
 
-def _tiles(df: DataFrame, value: str, out: str, bins: str) -> DataFrame:
+def _tiles(df: DataFrame, values: dict[str, str], bins: str) -> DataFrame:
     by = ["cid"] if bins == "entity" else []
-    return ntile_by_rank(df, value, 10, by=by, order_after=[], out_col=out, tiebreak="row_id")
+    return ntiles_by_rank(df, values, 10, by=by, tiebreak="row_id")
 
 
 def clean_panel_frame(raw: DataFrame, levels: list[str], bins: str = "entity") -> DataFrame:
@@ -102,9 +103,7 @@ def clean_panel_frame(raw: DataFrame, levels: list[str], bins: str = "entity") -
     bad = F.col("log_sale").isNull() | (F.col("log_sale") == F.lit(NEG_INF))
     df = df.withColumn("log_sale", F.when(bad, F.col("avg_log_sale_per_company"))
                        .otherwise(F.col("log_sale")))
-    for value, out in (("log_at", "at_bins"), ("log_sale", "sale_bins"),
-                       ("log_intan", "intan_bins")):
-        df = _tiles(df, value, out, bins)
+    df = _tiles(df, {"at_bins": "log_at", "sale_bins": "log_sale", "intan_bins": "log_intan"}, bins)
     path = work_path(spark, "clean_layer3")
     write_table(df, path)
     df = spark.read.parquet(path)
@@ -134,7 +133,7 @@ def clean_panel_frame(raw: DataFrame, levels: list[str], bins: str = "entity") -
 
     # 5. employee tiles and the staff-expense fill
     df = df.withColumn("log_emp", log_or_neg_inf("emp"))
-    df = _tiles(df, "log_emp", "emp_bins", bins)
+    df = _tiles(df, {"emp_bins": "log_emp"}, bins)
     df = attach_group_stats(df, ["FFI12_desc", "emp_bins"],
                             {"avg_xlr_by_bin_and_industry": F.avg("xlr")})
     df = df.withColumn("xlr", F.coalesce(F.col("xlr"), F.col("avg_xlr_by_bin_and_industry")))

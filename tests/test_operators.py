@@ -115,3 +115,15 @@ def test_summary_counts_missing(spark):
     df = spark.createDataFrame([(1.0,), (float("nan"),), (None,), (4.0,)], "x double")
     r = profile.summarize_numeric(df, ["x"]).first()
     assert (r.n_present, r.n_missing, r.median) == (2, 2, 2.5)
+
+
+def test_many_tiles_equal_single_tiles(spark):
+    rows = [(i % 4, float((i * 7) % 13) if i % 5 else None, float(i % 3), i) for i in range(200)]
+    df = spark.createDataFrame(rows, "g int, a double, b double, row_id long")
+    many = ranking.ntiles_by_rank(df, {"ta": "a", "tb": "b"}, 10, ["g"], "row_id")
+    one_a = ranking.ntile_by_rank(df, "a", 10, ["g"], [], "ta", tiebreak="row_id")
+    one_b = ranking.ntile_by_rank(df, "b", 10, ["g"], [], "tb", tiebreak="row_id")
+    got = {r.row_id: (r.ta, r.tb) for r in many.collect()}
+    a = {r.row_id: r.ta for r in one_a.collect()}
+    b = {r.row_id: r.tb for r in one_b.collect()}
+    assert got == {k: (a[k], b[k]) for k in a}
