@@ -73,11 +73,6 @@ def log1p_or_neg_inf(c: str | Column) -> Column:
     )
 
 
-def zero_if_missing(c: str | Column) -> Column:
-    c = col_(c)
-    return F.when(is_missing(c), F.lit(0)).otherwise(c)
-
-
 def missing_in(df, name: str) -> Column:
     """``is_missing`` for a column of ``df``: NaN is only tested on floating
     columns, so text columns are never cast (which ANSI mode would reject)."""

@@ -127,3 +127,38 @@ def test_many_tiles_equal_single_tiles(spark):
     a = {r.row_id: r.ta for r in one_a.collect()}
     b = {r.row_id: r.tb for r in one_b.collect()}
     assert got == {k: (a[k], b[k]) for k in a}
+
+
+def test_projection_and_filters(spark):
+    df = spark.createDataFrame([(1, 2.0, float("nan")), (2, None, 1.0), (3, 4.0, float("inf"))],
+                               "id int, a double, b double")
+    out = relational.select_columns(df, drop=["b"], last=["id"], rename={"a": "x"})
+    assert out.columns == ["x", "id"]
+    assert [r.id for r in relational.drop_missing(df, ["a", "b"]).collect()] == [3]
+    assert [r.id for r in relational.filter_finite(df, ["b"]).collect()] == [2]
+    d = relational.derive_columns(df, {"c": F.col("id") * 2})
+    assert [r.c for r in d.collect()] == [2, 4, 6]
+    right = spark.createDataFrame([(1, "p"), (3, "q")], "id int, tag string")
+    att = relational.attach_columns(df, right, "id").orderBy("id").collect()
+    assert [r.tag for r in att] == ["p", None, "q"]
+
+
+def test_group_mean_on_every_row(spark):
+    from firmscope.operators.groups import attach_group_mean
+
+    df = spark.createDataFrame([("a", 1.0), ("a", 3.0), ("b", None), (None, 5.0)], "g string, x double")
+    out = {(r.g, r.x): r.m for r in attach_group_mean(df, {"m": "x"}, ["g"]).collect()}
+    assert out == {("a", 1.0): 2.0, ("a", 3.0): 2.0, ("b", None): None, (None, 5.0): 5.0}
+
+
+def test_confusion_table_and_dedup(spark):
+    from firmscope.operators import metrics
+
+    df = spark.createDataFrame([(1, 1), (1, 0), (0, 0), (0, 0)], "p int, a int")
+    cells = {(r.predicted, r.actual): r.n for r in metrics.confusion_matrix(df, "p", "a").collect()}
+    assert cells == {(1, 1): 1, (1, 0): 1, (0, 0): 2}
+    docs = spark.createDataFrame([("t", 1.0, 0), ("t", 3.0, 1), ("u", 5.0, 0)], "k string, v double, f int")
+    means = {r.k: (r.n_rows, r.mean) for r in profile.dedup_mean(docs, "k", "v").collect()}
+    assert means == {"t": (2, 2.0), "u": (1, 5.0)}
+    flags = {r.k: r.label for r in profile.dedup_max(docs, "k", "f").collect()}
+    assert flags == {"t": 1, "u": 0}

@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from firmscope.plans import repair
 from firmscope.plans.common import panel
