@@ -33,12 +33,6 @@ def _materialize(df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _parts(df: DataFrame, num_partitions: int | None) -> int:
-    if num_partitions:
-        return num_partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-
-
 def running_sums(
     df: DataFrame,
     by: Sequence[str],
@@ -50,12 +44,15 @@ def running_sums(
     ``tot_<w>`` (group total) for every weight.  ``order`` must be a total
     order (end it with a unique tiebreak column)."""
     by = list(by)
-    n = _parts(df, num_partitions)
     wcols = {f"_w_{k}": v for k, v in weights.items()}
     staged = df.withColumns(wcols)
-    ranged = staged.repartitionByRange(n, *[F.col(b) for b in by], *order).withColumn(
-        _PID, F.spark_partition_id()
-    )
+    keys = [*[F.col(b) for b in by], *order]
+    # Without an explicit count, adaptive execution sizes the range
+    # partitions; merged partitions stay contiguous ranges, so the recorded
+    # partition index still follows the sort order.
+    ranged = (staged.repartitionByRange(num_partitions, *keys) if num_partitions
+              else staged.repartitionByRange(*keys))
+    ranged = ranged.withColumn(_PID, F.spark_partition_id())
     local_w = (
         Window.partitionBy(_PID, *by).orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
