@@ -21,9 +21,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from firmscope.operators.relational import broadcast_if_small
 from firmscope.session import work_path
 
 _PID = "_rk_pid"
+# Below this many present values, exact quantiles rank every value.
+RANK_ALL_BELOW = 1 << 24
 
 
 def _materialize(df: DataFrame, name: str) -> DataFrame:
@@ -126,7 +129,7 @@ def ntile_by_rank(
     return tiled.unionByName(absent)
 
 
-def exact_quantiles(
+def exact_quantiles_by_rank(
     df: DataFrame,
     value: str,
     probs: Sequence[float],
@@ -135,7 +138,8 @@ def exact_quantiles(
     num_partitions: int | None = None,
 ) -> DataFrame:
     """Quantiles with linear interpolation at position p(m-1) of the sorted
-    present values, per group.  Returns ``(*by, p, value, n)``.
+    present values, per group, by ranking every value.  Returns
+    ``(*by, p, value, n)``.
 
     Only the order statistics next to each position leave the ranking step,
     so no task ever holds a whole group."""
@@ -168,6 +172,129 @@ def exact_quantiles(
     )
 
 
+def exact_quantiles(
+    df: DataFrame,
+    value: str,
+    probs: Sequence[float],
+    by: Sequence[str] = (),
+    tiebreak: str | None = None,
+    num_partitions: int | None = None,
+    accuracy: int = 10000,
+    rank_all_below: int = RANK_ALL_BELOW,
+) -> DataFrame:
+    """Quantiles with linear interpolation at position p(m-1) of the sorted
+    present values, per group.  Returns ``(*by, p, value, n)``.
+
+    Below ``rank_all_below`` present values in all, every value is ranked
+    (``exact_quantiles_by_rank``): the few extra passes below cost more than
+    sorting so little.  Above it, sorting a whole column to read a few order
+    statistics is wasteful, so the order statistics are selected instead:
+
+    1. one ``percentile_approx`` aggregate brackets each position between
+       two observed values ``lo`` and ``hi`` (a few ``1/accuracy`` of the
+       group apart in rank); the brackets are written, so that a retried
+       task sees the same ones;
+    2. one scan counts, per group and p, the values below ``lo``, equal to
+       ``lo``, strictly inside and equal to ``hi`` -- counts rather than
+       rows, so even a value repeated in a third of the group costs nothing;
+    3. only the values strictly inside a bracket are ranked (with the
+       distributed ranking helper), and the two order statistics next to
+       each position are read off.
+
+    If a bracket misses its position (the sketch's error bound is not a
+    promise this code relies on), the result comes from ranking every value
+    instead, so it is exact either way."""
+    by = list(by)
+    ps = [float(p) for p in probs]
+    k = len(ps)
+    spark = df.sparkSession
+    present = df.select(*by, F.col(value).alias("_v")).filter(F.col("_v").isNotNull())
+    if rank_all_below > 0 and present.limit(rank_all_below).count() < rank_all_below:
+        return exact_quantiles_by_rank(df, value, probs, by, tiebreak, num_partitions)
+    half = 3.0 / accuracy
+    edges = [max(0.0, p - half) for p in ps] + [min(1.0, p + half) for p in ps]
+    sketch = present.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("_n"), F.percentile_approx("_v", edges, accuracy).alias("_e"))
+    brackets = sketch.select(
+        *[F.col(b).alias(f"_g_{b}") for b in by], "_n",
+        *[F.col("_e")[i].alias(f"_lo{i}") for i in range(k)],
+        *[F.col("_e")[k + i].alias(f"_hi{i}") for i in range(k)])
+    if by:
+        path = work_path(spark, "quantile_brackets")
+        brackets.write.mode("errorifexists").parquet(path)
+        brackets = spark.read.parquet(path)
+        cond = [F.col(b).eqNullSafe(F.col(f"_g_{b}")) for b in by]
+        joined = present.join(broadcast_if_small(brackets), cond, "inner")
+    else:
+        # One group: its 2k + 1 numbers become literals of the plan.
+        row = brackets.first()
+        if row is None:
+            return exact_quantiles_by_rank(df, value, probs, by, tiebreak, num_partitions)
+        joined = present.select("_v", *[F.lit(row[c]).alias(c) for c in brackets.columns])
+
+    v = F.col("_v")
+    stats = joined.groupBy(*by).agg(
+        F.first("_n").alias("_n"),
+        *[F.first(f"_lo{i}").alias(f"_lo{i}") for i in range(k)],
+        *[F.first(f"_hi{i}").alias(f"_hi{i}") for i in range(k)],
+        *[F.count_if(v < F.col(f"_lo{i}")).alias(f"_below{i}") for i in range(k)],
+        *[F.count_if(v == F.col(f"_lo{i}")).alias(f"_eqlo{i}") for i in range(k)],
+        *[F.count_if((v > F.col(f"_lo{i}")) & (v < F.col(f"_hi{i}"))).alias(f"_in{i}")
+          for i in range(k)],
+        *[F.count_if((v == F.col(f"_hi{i}")) & (F.col(f"_hi{i}") != F.col(f"_lo{i}")))
+          .alias(f"_eqhi{i}") for i in range(k)],
+    )
+    per_p = stats.select(*by, "_n", F.inline(F.array(*[F.struct(
+        F.lit(i).alias("_i"), F.lit(p).alias("p"), F.col(f"_lo{i}").alias("_lo"),
+        F.col(f"_hi{i}").alias("_hi"), F.col(f"_below{i}").alias("_below"),
+        F.col(f"_eqlo{i}").alias("_eqlo"), F.col(f"_in{i}").alias("_in"),
+        F.col(f"_eqhi{i}").alias("_eqhi")) for i, p in enumerate(ps)])))
+    pos = F.col("p") * (F.col("_n") - 1)
+    per_p = per_p.withColumns({"_t0": F.floor(pos) - F.col("_below"),
+                               "_t1": F.ceil(pos) - F.col("_below")})
+    covered = F.col("_eqlo") + F.col("_in") + F.col("_eqhi")
+    missed = (F.col("_t0") < 0) | (F.col("_t1") >= covered)
+    path = work_path(spark, "quantile_counts")
+    per_p.withColumn("_missed", missed).write.mode("errorifexists").parquet(path)
+    per_p = spark.read.parquet(path)
+    if per_p.filter(F.col("_missed")).limit(1).count() > 0:
+        return exact_quantiles_by_rank(df, value, probs, by, tiebreak, num_partitions)
+
+    # Values strictly inside a bracket, ranked within (group, p).
+    inside = joined.select(*by, "_v", F.explode(F.filter(
+        F.array(*[F.struct(F.lit(i).alias("i"), F.col(f"_lo{i}").alias("lo"),
+                           F.col(f"_hi{i}").alias("hi")) for i in range(k)]),
+        lambda b: (v > b["lo"]) & (v < b["hi"]))).alias("_b")).select(
+        *by, "_v", F.col("_b.i").alias("_i"))
+    ranked = rank_within(inside, [*by, "_i"], [F.col("_v").asc()], num_partitions)
+    targets = per_p.select(*[F.col(b).alias(f"_k_{b}") for b in by], F.col("_i").alias("_k_i"),
+                           (F.col("_t0") - F.col("_eqlo")).alias("_r0"),
+                           (F.col("_t1") - F.col("_eqlo")).alias("_r1"))
+    tcond = [F.col(b).eqNullSafe(F.col(f"_k_{b}")) for b in by] + [F.col("_i") == F.col("_k_i")]
+    picked = ranked.join(targets, tcond, "inner").filter(
+        (F.col("_rank") == F.col("_r0")) | (F.col("_rank") == F.col("_r1"))).groupBy(
+        *by, "_i").agg(
+        F.max(F.when(F.col("_rank") == F.col("_r0"), F.col("_v"))).alias("_in0"),
+        F.max(F.when(F.col("_rank") == F.col("_r1"), F.col("_v"))).alias("_in1"))
+    pcond = [per_p[b].eqNullSafe(picked[b]) for b in by] + [per_p["_i"] == picked["_i"]]
+    full = per_p.join(picked, pcond, "left").select(
+        *[per_p[b] for b in by], per_p["_i"], "p", "_n", "_lo", "_hi", "_eqlo", "_in", "_t0", "_t1",
+        "_in0", "_in1")
+
+    def at(t: str, inner: str) -> Column:
+        return (F.when(F.col(t) < F.col("_eqlo"), F.col("_lo"))
+                .when(F.col(t) < F.col("_eqlo") + F.col("_in"), F.col(inner))
+                .otherwise(F.col("_hi")))
+
+    lo_v, hi_v = at("_t0", "_in0"), at("_t1", "_in1")
+    frac = pos - F.floor(pos)
+    return full.select(
+        *by, "p",
+        F.when(lo_v == hi_v, lo_v).otherwise(lo_v + frac * (hi_v - lo_v)).alias(value),
+        F.col("_n").cast("bigint").alias("n"),
+    )
+
+
 def ntiles_by_rank(
     df: DataFrame,
     values: dict[str, str],

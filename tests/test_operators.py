@@ -2,6 +2,7 @@
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -77,6 +78,31 @@ def test_quartiles_interpolate(spark):
     assert q == {0.25: 1.75, 0.5: 3.0, 0.75: 5.5}
 
 
+def test_selected_quantiles_match_numpy(spark, tmp_path):
+    # Made-up values: a third of one group is a repeated zero, a group of
+    # one, a tiny group and a group with no present value.
+    rng = np.random.default_rng(3)
+    rows = [("a", 0.0 if rng.random() < 0.33 else round(float(x), 2))
+            for x in rng.normal(size=20000)]
+    rows += [("b", 5.0), ("c", 1.0), ("c", -2.0), ("c", 1.0), ("d", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    df.write.parquet(str(tmp_path / "values"))
+    df = spark.read.parquet(str(tmp_path / "values"))
+    probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.999, 1.0]
+    for by in ([], ["g"]):
+        # rank_all_below=0 forces selection between sketch brackets.
+        got = {(tuple(r[b] for b in by), r.p): r.v for r in ranking.exact_quantiles(
+            df, "v", probs, by=by, accuracy=1000, rank_all_below=0).collect()}
+        groups: dict[tuple, list[float]] = {}
+        for g, v in rows:
+            if v is not None:
+                groups.setdefault((g,) if by else (), []).append(v)
+        assert len(got) == len(groups) * len(probs)
+        for key, vals in groups.items():
+            for p in probs:
+                assert got[(key, p)] == pytest.approx(float(np.quantile(vals, p)), abs=1e-12)
+
+
 def test_clean_text_example(spark):
     df = spark.createDataFrame([("(3M-Co.) 2020 B2B, Inc.",)], "t string")
     assert df.select(clean_text("t")).first()[0] == "m-co  b2b inc"
