@@ -46,28 +46,36 @@ def complete_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 def moments(df: DataFrame, cols: Sequence[str]) -> Moments:
     """Count, means and centred cross products of ``cols`` over ``df``
-    (which should hold complete rows only).
-
-    Two passes: the means, then plain sums of products of the centred
-    values.  Centring first keeps the sums accurate; plain sums keep the
-    aggregate inside whole-stage code generation, which a wide
-    ``covar_pop`` aggregate would overflow."""
+    (which should hold complete rows only), from one scan.
+
+    The values are shifted by one observed row (read from a single
+    partition) before summing, and the sums are centred afterwards:
+    ``sum((x-c)(y-c')) - n * (mean_x-c)(mean_y-c')``.  A shift inside the
+    data keeps the sums as accurate as centring on the mean, without the
+    extra pass that would find the mean first; plain sums keep the aggregate
+    inside whole-stage code generation, which a wide ``covar_pop`` aggregate
+    would overflow."""
     cols = list(cols)
     k = len(cols)
-    first = df.agg(F.count(F.lit(1)).alias("n"),
-                   *[F.avg(c).alias(f"m{i}") for i, c in enumerate(cols)]).first()
-    n = int(first["n"])
-    mean = np.array([first[f"m{i}"] or 0.0 for i in range(k)], dtype=float)
-    centred = df.select(*[(F.col(c) - F.lit(float(mean[i]))).alias(f"z{i}")
+    first = df.select(*cols).limit(1).collect()
+    if not first:
+        return Moments(cols, 0, np.zeros(k), np.zeros((k, k)))
+    shift = np.array([float(v) for v in first[0]], dtype=float)
+    shifted = df.select(*[(F.col(c) - F.lit(float(shift[i]))).alias(f"z{i}")
                           for i, c in enumerate(cols)])
-    row = centred.agg(*[F.sum(F.col(f"z{i}") * F.col(f"z{j}")).alias(f"c{i}_{j}")
-                        for i in range(k) for j in range(i, k)]).first()
+    row = shifted.agg(
+        F.count(F.lit(1)).alias("n"),
+        *[F.sum(f"z{i}").alias(f"s{i}") for i in range(k)],
+        *[F.sum(F.col(f"z{i}") * F.col(f"z{j}")).alias(f"c{i}_{j}")
+          for i in range(k) for j in range(i, k)]).first()
+    n = int(row["n"])
+    d = np.array([(row[f"s{i}"] or 0.0) / n for i in range(k)], dtype=float)
     cross = np.zeros((k, k))
     for i in range(k):
         for j in range(i, k):
-            v = row[f"c{i}_{j}"] or 0.0
+            v = (row[f"c{i}_{j}"] or 0.0) - n * d[i] * d[j]
             cross[i, j] = cross[j, i] = v
-    return Moments(cols, n, mean, cross)
+    return Moments(cols, n, shift + d, cross)
 
 
 def aliased_terms(m: Moments, terms: Sequence[str], tol: float = ALIAS_TOL) -> dict[str, bool]:
