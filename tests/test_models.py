@@ -111,3 +111,19 @@ def test_holdout_counts(spark, medium, frame):
     assert rows[0].n_train + rows[0].n_test <= len(pdf)
     final = {r.term for r in M.final_fee_model(spark, medium).collect()}
     assert "mv_crsp_log" in final and "FFI12_descUtils" not in final
+
+
+def test_moments_stay_accurate_far_from_zero(spark):
+    # Made-up columns with a large offset and an outlying first row, where
+    # uncentred sums of squares would lose every significant digit.
+    rng = np.random.default_rng(5)
+    a = 1e9 + rng.normal(size=2000)
+    b = -3e8 + 0.5 * (a - 1e9) + rng.normal(size=2000)
+    a[0] += 40.0
+    pdf = np.column_stack([a, b])
+    df = spark.createDataFrame([(float(x), float(y)) for x, y in pdf], "a double, b double")
+    m = R.moments(df.coalesce(1), ["a", "b"])
+    assert m.n == 2000
+    assert m.mean == pytest.approx(pdf.mean(axis=0), rel=1e-15)
+    expected = (pdf - pdf.mean(axis=0)).T @ (pdf - pdf.mean(axis=0))
+    assert m.cross == pytest.approx(expected, rel=1e-9)
