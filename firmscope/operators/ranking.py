@@ -185,10 +185,11 @@ def exact_quantiles(
     """Quantiles with linear interpolation at position p(m-1) of the sorted
     present values, per group.  Returns ``(*by, p, value, n)``.
 
-    Below ``rank_all_below`` present values in all, every value is ranked
-    (``exact_quantiles_by_rank``): the few extra passes below cost more than
-    sorting so little.  Above it, sorting a whole column to read a few order
-    statistics is wasteful, so the order statistics are selected instead:
+    Below ``rank_all_below`` present values in all (counted by the sketch
+    pass of step 1), every value is ranked (``exact_quantiles_by_rank``):
+    the passes below cost more than sorting so little.  Above it, sorting a
+    whole column to read a few order statistics is wasteful, so the order
+    statistics are selected instead:
 
     1. one ``percentile_approx`` aggregate brackets each position between
        two observed values ``lo`` and ``hi`` (a few ``1/accuracy`` of the
@@ -209,8 +210,6 @@ def exact_quantiles(
     k = len(ps)
     spark = df.sparkSession
     present = df.select(*by, F.col(value).alias("_v")).filter(F.col("_v").isNotNull())
-    if rank_all_below > 0 and present.limit(rank_all_below).count() < rank_all_below:
-        return exact_quantiles_by_rank(df, value, probs, by, tiebreak, num_partitions)
     half = 3.0 / accuracy
     edges = [max(0.0, p - half) for p in ps] + [min(1.0, p + half) for p in ps]
     sketch = present.groupBy(*by).agg(
@@ -219,17 +218,22 @@ def exact_quantiles(
         *[F.col(b).alias(f"_g_{b}") for b in by], "_n",
         *[F.col("_e")[i].alias(f"_lo{i}") for i in range(k)],
         *[F.col("_e")[k + i].alias(f"_hi{i}") for i in range(k)])
+    # The sketch pass also counts the values, which decides the method.
     if by:
         path = work_path(spark, "quantile_brackets")
         brackets.write.mode("errorifexists").parquet(path)
         brackets = spark.read.parquet(path)
+        total = brackets.agg(F.sum("_n")).first()[0] or 0
+    else:
+        row = brackets.first()
+        total = row["_n"] if row is not None else 0
+    if total == 0 or total < rank_all_below:
+        return exact_quantiles_by_rank(df, value, probs, by, tiebreak, num_partitions)
+    if by:
         cond = [F.col(b).eqNullSafe(F.col(f"_g_{b}")) for b in by]
         joined = present.join(broadcast_if_small(brackets), cond, "inner")
     else:
         # One group: its 2k + 1 numbers become literals of the plan.
-        row = brackets.first()
-        if row is None:
-            return exact_quantiles_by_rank(df, value, probs, by, tiebreak, num_partitions)
         joined = present.select("_v", *[F.lit(row[c]).alias(c) for c in brackets.columns])
 
     v = F.col("_v")
@@ -257,7 +261,7 @@ def exact_quantiles(
     path = work_path(spark, "quantile_counts")
     per_p.withColumn("_missed", missed).write.mode("errorifexists").parquet(path)
     per_p = spark.read.parquet(path)
-    if per_p.filter(F.col("_missed")).limit(1).count() > 0:
+    if per_p.filter(F.col("_missed")).take(1):
         return exact_quantiles_by_rank(df, value, probs, by, tiebreak, num_partitions)
 
     # Values strictly inside a bracket, ranked within (group, p).

@@ -88,8 +88,9 @@ DEFAULT_BROADCAST_ROWS = 1_000_000
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Hint a broadcast only after counting the rows; a larger side is left
-    to the planner's shuffle join."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+    to the planner's shuffle join.  The count is a plain distributed count
+    (``limit(n).count()`` would gather rows into one partition first)."""
+    return F.broadcast(df) if df.count() <= max_rows else df
 
 
 def sort_rows(df: DataFrame, keys: Sequence[tuple[str, bool]]) -> DataFrame:
