@@ -2,10 +2,12 @@
 
 Filings arrive as Parquet files in a folder.  The stream reads them under
 the declared panel schema, keeps the per-(industry, year) state in its
-checkpoint, and after every micro-batch rewrites the result table with the
-complete current totals.  Rewriting the complete result makes a replayed
-batch harmless, and the checkpoint makes a restart resume where it stopped:
-no file is counted twice and none is lost.
+checkpoint, and after every micro-batch writes the complete current totals
+to a folder of their own, ``epoch-<batch id>``.  A reader takes the newest
+folder whose write has finished, so it never sees a half-written table.
+Rewriting the complete result makes a replayed batch harmless, and the
+checkpoint makes a restart resume where it stopped: no file is counted twice
+and none is lost.  Each run keeps the last two folders it wrote.
 """
 
 from __future__ import annotations
@@ -17,6 +19,8 @@ from firmscope.functions.columns import nan_to_null
 from firmscope.session import work_path
 from firmscope.sources.panel import PANEL_SCHEMA
 
+EPOCH_PREFIX = "epoch-"
+
 
 def industry_fee_totals(filings: DataFrame) -> DataFrame:
     """Counts and fee totals per (FFI12_desc, fyear); batch or streaming."""
@@ -39,9 +43,16 @@ def start_industry_fee_stream(spark: SparkSession, source_dir: str, checkpoint_d
         .parquet(source_dir)
     )
     totals = industry_fee_totals(filings)
+    written: list[str] = []
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output_dir)
+        path = f"{output_dir.rstrip('/')}/{EPOCH_PREFIX}{epoch_id:012d}"
+        batch.write.mode("overwrite").parquet(path)
+        if path not in written:
+            written.append(path)
+        # Only folders this run wrote itself, older than the last two.
+        while len(written) > 2:
+            _delete(spark, written.pop(0))
 
     writer = (totals.writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", checkpoint_dir))
@@ -59,7 +70,35 @@ def run_industry_fee_stream(spark: SparkSession, source_dir: str, checkpoint_dir
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
-    return spark.read.parquet(output_dir)
+    return latest_result(spark, output_dir)
+
+
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def _delete(spark: SparkSession, path: str) -> None:
+    fs, p = _fs_path(spark, path)
+    fs.delete(p, True)
+
+
+def latest_result(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The newest complete totals: the highest ``epoch-`` folder with a
+    ``_SUCCESS`` marker."""
+    fs, root = _fs_path(spark, output_dir)
+    done = []
+    if fs.exists(root):
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if (status.isDirectory() and name.startswith(EPOCH_PREFIX)
+                    and fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
+                        status.getPath(), "_SUCCESS"))):
+                done.append(name)
+    if not done:
+        raise FileNotFoundError(f"no finished result under {output_dir}")
+    return spark.read.parquet(f"{output_dir.rstrip('/')}/{max(done)}")
 
 
 def streaming_industry_fees(spark: SparkSession, folder: str) -> DataFrame:
