@@ -17,6 +17,7 @@ from firmscope.llm.language import fit_language_model, identify_language, load_p
 from firmscope.llm.licences import scan_licences
 from firmscope.llm.packing import pack, token_pieces
 from firmscope.llm.page_text import extract_main_text
+from firmscope.llm.repeated_bytes import remove_repeated_bytes
 from firmscope.llm.sentence_spans import remove_repeated_spans
 from firmscope.llm.vectors import close_vectors
 
@@ -83,6 +84,12 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
     return remove_repeated_lines(table(spark, folder, "documents"))
 
 
+def documents_without_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without strings of 100 bytes that came earlier, as a digest."""
+    kept = remove_repeated_bytes(table(spark, folder, "documents"), 100)
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each tokenised document goes in sequences of 4096 tokens."""
     return pack_documents(table(spark, folder, "documents"))
