@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import compress
 
 import numpy as np
 import pandas as pd
@@ -35,7 +36,8 @@ class Templates:
 
     def __init__(self, width: int) -> None:
         self.width = width
-        self.known: dict[str, tuple[int, int]] = {}
+        self.known: dict[str, int] = {}
+        self.hashes, self.kinds = np.zeros(2 * CACHED_WORDS, np.uint64), np.zeros(2 * CACHED_WORDS, np.int8)
         self.placeholder = {kind: self._hash(text) for text, kind in PLACEHOLDERS.items()}
 
     @staticmethod
@@ -48,6 +50,20 @@ class Templates:
         kind = NUMBER if token[0].isdigit() else SYMBOL if token in SYMBOLS else CAPITAL if token[0].isupper() else WORD
         return self._hash(token.lower()), kind
 
+    def _look_up(self, tokens: list[str]) -> np.ndarray:
+        """Where each token's hash and kind are kept."""
+        known = self.known
+        new = set(tokens).difference(known)
+        if len(known) + len(new) > len(self.hashes):
+            known.clear()
+            new = set(tokens)
+            if len(new) > len(self.hashes):
+                self.hashes, self.kinds = np.zeros(len(new), np.uint64), np.zeros(len(new), np.int8)
+        for token in new:
+            at = known[token] = len(known)
+            self.hashes[at], self.kinds[at] = self._describe(token)
+        return np.fromiter(map(known.__getitem__, tokens), np.int64, len(tokens))
+
     def windows(self, text: str | None) -> tuple[np.ndarray, list[str], np.ndarray]:
         """Hash of each window, the text's tokens, and which of them are placeholders.
 
@@ -55,14 +71,8 @@ class Templates:
         of more placeholders than words says too little and has hash 0.
         """
         tokens = TOKEN.findall(text) if text else []
-        known = self.known
-        if len(known) > CACHED_WORDS:
-            known.clear()
-        for token in set(tokens).difference(known):
-            known[token] = self._describe(token)
-        described = list(map(known.__getitem__, tokens))
-        hashes = np.fromiter((d[0] for d in described), np.uint64, len(tokens))
-        kinds = np.fromiter((d[1] for d in described), np.int8, len(tokens))
+        described = self._look_up(tokens)
+        hashes, kinds = self.hashes[described], self.kinds[described]
         inside = kinds != END
         opens = np.r_[True, ~inside[:-1]][: len(tokens)]
         before = np.r_[END, kinds[:-1]][: len(tokens)]
@@ -74,7 +84,7 @@ class Templates:
         for mask, kind in ((name, CAPITAL), (unit, SYMBOL), (number, NUMBER)):
             hashes[mask] = self.placeholder[kind]
         slot = (name | unit | number)[inside]
-        hashes, tokens = hashes[inside], [t for t, keep in zip(tokens, inside) if keep]
+        hashes, tokens = hashes[inside], list(compress(tokens, inside.tolist()))
         n = len(tokens) - self.width + 1
         if n < 1:
             return np.zeros(0, np.int64), tokens, slot
