@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from firmscope.llm.scratch import Scratch
 
 #: Words whose token ids a worker keeps at a time.
-CACHED_WORDS = 500_000
+CACHED_WORDS = 900_000
 PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
 
@@ -30,7 +31,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, window: int, end_id: int)
     shared = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = _WordEncoder(shared.value)
+        encode = _word_encoder(shared.value)
         end, step = np.array([end_id], "<u4").tobytes(), 4 * window
         for batch in batches:
             rows = []
@@ -42,6 +43,12 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, window: int, end_id: int)
     return docs.select("doc_id", "text").mapInPandas(cut, PIECES)
 
 
+@lru_cache(maxsize=1)
+def _word_encoder(definition: str) -> _WordEncoder:
+    """One encoder a worker process, so that its tasks share the words it knows."""
+    return _WordEncoder(definition)
+
+
 class _WordEncoder:
     """Token ids of a text, taken word by word where the tokenizer never looks across white space."""
 
@@ -51,32 +58,44 @@ class _WordEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         added = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.special = re.compile("|".join(added) or r"(?!)", re.IGNORECASE)
-        self.by_word = self._encode("One two,\n 3") == b"".join(map(self._encode, ("One", "two,", "3")))
+        self.spelling: dict[str, str] = {}
         self.known: dict[bytes, bytes] = {}
+        self.letters_alone = False
+        self.by_word = self._encode("One two,\n 3") == b"".join(map(self._encode, ("One", "two,", "3")))
+        self.letters_alone = self.by_word and all(self._letters(word) == self._encode(word) for word in ("probes", "één", "s"))
 
     def __call__(self, text: str) -> bytes:
         if not self.by_word or self.special.search(text):
             return self._encode(text)
-        words = text.encode("utf-8", "replace").lower().split()
-        known = self.known
-        try:
-            return b"".join(map(known.__getitem__, words))
-        except KeyError:
-            if len(known) > CACHED_WORDS:
-                known.clear()
-            for word in words:
-                if word not in known:
-                    known[word] = self._word(word)
-            return b"".join(map(known.__getitem__, words))
+        words, known = text.encode("utf-8", "replace").lower().split(), self.known
+        if len(known) > CACHED_WORDS:
+            known.clear()
+        for word in set(words).difference(known):
+            known[word] = self._word(word)
+        return b"".join(map(known.__getitem__, words))
 
     def _word(self, word: bytes) -> bytes:
-        """Ids of a new word; a full stop or comma behind a letter is a token of its own."""
-        stem = word[:-1]
-        if word[-1:] in b".," and stem[-1:].isalpha():
-            if stem not in self.known:
-                self.known[stem] = self._encode(stem.decode())
-            return self.known[stem] + self._encode(word[-1:].decode())
-        return self._encode(word.decode())
+        """Ids of a new word; a full stop or comma behind letters is a token of its own."""
+        text = word.decode()
+        if not self.letters_alone:
+            return self._encode(text)
+        stem = text[:-1] if text[-1] in ".," else text
+        stem = stem if stem.isascii() else self.tokenizer.normalizer.normalize_str(stem)
+        if not stem.isalpha():
+            return self._encode(text)
+        if text[-1] not in ".,":
+            return self._letters(stem)
+        mark = word[-1:]
+        if mark not in self.known:
+            self.known[mark] = self._encode(text[-1])
+        return (self.known.get(word[:-1]) or self._letters(stem)) + self.known[mark]
+
+    def _letters(self, word: str) -> bytes:
+        """Ids of normalised letters, straight from the model, which knows each under its own spelling."""
+        for letter in set(word).difference(self.spelling):
+            self.spelling[letter] = self.tokenizer.pre_tokenizer.pre_tokenize_str(letter)[0][0]
+        spelled = word if word.isascii() else "".join(map(self.spelling.__getitem__, word))
+        return np.array([token.id for token in self.tokenizer.model.tokenize(spelled)], "<u4").tobytes()
 
     def _encode(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
