@@ -8,20 +8,19 @@ from pyspark.sql import functions as F
 from firmscope.llm.components import connected_components
 from firmscope.llm.scratch import Scratch
 
-#: Character shingles start at each word and behind each ideograph, so that they keep their place
-#: when a word before them changes.
-SHINGLE = r"(?=(?:(?<!\S)|(?<=\p{IsIdeographic}))(\S.{0,%d}))"
 #: With fewer shingles, only equal sets reach a similarity of 0.8.
 LEAST_SHINGLES = 4
 #: Rows of one or two numbers that are small enough to send to every executor.
 BROADCAST_ROWS = 2_000_000
+#: Shingle sets that are few enough for that.
+BROADCAST_SETS = 60_000
 
 
 def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, letters: int = 12, bands: int = 6, rows: int = 3) -> DataFrame:
     """``(doc_id, text, n_lines, n_removed)`` for each row, with one line kept of each group.
 
     Lines are equal if they are after lower-casing and white space; they are linked if their sets of
-    ``letters``-long character shingles have a Jaccard similarity of at least ``similarity``.  Of
+    ``letters``-long character shingles, one from each word on, have a Jaccard similarity of at least ``similarity``.  Of
     all lines connected by links, the one in the document with the smallest id, first in its text,
     stays.  Candidates share a band of ``rows`` MinHash values out of ``bands`` bands, which finds
     99 in 100 pairs at 0.8 and nearly all above 0.85; each candidate is checked exactly.
@@ -33,17 +32,14 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, letters: int
     scratch = Scratch(docs.sparkSession, "fuzzy-lines")
     docs = docs.select("doc_id", "text")
     lines = _lines(docs)
-    hashes = F.transform(_shingles(F.col("plain"), letters), lambda s: F.xxhash64(s))
-    signed = lines.select("line", F.struct("doc_id", "number").alias("place"), _bands(hashes, bands, rows).alias("bands"))
-    distinct = signed.groupBy("line").agg(F.min("place").alias("place"), F.count("*").alias("n"), F.first("bands").alias("bands"))
-    distinct = scratch.save(distinct, "distinct")
+    distinct = scratch.save(_signed(lines, letters, bands, rows), "distinct")
     links = similar_lines(distinct, lines, similarity, letters, scratch)
     groups = scratch.save(connected_components(links, scratch).withColumnsRenamed({"node": "line", "component": "group"}), "groups")
 
-    grouped = distinct.join(_small(groups), "line", "left").select("line", "place", "n", F.coalesce("group", "line").alias("group"))
-    keepers = grouped.groupBy("group").agg(F.min("place").alias("kept"), F.sum("n").alias("n")).where("n > 1")
+    grouped = distinct.join(_small(groups), "line", "left").select("line", "first", "last", F.coalesce("group", "line").alias("group"))
+    keepers = grouped.groupBy("group").agg(F.min("first").alias("kept"), F.max("last").alias("last")).where("kept < last")
     repeated = scratch.save(grouped.select("line", "group").join(keepers, "group").select("line", "kept"), "repeated")
-    gone = lines.select("doc_id", "number", "line").join(repeated, "line").where(F.struct("doc_id", "number") != F.col("kept"))
+    gone = lines.select("doc_id", "number", "place", "line").join(repeated, "line").where("place <> kept")
     gone = scratch.save(gone.groupBy("doc_id").agg(F.collect_set("number").alias("gone")), "gone")
 
     parts = F.split("text", "\n")
@@ -55,34 +51,44 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, letters: int
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """Each line that is not blank, with its place and a hash of its plain form."""
+    """Each line that is not blank, with a hash of its plain form, and its place as one number that
+    sorts by document and line."""
     lines = docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-    plain = F.trim(F.regexp_replace(F.lower("line"), r"\s+", " "))
-    return lines.select("doc_id", "number", plain.alias("plain")).where("plain <> ''").withColumn("line", F.xxhash64("plain"))
+    place = F.col("doc_id").cast("decimal(20,0)") * F.lit(1 << 31).cast("decimal(11,0)") + F.col("number")
+    lines = lines.select("doc_id", "number", place.cast("decimal(38,0)").alias("place"), F.lower(F.btrim("line", F.lit(" \t\r"))).alias("plain"))
+    return lines.where("plain <> ''").withColumn("line", F.xxhash64("plain"))
 
 
 def _shingles(plain: Column, letters: int) -> Column:
-    return F.regexp_extract_all(plain, F.lit(SHINGLE % (letters - 1)), F.lit(1))
+    """The first ``letters`` characters from each word on, so that a shingle keeps its place when a
+    word before it changes."""
+    return F.regexp_extract_all(plain, F.lit(rf"(?=(\S.{{0,{letters - 1}}}))\S+"), F.lit(1))
 
 
-def _bands(hashes: Column, bands: int, rows: int) -> Column:
-    """A key for each band; none for lines that can only equal others.
+def _signed(lines: DataFrame, letters: int, bands: int, rows: int) -> DataFrame:
+    """``(line, first, last, bands)``: distinct lines, their first and last place, and a key for each
+    band; lines that can only equal others have no bands.
 
-    The element that is smallest after an exclusive or with a seed is a random one, the same for two
-    sets with the probability of their similarity.
+    The shingle that is smallest after an exclusive or with a seed is a random one, the same for two
+    lines with the probability of their similarity.  Taking the minima as aggregates over one row a
+    shingle keeps them in generated code.
     """
+    shingles = _shingles(F.col("plain"), letters)
+    each = lines.select("line", "place", shingles.alias("shingles")).select("line", "place", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    each = each.select("line", "place", "n", F.xxhash64("shingle").alias("hash"))
     seeds = [(i + 1) * 0x9E3779B97F4A7C15 % (1 << 64) - (1 << 63) for i in range(bands * rows)]
-    least = [lambda h, seed=seed: F.array_min(F.transform(h, lambda x: x.bitwiseXOR(F.lit(seed)))) for seed in seeds]
-    keys = F.transform(F.array(hashes), lambda h: F.array(*(F.xxhash64(F.lit(b), *(f(h) for f in least[b * rows:(b + 1) * rows])) for b in range(bands))))
-    return F.when(F.size(hashes) >= LEAST_SHINGLES, keys[0])
+    least = [F.min(F.col("hash").bitwiseXOR(F.lit(seed))).alias(f"least{i}") for i, seed in enumerate(seeds)]
+    signed = each.groupBy("line").agg(F.min("place").alias("first"), F.max("place").alias("last"), F.max("n").alias("n"), *least)
+    keys = F.array(*(F.xxhash64(F.lit(b), *(f"least{i}" for i in range(b * rows, (b + 1) * rows))) for b in range(bands)))
+    return signed.select("line", "first", "last", F.when(F.col("n") >= LEAST_SHINGLES, keys).alias("bands"))
 
 
 def similar_lines(distinct: DataFrame, lines: DataFrame, similarity: float, letters: int, scratch: Scratch) -> DataFrame:
     """Links ``(a, b)`` that connect all lines which share a band and are similar.
 
     In each band the lines are first compared with its smallest line.  That connects most of a large
-    group of variants with one comparison a line; only lines of a band that are not connected yet
-    are then compared with each other.
+    group of variants with one comparison a line.  Where a band then still has lines of several
+    groups, links between those are looked for.
     """
     banded = distinct.select("line", F.explode("bands").alias("band"))
     heads = banded.groupBy("band").agg(F.min("line").alias("head"), F.max("line").alias("tail")).where("head < tail")
@@ -96,21 +102,41 @@ def similar_lines(distinct: DataFrame, lines: DataFrame, similarity: float, lett
     groups = connected_components(links, scratch).withColumnsRenamed({"node": "line", "component": "group"})
     grouped = members.join(groups, "line", "left").select("band", "line", F.coalesce("group", "line").alias("group"))
     grouped = scratch.save(grouped, "grouped")
-    apart = grouped.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("n"))
-    rest = scratch.save(grouped.join(apart.where("low < high and n > 2").select("band"), "band"), "rest")
-    other = rest.select("band", F.col("line").alias("b"), F.col("group").alias("other"))
-    second = rest.withColumnRenamed("line", "a").join(other, "band").where("group < other").select("a", "b").distinct()
-    return links.union(_verified(second, sets, similarity))
+    return links.union(_links_between_groups(grouped, sets, similarity, scratch))
+
+
+def _links_between_groups(grouped: DataFrame, sets: DataFrame, similarity: float, scratch: Scratch) -> DataFrame:
+    """Links between lines of different groups in ``grouped(band, line, group)``.
+
+    The Jaccard distance is a metric: a line that is further from a group's head than the group's
+    radius and the distance of a link together is linked to none of its members.  So each line is
+    compared with the heads of the other groups, and only with members of those that it may reach.
+    """
+    several = grouped.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    rest = scratch.save(grouped.join(several.select("band"), "band"), "rest")
+    heads = scratch.save(rest.groupBy("band", "group").agg(F.min("line").alias("head")), "group-heads")
+    inside = rest.join(heads, ["band", "group"]).where("line <> head").select("band", "group", F.col("head").alias("a"), F.col("line").alias("b"))
+    radius = _with_common(inside, sets).groupBy("band", "group").agg(F.max(1 - F.col("common") / F.col("either")).alias("radius"))
+    heads = heads.join(radius, ["band", "group"], "left").select("band", F.col("group").alias("other"), F.col("head").alias("a"), F.coalesce("radius", F.lit(0.0)).alias("radius"))
+    across = _with_common(rest.withColumnRenamed("line", "b").join(heads, "band").where("other < group"), sets)
+    reached = across.where(1 - F.col("common") / F.col("either") <= F.col("radius") + (1 - similarity) + 1e-9)
+    reached = scratch.save(reached.select("band", F.col("other").alias("group"), "b"), "reached")
+    pairs = reached.join(rest.withColumnRenamed("line", "a"), ["band", "group"]).select("a", "b").distinct()
+    return _verified(pairs, sets, similarity)
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    return _with_common(pairs, sets).where(F.col("common") >= similarity * F.col("either")).select("a", "b")
+
+
+def _with_common(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``pairs(a, b, ...)`` with the number of shingles in both lines and in either."""
     left = sets.select(F.col("line").alias("a"), F.col("set").alias("left"))
     right = sets.select(F.col("line").alias("b"), F.col("set").alias("right"))
-    common = F.size(F.array_intersect("left", "right"))
-    alike = common >= similarity * (F.size("left") + F.size("right") - common)
-    return pairs.join(left, "a").join(right, "b").where(alike).select("a", "b")
+    both = pairs.join(_small(left, BROADCAST_SETS), "a").join(_small(right, BROADCAST_SETS), "b").withColumn("common", F.size(F.array_intersect("left", "right")))
+    return both.withColumn("either", F.size("left") + F.size("right") - F.col("common")).drop("left", "right")
 
 
-def _small(table: DataFrame) -> DataFrame:
+def _small(table: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     """Ask for a broadcast if the table's rows are few; else the planner decides."""
-    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+    return F.broadcast(table) if table.count() <= rows else table
