@@ -12,7 +12,7 @@ from firmscope.operators.ranking import exact_quantiles
 
 # Kernel contributions beyond this many bandwidths are below 1e-17 of the
 # peak and are not generated.
-KERNEL_REACH = 9.0
+KERNEL_REACH = 39.0
 
 
 def bandwidth(sd: float, iqr: float, n: int) -> float:

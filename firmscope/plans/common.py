@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmscope.sources.lexicon import read_lexicon_raw, read_stopwords
@@ -25,6 +25,13 @@ def panel_with_row_id(spark: SparkSession, folder: str) -> DataFrame:
     return panel(spark, folder).withColumn("row_id", F.monotonically_increasing_id())
 
 
+def value_digest(df: DataFrame) -> Column:
+    """A digest of all values of a row: equal for equal rows, with nulls equal and -0.0 as 0.0."""
+    values = [F.col(c) + F.lit(0.0) if kind == "double" else F.col(c) for c, kind in df.dtypes]
+    missing = F.concat(*[F.col(c).isNull().cast("string") for c in df.columns])
+    return F.concat_ws("-", F.xxhash64(missing, *values), F.xxhash64(F.lit(1), missing, *values))
+
+
 def lexicon_raw(spark: SparkSession, folder: str) -> DataFrame:
     return read_lexicon_raw(spark, table(folder, "lexicon"))
 

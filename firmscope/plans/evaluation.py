@@ -7,19 +7,20 @@ from pyspark.sql import functions as F
 
 from firmscope.functions.columns import is_finite, is_present, log1p_or_neg_inf
 from firmscope.operators import density, metrics, sampling
-from firmscope.plans.common import ROW_KEY, n, panel, panel_with_row_id
+from firmscope.plans.common import ROW_KEY, n, panel, panel_with_row_id, value_digest
 
 SEED = 1
 TRAIN_FRACTION = 0.7
 
 
-def _fee_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return panel_with_row_id(spark, folder).filter(is_present("AUDIT_FEES"))
+# Rows are compared on all their columns through one digest, so that sampling carries no others.
+SPLIT_VALUES = ["row_values"]
 
 
-# Rows are compared on the columns handed on: rows that agree there are
-# interchangeable, and no handed-on test row can equal a training row.
-SPLIT_VALUES = [*ROW_KEY, "AUDIT_FEES"]
+def _fee_rows(spark: SparkSession, folder: str) -> DataFrame:
+    rows = panel_with_row_id(spark, folder)
+    rows = rows.withColumn("row_values", value_digest(rows.drop("row_id"))).filter(is_present("AUDIT_FEES"))
+    return rows.select("row_id", "row_values", *ROW_KEY, "AUDIT_FEES")
 
 
 def sample_rows(spark: SparkSession, folder: str, fraction: float = TRAIN_FRACTION,

@@ -11,7 +11,7 @@ from firmscope.functions.columns import is_present, log1p_or_neg_inf
 from firmscope.operators import regression as R
 from firmscope.operators import sampling
 from firmscope.operators.features import one_hot
-from firmscope.plans.common import ROW_KEY, panel, panel_with_row_id
+from firmscope.plans.common import ROW_KEY, panel, panel_with_row_id, value_digest
 from firmscope.plans.features import add_features, industry_levels
 from firmscope.session import work_path
 from firmscope.sources.panel import write_table
@@ -42,8 +42,8 @@ def model_frame(spark: SparkSession, folder: str, with_market_value: bool = Fals
     levels = [lv for lv in industry_levels(raw) if lv not in drop_levels]
     sizes = ["emp_log", "at_log", *(["mv_crsp_log"] if with_market_value else []), "intan_log"]
     src = {"emp_log": "emp", "at_log": "at", "mv_crsp_log": "mv_crsp", "intan_log": "intan"}
-    df = raw.filter(is_present("AUDIT_FEES")).select(
-        *ROW_KEY, "row_id", "FFI12_desc", log1p_or_neg_inf("AUDIT_FEES").alias(Y),
+    df = raw.withColumn("row_values", value_digest(raw.drop("row_id"))).filter(is_present("AUDIT_FEES")).select(
+        *ROW_KEY, "row_id", "row_values", "FFI12_desc", log1p_or_neg_inf("AUDIT_FEES").alias(Y),
         *[log1p_or_neg_inf(src[s]).alias(s) for s in sizes],
         F.coalesce(F.col("d_fortune"), F.lit(0)).cast("double").alias("d_fortune"),
         F.coalesce(F.col("BIG4"), F.lit(0)).cast("double").alias("BIG4"))
@@ -168,7 +168,7 @@ HOLDOUT_SCHEMA = T.StructType([
 def _holdout(spark: SparkSession, folder: str, with_market_value: bool,
              drop_levels: tuple[str, ...], out_dir: str | None) -> DataFrame:
     frame, terms = model_frame(spark, folder, with_market_value, drop_levels)
-    split = sampling.train_test_split(frame, TRAIN_FRACTION, SEED, [Y, *terms])
+    split = sampling.train_test_split(frame, TRAIN_FRACTION, SEED, ["row_values"])
     out_dir = out_dir or work_path(spark, "holdout_model")
     write_table(split, f"{out_dir}/split.parquet")
     split = spark.read.parquet(f"{out_dir}/split.parquet")

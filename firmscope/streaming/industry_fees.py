@@ -38,9 +38,8 @@ def start_industry_fee_stream(spark: SparkSession, source_dir: str, checkpoint_d
     """Start the stream; returns the StreamingQuery."""
     filings = (
         spark.readStream.schema(PANEL_SCHEMA)
-        .option("pathGlobFilter", file_glob)
         .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(source_dir)
+        .parquet(f"{source_dir.rstrip('/')}/{file_glob}")
     )
     totals = industry_fee_totals(filings)
     written: list[str] = []

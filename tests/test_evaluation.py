@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from firmscope.functions.distributions import clopper_pearson
 from firmscope.operators import metrics
-from firmscope.operators.sampling import sample_size
+from firmscope.operators.sampling import sample_size, train_test_split
 from firmscope.plans import evaluation as E
 from firmscope.plans.common import panel
 from tests.oracle import assert_same
@@ -64,11 +64,14 @@ def test_sample_and_split_laws(spark, request, folder_name):
     mine = s.toPandas().sort_values(list(s.columns)).reset_index(drop=True)
     assert again.equals(mine)
     split = E.train_test_split(spark, folder).toPandas()
-    train = split[split.split == "train"].drop(columns="split")
-    test = split[split.split == "test"].drop(columns="split")
-    assert len(train) == k and len(train) + len(test) <= fee_rows
-    keys = set(map(tuple, train.astype(str).values))
-    assert not any(tuple(r) in keys for r in test.astype(str).values)
+    assert (split.split == "train").sum() == k and len(split) <= fee_rows
+    # Whole rows are compared, so rows that differ in other columns only may stand on both sides.
+    rows = E._fee_rows(spark, folder)
+    whole = train_test_split(rows, 0.7, E.SEED, E.SPLIT_VALUES).toPandas()
+    train = set(whole[whole.split == "train"].row_values)
+    assert not train & set(whole[whole.split == "test"].row_values)
+    dropped = rows.toPandas().set_index("row_id").row_values.drop(whole.row_id)
+    assert set(dropped) <= train and len(whole) == len(split)
 
 
 def test_sample_ignores_partitioning(spark, medium):
