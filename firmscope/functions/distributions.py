@@ -1,9 +1,8 @@
 """Tail probabilities for test statistics, applied to aggregated results only.
 
 SciPy is not assumed.  The Student t, F and binomial tails all reduce to the
-regularized incomplete beta function, evaluated with Lentz's continued
-fraction (as in standard numerical texts); the chi-square tail with one
-degree of freedom is ``erfc``.
+regularized incomplete beta function, evaluated by its continued fraction;
+the chi-square tail with one degree of freedom is ``erfc``.
 """
 
 from __future__ import annotations
@@ -11,30 +10,26 @@ from __future__ import annotations
 import math
 
 
-def _betacf(a: float, b: float, x: float) -> float:
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > tiny else tiny)
-    h = d
-    for m in range(1, 10000):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < 1e-15:
-            break
-    return h
+def _beta_fraction(a: float, b: float, x: float) -> float:
+    """``1 / (1 + d1 / (1 + d2 / ...))``, worked out from the innermost term outwards.
+
+    The number of terms doubles until the value settles; for ``x`` below the
+    mean of the distribution that takes about the square root of ``a + b``."""
+
+    def d(n: int) -> float:
+        m, odd = divmod(n, 2)
+        if odd:
+            return -(a + m) * (a + b + m) * x / ((a + n - 1) * (a + n))
+        return m * (b - m) * x / ((a + n - 1) * (a + n))
+
+    terms, before = 32, math.inf
+    while True:
+        below = 1.0
+        for n in range(terms, 0, -1):
+            below = 1.0 + d(n) / below
+        if abs(below - before) <= 1e-15 * abs(below) or terms >= 1 << 20:
+            return 1.0 / below
+        terms, before = terms * 2, below
 
 
 def betainc(a: float, b: float, x: float) -> float:
@@ -46,8 +41,8 @@ def betainc(a: float, b: float, x: float) -> float:
     lbeta = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b)
     front = math.exp(lbeta + a * math.log(x) + b * math.log1p(-x))
     if x < (a + 1.0) / (a + b + 2.0):
-        return front * _betacf(a, b, x) / a
-    return 1.0 - front * _betacf(b, a, 1.0 - x) / b
+        return front * _beta_fraction(a, b, x) / a
+    return 1.0 - front * _beta_fraction(b, a, 1.0 - x) / b
 
 
 def t_two_sided_p(t: float, df: float) -> float | None:

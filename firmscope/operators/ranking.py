@@ -25,8 +25,6 @@ from firmscope.operators.relational import broadcast_if_small
 from firmscope.session import work_path
 
 _PID = "_rk_pid"
-# Below this many present values, exact quantiles rank every value.
-RANK_ALL_BELOW = 1 << 24
 
 
 def _materialize(df: DataFrame, name: str) -> DataFrame:
@@ -134,40 +132,34 @@ def exact_quantiles_by_rank(
     value: str,
     probs: Sequence[float],
     by: Sequence[str] = (),
-    tiebreak: str | None = None,
     num_partitions: int | None = None,
 ) -> DataFrame:
     """Quantiles with linear interpolation at position p(m-1) of the sorted
-    present values, per group, by ranking every value.  Returns
-    ``(*by, p, value, n)``.
+    present values, per group, by ranking the distinct values with their
+    counts.  Returns ``(*by, p, value, n)``.
 
-    Only the order statistics next to each position leave the ranking step,
-    so no task ever holds a whole group."""
+    A value repeated in half of all rows is one row of the ranking, and only
+    the order statistics next to each position leave it, so no task ever
+    holds a whole group."""
     by = list(by)
-    present = df.select(*by, value, *([tiebreak] if tiebreak else [])).filter(
-        F.col(value).isNotNull())
-    order = [F.col(value).asc()] + ([F.col(tiebreak).asc()] if tiebreak else [])
-    ranked = rank_within(present, by, order, num_partitions)
-    ps = F.array(*[F.lit(float(p)) for p in probs])
+    present = df.select(*by, value).filter(F.col(value).isNotNull())
+    counts = present.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_c"))
+    ranked = running_sums(counts, by, [F.col(value).asc()], {"c": F.col("_c")}, num_partitions)
+    first, last = F.col("cum_c") - F.col("_c"), F.col("cum_c") - 1
 
-    def pos(p: Column) -> Column:
-        return p * (F.col("_m") - 1)
+    def covers(p: Column) -> Column:
+        pos = p * (F.col("tot_c") - 1)
+        return F.floor(pos).between(first, last) | F.ceil(pos).between(first, last)
 
-    hits = ranked.select(
-        *by, value, "_rank", "_m",
-        F.explode(F.filter(ps, lambda p: (F.floor(pos(p)) == F.col("_rank"))
-                           | (F.ceil(pos(p)) == F.col("_rank")))).alias("p"),
-    )
+    ps = F.array(*[F.lit(float(p)) for p in probs])
+    hits = ranked.select(*by, value, "tot_c", F.explode(F.filter(ps, covers)).alias("p"))
     agg = hits.groupBy(*by, "p").agg(
-        F.min_by(value, "_rank").alias("_lo"),
-        F.max_by(value, "_rank").alias("_hi"),
-        F.first("_m").alias("n"),
-    )
-    frac = F.col("p") * (F.col("n") - 1) - F.floor(F.col("p") * (F.col("n") - 1))
+        F.min(value).alias("_lo"), F.max(value).alias("_hi"), F.first("tot_c").alias("n"))
+    pos = F.col("p") * (F.col("n") - 1)
     return agg.select(
         *by, "p",
         F.when(F.col("_lo") == F.col("_hi"), F.col("_lo"))
-        .otherwise(F.col("_lo") + frac * (F.col("_hi") - F.col("_lo"))).alias(value),
+        .otherwise(F.col("_lo") + (pos - F.floor(pos)) * (F.col("_hi") - F.col("_lo"))).alias(value),
         F.col("n").cast("bigint").alias("n"),
     )
 
@@ -177,19 +169,14 @@ def exact_quantiles(
     value: str,
     probs: Sequence[float],
     by: Sequence[str] = (),
-    tiebreak: str | None = None,
     num_partitions: int | None = None,
     accuracy: int = 10000,
-    rank_all_below: int = RANK_ALL_BELOW,
 ) -> DataFrame:
     """Quantiles with linear interpolation at position p(m-1) of the sorted
     present values, per group.  Returns ``(*by, p, value, n)``.
 
-    Below ``rank_all_below`` present values in all (counted by the sketch
-    pass of step 1), every value is ranked (``exact_quantiles_by_rank``):
-    the passes below cost more than sorting so little.  Above it, sorting a
-    whole column to read a few order statistics is wasteful, so the order
-    statistics are selected instead:
+    Sorting a whole column to read a few order statistics is wasteful, so
+    they are selected instead:
 
     1. one ``percentile_approx`` aggregate brackets each position between
        two observed values ``lo`` and ``hi`` (a few ``1/accuracy`` of the
@@ -203,8 +190,8 @@ def exact_quantiles(
        each position are read off.
 
     If a bracket misses its position (the sketch's error bound is not a
-    promise this code relies on), the result comes from ranking every value
-    instead, so it is exact either way."""
+    promise this code relies on), the result comes from ranking the distinct
+    values instead, so it is exact either way."""
     by = list(by)
     ps = [float(p) for p in probs]
     k = len(ps)
@@ -218,23 +205,17 @@ def exact_quantiles(
         *[F.col(b).alias(f"_g_{b}") for b in by], "_n",
         *[F.col("_e")[i].alias(f"_lo{i}") for i in range(k)],
         *[F.col("_e")[k + i].alias(f"_hi{i}") for i in range(k)])
-    # The sketch pass also counts the values, which decides the method.
     if by:
         path = work_path(spark, "quantile_brackets")
         brackets.write.mode("errorifexists").parquet(path)
         brackets = spark.read.parquet(path)
-        total = brackets.agg(F.sum("_n")).first()[0] or 0
-    else:
-        row = brackets.first()
-        total = row["_n"] if row is not None else 0
-    if total == 0 or total < rank_all_below:
-        return exact_quantiles_by_rank(df, value, probs, by, tiebreak, num_partitions)
-    if by:
         cond = [F.col(b).eqNullSafe(F.col(f"_g_{b}")) for b in by]
         joined = present.join(broadcast_if_small(brackets), cond, "inner")
     else:
         # One group: its 2k + 1 numbers become literals of the plan.
-        joined = present.select("_v", *[F.lit(row[c]).alias(c) for c in brackets.columns])
+        row = brackets.first()
+        joined = present.select("_v", *[F.lit(row[f.name]).cast(f.dataType).alias(f.name)
+                                        for f in brackets.schema])
 
     v = F.col("_v")
     stats = joined.groupBy(*by).agg(
@@ -247,7 +228,7 @@ def exact_quantiles(
           for i in range(k)],
         *[F.count_if((v == F.col(f"_hi{i}")) & (F.col(f"_hi{i}") != F.col(f"_lo{i}")))
           .alias(f"_eqhi{i}") for i in range(k)],
-    )
+    ).filter(F.col("_n").isNotNull())
     per_p = stats.select(*by, "_n", F.inline(F.array(*[F.struct(
         F.lit(i).alias("_i"), F.lit(p).alias("p"), F.col(f"_lo{i}").alias("_lo"),
         F.col(f"_hi{i}").alias("_hi"), F.col(f"_below{i}").alias("_below"),
@@ -262,7 +243,7 @@ def exact_quantiles(
     per_p.withColumn("_missed", missed).write.mode("errorifexists").parquet(path)
     per_p = spark.read.parquet(path)
     if per_p.filter(F.col("_missed")).take(1):
-        return exact_quantiles_by_rank(df, value, probs, by, tiebreak, num_partitions)
+        return exact_quantiles_by_rank(df, value, probs, by, num_partitions)
 
     # Values strictly inside a bracket, ranked within (group, p).
     inside = joined.select(*by, "_v", F.explode(F.filter(

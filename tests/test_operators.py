@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from firmscope.functions.columns import divide, log_or_neg_inf
+from firmscope.functions.distributions import binom_upper_p
 from firmscope.functions.text import clean_text
 from firmscope.operators import impute, profile, ranking, relational, text
 
@@ -90,9 +91,8 @@ def test_selected_quantiles_match_numpy(spark, tmp_path):
     df = spark.read.parquet(str(tmp_path / "values"))
     probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.999, 1.0]
     for by in ([], ["g"]):
-        # rank_all_below=0 forces selection between sketch brackets.
         got = {(tuple(r[b] for b in by), r.p): r.v for r in ranking.exact_quantiles(
-            df, "v", probs, by=by, accuracy=1000, rank_all_below=0).collect()}
+            df, "v", probs, by=by, accuracy=1000).collect()}
         groups: dict[tuple, list[float]] = {}
         for g, v in rows:
             if v is not None:
@@ -103,6 +103,28 @@ def test_selected_quantiles_match_numpy(spark, tmp_path):
                 assert got[(key, p)] == pytest.approx(float(np.quantile(vals, p)), abs=1e-12)
 
 
+def test_ranked_quantiles_with_half_of_all_values_equal(spark):
+    # The way taken when a sketch bracket misses; a repeated value is one row of its ranking.
+    values = [7.0] * 500 + [float(i % 90) for i in range(500)]
+    df = spark.createDataFrame([(v,) for v in [*values, None]], "v double").repartition(5)
+    probs = [0.0, 0.05, 0.25, 0.5, 0.77, 1.0]
+    got = {r.p: (r.v, r.n) for r in ranking.exact_quantiles_by_rank(df, "v", probs, num_partitions=4).collect()}
+    assert got == {p: (pytest.approx(float(np.quantile(values, p))), 1000) for p in probs}
+
+
+def test_quantiles_of_nothing(spark):
+    df = spark.createDataFrame([("a", None)], "g string, v double")
+    assert ranking.exact_quantiles(df, "v", [0.5]).collect() == []
+    assert ranking.exact_quantiles(df, "v", [0.5], by=["g"]).collect() == []
+
+
+def test_binomial_tails_match_their_sums():
+    for n, p in [(1, 0.5), (7, 0.1), (40, 0.63), (300, 0.02)]:
+        for k in range(1, n + 1, max(1, n // 9)):
+            tail = math.fsum(math.comb(n, i) * p ** i * (1 - p) ** (n - i) for i in range(k, n + 1))
+            assert binom_upper_p(k, n, p) == pytest.approx(tail, rel=1e-9, abs=1e-13)
+
+
 def test_clean_text_example(spark):
     df = spark.createDataFrame([("(3M-Co.) 2020 B2B, Inc.",)], "t string")
     assert df.select(clean_text("t")).first()[0] == "m-co  b2b inc"
