@@ -5,15 +5,14 @@ sees the fills made before it and the plan stays short:
 
 1. row-wise: zero and empty-text defaults, the dividend rule, industry
    dummies, logs of assets and intangibles;
-2. one aggregate by firm for all nineteen firm-mean fills, then the
-   derived equity and the sales log;
-3. a second firm aggregate for the sales-log repair, and the size tiles of
-   assets, sales and intangibles within each firm (or over the panel),
+2. one aggregate by firm for all nineteen firm-mean fills and the mean of
+   the sales log after its fill, then the derived equity and the sales log;
+3. the sales-log repair, and the size tiles of assets, sales and intangibles within each firm (or over the panel),
    ranked together on a narrow unpivoted table and joined back on the row
    id; the result is written to the shared checkpoint folder;
 4. small peer aggregates -- by size tile, industry x size tile, industry x
    sales tile, intangibles tile and industry -- joined back; ratio fills,
-   then the two caps;
+   then the two caps; written again, as the next ranking reads it twice;
 5. employee tiles within each firm and the staff-expense fill by industry x
    employee tile;
 6. the seven ratio features, with no row removed.
@@ -21,13 +20,13 @@ sees the fills made before it and the plan stays short:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmscope.functions.columns import NEG_INF, divide, is_finite, log_or_neg_inf
 from firmscope.operators.features import one_hot
 from firmscope.operators.groups import attach_group_stats
-from firmscope.operators.impute import cap_at_column, impute_entity_mean
+from firmscope.operators.impute import cap_at_column
 from firmscope.operators.ranking import ntiles_by_rank
 from firmscope.plans.common import panel_with_row_id
 from firmscope.plans.features import FINITE_REQUIRED, RATIOS, industry_levels
@@ -77,6 +76,15 @@ def _tiles(df: DataFrame, values: dict[str, str], bins: str) -> DataFrame:
     return ntiles_by_rank(df, values, 10, by=by, tiebreak="row_id")
 
 
+def _mean_log_after_fill(mean: str) -> Column:
+    """Mean log of a firm's sales once its missing ones hold the firm's mean:
+    the logs there are, and the log of the mean once for each missing row."""
+    log_mean = log_or_neg_inf(mean)
+    filled = F.when(log_mean.isNotNull(), F.col("_no_sale")).otherwise(0)
+    total = F.coalesce("_log_sum", F.lit(0.0)) + F.when(filled > 0, filled * log_mean).otherwise(0.0)
+    return F.try_divide(total, (F.col("_log_n") + filled).cast("double"))
+
+
 def clean_panel_frame(raw: DataFrame, levels: list[str], bins: str = "entity") -> DataFrame:
     """Apply the cleaning recipe to a panel that carries a unique ``row_id``.
 
@@ -94,12 +102,19 @@ def clean_panel_frame(raw: DataFrame, levels: list[str], bins: str = "entity") -
     df = one_hot(df, "FFI12_desc", levels)
     df = df.withColumns({"log_at": log_or_neg_inf("at"), "log_intan": log_or_neg_inf("intan")})
 
-    # 2. firm means, one aggregate for all of them
-    df = impute_entity_mean(df, list(FIRM_MEANS), "cid", mean_names=FIRM_MEANS)
-    df = df.withColumns({"ceq": F.col("at") - F.col("lt"), "log_sale": log_or_neg_inf("sale")})
+    # 2. one aggregate by firm for all means; a second join on the firm would
+    #    keep adaptive execution from splitting a filer with very many rows
+    log_sale = log_or_neg_inf("sale")
+    df = attach_group_stats(df, ["cid"], {
+        **{mean: F.avg(col) for col, mean in FIRM_MEANS.items()},
+        "_log_sum": F.sum(log_sale), "_log_n": F.count(log_sale),
+        "_no_sale": F.count_if(F.col("sale").isNull())})
+    df = df.withColumns({col: F.coalesce(F.col(col), F.col(mean)) for col, mean in FIRM_MEANS.items()})
+    df = df.withColumns({"ceq": F.col("at") - F.col("lt"), "log_sale": log_or_neg_inf("sale"),
+                         "avg_log_sale_per_company": _mean_log_after_fill(FIRM_MEANS["sale"])})
+    df = df.drop("_log_sum", "_log_n", "_no_sale")
 
     # 3. sales-log repair (the firm mean includes -Inf, as in the recipe), tiles
-    df = attach_group_stats(df, ["cid"], {"avg_log_sale_per_company": F.avg("log_sale")})
     bad = F.col("log_sale").isNull() | (F.col("log_sale") == F.lit(NEG_INF))
     df = df.withColumn("log_sale", F.when(bad, F.col("avg_log_sale_per_company"))
                        .otherwise(F.col("log_sale")))
@@ -133,6 +148,9 @@ def clean_panel_frame(raw: DataFrame, levels: list[str], bins: str = "entity") -
 
     # 5. employee tiles and the staff-expense fill
     df = df.withColumn("log_emp", log_or_neg_inf("emp"))
+    path = work_path(spark, "clean_layer4")
+    write_table(df, path)
+    df = spark.read.parquet(path)
     df = _tiles(df, {"emp_bins": "log_emp"}, bins)
     df = attach_group_stats(df, ["FFI12_desc", "emp_bins"],
                             {"avg_xlr_by_bin_and_industry": F.avg("xlr")})

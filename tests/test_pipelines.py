@@ -1,3 +1,4 @@
+import numpy as np
 import pytest
 
 from firmscope.plans import repair
@@ -44,6 +45,22 @@ def test_firm_step_matches_firm_mean_fill(spark, medium, cleaned):
     assert ((a.fillna(-1) - b.fillna(-1)).abs().max(numeric_only=True) < 1e-6).all()
 
 
+def test_mean_sales_log_counts_filled_rows(cleaned):
+    logs = np.log(cleaned["sale"].where(cleaned["sale"] > 0)).mask(cleaned["sale"] == 0, -np.inf)
+    want = logs.groupby(cleaned["cid"]).transform("mean")
+    assert np.allclose(cleaned["avg_log_sale_per_company"], want, equal_nan=True)
+
+
+@pytest.mark.parametrize("column", ["mv_crsp", "rect", "emp", "xsga"])
+def test_peer_means_fill_firms_without_a_value(cleaned, column):
+    by, name = PEER_MEANS[column]
+    no_value = cleaned[FIRM_MEANS[column]].isna()
+    known = cleaned[column].mask(no_value)
+    want = known.groupby([cleaned[c] for c in by], dropna=False).transform("mean")
+    assert no_value.any() and np.allclose(cleaned[name], want, equal_nan=True)
+    assert np.allclose(cleaned[column][no_value], want[no_value], equal_nan=True)
+
+
 def test_size_tiles_within_firm_are_balanced(cleaned):
     for _, g in cleaned.dropna(subset=["at_bins"]).groupby("cid"):
         sizes = g.at_bins.value_counts()
@@ -57,8 +74,6 @@ def test_global_tiles(spark, medium):
 
 
 def test_model_ready_fee_table(spark, medium, cleaned):
-    import numpy as np
-
     from firmscope.plans.pipelines import model_ready_fee_table
 
     out = model_ready_fee_table(spark, medium).toPandas()
