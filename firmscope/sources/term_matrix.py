@@ -24,22 +24,14 @@ def write_wide_term_matrix(long: DataFrame, vocabulary: DataFrame, docs: DataFra
     v = index.count()
     sparse = long.join(index, "term").groupBy(id_col).agg(
         F.map_from_entries(F.collect_list(F.struct("idx", "n"))).alias("m"))
-    rows = docs.join(sparse, id_col, "left")
-    cells = F.transform(
-        F.sequence(F.lit(0).cast("bigint"), F.lit(v - 1).cast("bigint")),
-        lambda i: F.coalesce(F.col("m")[i], F.lit(0)).cast("string"),
-    ) if v > 0 else F.array().cast("array<string>")
-    lines = rows.select(
-        F.lit(1).alias("_part"), F.col(id_col).cast("string").alias("_key"),
-        F.concat_ws(",", F.array_join(cells, ","), F.col(value_col).cast("string")).alias("value")
-        if v > 0 else F.col(value_col).cast("string").alias("value"),
-    )
-    header = index.agg(
-        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("idx", "term"))),
-                                 lambda x: F.concat(F.lit("t_"), x["term"])), ",").alias("h")
-    ).select(F.lit(0).alias("_part"), F.lit("").alias("_key"),
-             F.concat_ws(",", F.col("h"), F.lit(value_col)).alias("value"))
-    if v == 0:
-        header = header.select("_part", "_key", F.lit(value_col).alias("value"))
-    out = header.unionByName(lines).orderBy("_part", "_key").select("value")
-    out.write.mode("overwrite").text(path)
+    # The sparse rows are sorted; dense lines are built afterwards, in the task that writes them.
+    rows = docs.join(sparse, id_col, "left").orderBy(F.col(id_col).cast("string"))
+    value = F.col(value_col).cast("string")
+    if v > 0:
+        cells = F.transform(F.sequence(F.lit(0).cast("bigint"), F.lit(v - 1).cast("bigint")),
+                            lambda i: F.coalesce(F.col("m")[i], F.lit(0)).cast("string"))
+        value = F.concat_ws(",", F.array_join(cells, ","), value)
+    names = F.transform(F.sort_array(F.collect_list(F.struct("idx", "term"))),
+                        lambda x: F.concat(F.lit("t_"), x["term"]))
+    header = index.agg(F.array_join(F.concat(names, F.array(F.lit(value_col))), ",").alias("value"))
+    header.union(rows.select(value.alias("value"))).write.mode("overwrite").text(path)
