@@ -31,3 +31,10 @@ def test_restart_neither_loses_nor_repeats(spark, medium):
     final = S.run_industry_fee_stream(spark, src, ck, out)
     got = final.select("FFI12_desc", "fyear", "n_rows", "n_fee", "sum_fee")
     assert_same(got, medium, S.STREAMING_INDUSTRY_FEES_SQL)
+
+
+def test_table_that_is_a_folder_of_part_files(spark, medium):
+    src = tempfile.mkdtemp(prefix="stream-parts-")
+    spark.read.parquet(os.path.join(medium, "firm_years.parquet")).repartition(3).write.parquet(
+        os.path.join(src, "firm_years.parquet"))
+    assert_same(S.streaming_industry_fees(spark, src), medium, S.STREAMING_INDUSTRY_FEES_SQL)
