@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmscope.llm.components import connected_components
@@ -10,6 +10,10 @@ from firmscope.llm.scratch import Scratch
 
 #: With fewer shingles, only equal sets reach a similarity of 0.8.
 LEAST_SHINGLES = 4
+#: Lines of a band that all its lines are compared with.
+HEADS = 8
+#: Words of 64 bits in the sketch of a line's shingles.
+SKETCH_WORDS = 8
 #: Rows of one or two numbers that are small enough to send to every executor.
 BROADCAST_ROWS = 2_000_000
 #: Shingle sets that are few enough for that.
@@ -32,14 +36,17 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, letters: int
     scratch = Scratch(docs.sparkSession, "fuzzy-lines")
     docs = docs.select("doc_id", "text")
     lines = _lines(docs)
-    distinct = scratch.save(_signed(lines, letters, bands, rows), "distinct")
-    links = similar_lines(distinct, lines, similarity, letters, scratch)
+    places = scratch.save(lines.select("doc_id", "number", "place", "line"), "places")
+    signed = scratch.save(_signed(lines, letters, bands, rows), "signed")
+    links = similar_lines(signed, lines, similarity, letters, scratch)
     groups = scratch.save(connected_components(links, scratch).withColumnsRenamed({"node": "line", "component": "group"}), "groups")
 
+    distinct = places.groupBy("line").agg(F.min("place").alias("first"), F.max("place").alias("last"))
     grouped = distinct.join(_small(groups), "line", "left").select("line", "first", "last", F.coalesce("group", "line").alias("group"))
+    grouped = scratch.save(grouped, "line-groups")
     keepers = grouped.groupBy("group").agg(F.min("first").alias("kept"), F.max("last").alias("last")).where("kept < last")
     repeated = scratch.save(grouped.select("line", "group").join(keepers, "group").select("line", "kept"), "repeated")
-    gone = lines.select("doc_id", "number", "place", "line").join(repeated, "line").where("place <> kept")
+    gone = places.join(repeated, "line").where("place <> kept")
     gone = scratch.save(gone.groupBy("doc_id").agg(F.collect_set("number").alias("gone")), "gone")
 
     parts = F.split("text", "\n")
@@ -66,63 +73,90 @@ def _shingles(plain: Column, letters: int) -> Column:
 
 
 def _signed(lines: DataFrame, letters: int, bands: int, rows: int) -> DataFrame:
-    """``(line, first, last, bands)``: distinct lines, their first and last place, and a key for each
-    band; lines that can only equal others have no bands.
+    """``(line, bands)``: distinct lines with a key for each band; lines that can only equal others are
+    left out.
 
     The shingle that is smallest after an exclusive or with a seed is a random one, the same for two
     lines with the probability of their similarity.  Taking the minima as aggregates over one row a
     shingle keeps them in generated code.
     """
-    shingles = _shingles(F.col("plain"), letters)
-    each = lines.select("line", "place", shingles.alias("shingles")).select("line", "place", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
-    each = each.select("line", "place", "n", F.xxhash64("shingle").alias("hash"))
+    each = lines.select("line", F.posexplode(_shingles(F.col("plain"), letters)).alias("place", "shingle"))
+    each = each.select("line", "place", F.xxhash64("shingle").alias("hash"))
     seeds = [(i + 1) * 0x9E3779B97F4A7C15 % (1 << 64) - (1 << 63) for i in range(bands * rows)]
     least = [F.min(F.col("hash").bitwiseXOR(F.lit(seed))).alias(f"least{i}") for i, seed in enumerate(seeds)]
-    signed = each.groupBy("line").agg(F.min("place").alias("first"), F.max("place").alias("last"), F.max("n").alias("n"), *least)
+    signed = each.groupBy("line").agg((F.max("place") + 1).alias("n"), *least).where(F.col("n") >= LEAST_SHINGLES)
     keys = F.array(*(F.xxhash64(F.lit(b), *(f"least{i}" for i in range(b * rows, (b + 1) * rows))) for b in range(bands)))
-    return signed.select("line", "first", "last", F.when(F.col("n") >= LEAST_SHINGLES, keys).alias("bands"))
+    return signed.select("line", keys.alias("bands"))
 
 
-def similar_lines(distinct: DataFrame, lines: DataFrame, similarity: float, letters: int, scratch: Scratch) -> DataFrame:
+def similar_lines(signed: DataFrame, lines: DataFrame, similarity: float, letters: int, scratch: Scratch) -> DataFrame:
     """Links ``(a, b)`` that connect all lines which share a band and are similar.
 
-    In each band the lines are first compared with its smallest line.  That connects most of a large
-    group of variants with one comparison a line.  Where a band then still has lines of several
-    groups, links between those are looked for.
+    In each band the lines are first compared with its ``HEADS`` smallest lines.  That covers small
+    bands, and connects most of a large group of variants with a few comparisons a line.  Where a
+    larger band then still has lines of several groups, links between those are looked for.
+    Sketches rule out most pairs inside the joins, before any shingles are fetched.
     """
-    banded = distinct.select("line", F.explode("bands").alias("band"))
-    heads = banded.groupBy("band").agg(F.min("line").alias("head"), F.max("line").alias("tail")).where("head < tail")
-    heads = scratch.save(heads.select("band", "head"), "heads")
-    members = scratch.save(banded.join(_small(heads), "band"), "members")
+    banded = signed.select("line", F.explode("bands").alias("band"))
+    shared = scratch.save(banded.groupBy("band").agg(F.count("*").alias("lines")).where("lines > 1"), "bands")
+    members = scratch.save(banded.join(_small(shared), "band"), "members")
     texts = lines.join(_small(members.select("line").distinct()), "line", "left_semi").groupBy("line").agg(F.first("plain").alias("plain"))
     sets = scratch.save(texts.select("line", F.array_distinct(F.transform(_shingles(F.col("plain"), letters), lambda s: F.xxhash64(s))).alias("set")), "sets")
+    members = scratch.save(members.join(_small(_sketches(sets)), "line"), "sketched")
 
-    first = members.where("line > head").select(F.col("head").alias("a"), F.col("line").alias("b")).distinct()
-    links = scratch.save(_verified(first, sets, similarity), "links")
+    smallest = members.withColumn("rank", F.row_number().over(Window.partitionBy("band").orderBy("line"))).where(F.col("rank") <= HEADS)
+    a, b = smallest.alias("a"), members.alias("b")
+    near = (F.col("a.band") == F.col("b.band")) & (F.col("a.line") < F.col("b.line")) & _may_be_within(F.lit(1 - similarity + 1e-9))
+    links = scratch.save(_verified(a.join(b, near).select(F.col("a.line").alias("a"), F.col("b.line").alias("b")).distinct(), sets, similarity), "links")
     groups = connected_components(links, scratch).withColumnsRenamed({"node": "line", "component": "group"})
-    grouped = members.join(groups, "line", "left").select("band", "line", F.coalesce("group", "line").alias("group"))
-    grouped = scratch.save(grouped, "grouped")
+    grouped = members.where(F.col("lines") > HEADS).join(_small(groups), "line", "left").withColumn("group", F.coalesce("group", "line"))
     return links.union(_links_between_groups(grouped, sets, similarity, scratch))
 
 
 def _links_between_groups(grouped: DataFrame, sets: DataFrame, similarity: float, scratch: Scratch) -> DataFrame:
-    """Links between lines of different groups in ``grouped(band, line, group)``.
+    """Links between lines of different groups in ``grouped(band, line, group)`` with their sketches.
 
     The Jaccard distance is a metric: a line that is further from a group's head than the group's
     radius and the distance of a link together is linked to none of its members.  So each line is
     compared with the heads of the other groups, and only with members of those that it may reach.
     """
+    grouped = scratch.save(grouped, "grouped")
     several = grouped.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
     rest = scratch.save(grouped.join(several.select("band"), "band"), "rest")
     heads = scratch.save(rest.groupBy("band", "group").agg(F.min("line").alias("head")), "group-heads")
     inside = rest.join(heads, ["band", "group"]).where("line <> head").select("band", "group", F.col("head").alias("a"), F.col("line").alias("b"))
     radius = _with_common(inside, sets).groupBy("band", "group").agg(F.max(1 - F.col("common") / F.col("either")).alias("radius"))
-    heads = heads.join(radius, ["band", "group"], "left").select("band", F.col("group").alias("other"), F.col("head").alias("a"), F.coalesce("radius", F.lit(0.0)).alias("radius"))
-    across = _with_common(rest.withColumnRenamed("line", "b").join(heads, "band").where("other < group"), sets)
-    reached = across.where(1 - F.col("common") / F.col("either") <= F.col("radius") + (1 - similarity) + 1e-9)
-    reached = scratch.save(reached.select("band", F.col("other").alias("group"), "b"), "reached")
-    pairs = reached.join(rest.withColumnRenamed("line", "a"), ["band", "group"]).select("a", "b").distinct()
-    return _verified(pairs, sets, similarity)
+    reach = F.coalesce("radius", F.lit(0.0)) + (1 - similarity) + 1e-9
+    heads = heads.join(radius, ["band", "group"], "left").select("band", "group", F.col("head").alias("line"), reach.alias("reach"))
+    heads = scratch.save(heads.join(rest, ["band", "group", "line"]), "reaches")
+
+    a, b = heads.alias("a"), rest.alias("b")
+    near = (F.col("a.band") == F.col("b.band")) & (F.col("a.group") < F.col("b.group")) & _may_be_within(F.col("a.reach"))
+    across = a.join(b, near).select("a.band", "a.group", "a.reach", F.col("a.line").alias("a"), F.col("b.line").alias("b"))
+    reached = _with_common(across, sets).where(1 - F.col("common") / F.col("either") <= F.col("reach"))
+    reached = reached.select("band", "group", F.col("b").alias("line")).join(rest.drop("group"), ["band", "line"])
+    a, b = rest.alias("a"), scratch.save(reached, "reached").alias("b")
+    near = (F.col("a.band") == F.col("b.band")) & (F.col("a.group") == F.col("b.group")) & _may_be_within(F.lit(1 - similarity + 1e-9))
+    return _verified(a.join(b, near).select(F.col("a.line").alias("a"), F.col("b.line").alias("b")).distinct(), sets, similarity)
+
+
+def _sketches(sets: DataFrame) -> DataFrame:
+    """``(line, n, odd0, ...)``: the number of shingles, and a bit for each of ``SKETCH_WORDS * 64``
+    cells that says whether it holds an odd number of them."""
+    each = sets.select("line", F.explode("set").alias("hash"))
+    word, bit = F.pmod("hash", F.lit(SKETCH_WORDS)), F.expr("shiftleft(1L, cast(shiftrightunsigned(hash, 32) & 63 as int))")
+    odd = (F.bit_xor(F.when(word == i, bit).otherwise(F.lit(0).cast("long"))).alias(f"odd{i}") for i in range(SKETCH_WORDS))
+    return each.groupBy("line").agg(F.count("*").alias("n"), *odd)
+
+
+def _may_be_within(distance: Column) -> Column:
+    """Whether the sketches of ``a`` and ``b`` allow a Jaccard distance of at most ``distance``.
+
+    Cells that differ hold at least one shingle each that only one of the two lines has, so this
+    never rules out a pair that is near enough.
+    """
+    differing = sum((F.bit_count(F.col(f"a.odd{i}").bitwiseXOR(F.col(f"b.odd{i}"))) for i in range(SKETCH_WORDS)), F.lit(0))
+    return differing * (2 - distance) <= distance * (F.col("a.n") + F.col("b.n"))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
