@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 from collections import defaultdict
 
 import numpy as np
@@ -138,6 +139,23 @@ def test_one_line_of_each_group_stays(spark):
     assert got == {1: texts[0][1], 2: "own line", 3: "", 4: None, 5: "", 6: ""}
 
 
+def test_many_variants_of_a_line_match_brute_force(spark):
+    rng = random.Random(10)
+    base = words(rng, 100)
+    texts = []
+    for i in range(90):
+        line = list(base)
+        for at in rng.sample(range(100), rng.choice((1, 2, 3, 8, 15))):
+            line[at] = words(rng, 1)[0]
+        texts.append((i, " ".join(line)))
+    sets = {i: set(re.findall(r"(?=(\S.{0,11}))\S+", text)) for i, text in texts}
+    links = [(a, b) for a in sets for b in sets if a < b and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])]
+    first = components(sets, links)
+    assert 10 < len(set(first.values())) < 80
+    got = {r["doc_id"]: r["text"] for r in remove_repeated_lines(docs_of(spark, texts)).collect()}
+    assert got == {i: text if first[i] == i else "" for i, text in texts}
+
+
 def test_known_licences(spark):
     texts = [
         (1, "Some text.\nReleased under the MIT License.\nMore."), (2, "Licensed under the Apache License, Version 2.0."),
