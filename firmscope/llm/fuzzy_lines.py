@@ -8,25 +8,23 @@ from pyspark.sql import functions as F
 from firmscope.llm.components import connected_components
 from firmscope.llm.scratch import Scratch
 
-#: With fewer shingles, only equal sets reach a similarity of 0.8.
-LEAST_SHINGLES = 4
 #: Lines of a band that all its lines are compared with.
 HEADS = 8
 #: Words of 64 bits in the sketch of a line's shingles.
 SKETCH_WORDS = 8
 #: Rows of one or two numbers that are small enough to send to every executor.
 BROADCAST_ROWS = 2_000_000
-#: Shingle sets that are few enough for that.
-BROADCAST_SETS = 60_000
+#: Lines whose texts are few enough for that.
+BROADCAST_TEXTS = 60_000
 
 
-def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, letters: int = 12, bands: int = 6, rows: int = 3) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, letters: int = 5, bands: int = 9, rows: int = 4) -> DataFrame:
     """``(doc_id, text, n_lines, n_removed)`` for each row, with one line kept of each group.
 
     Lines are equal if they are after lower-casing and white space; they are linked if their sets of
-    ``letters``-long character shingles, one from each word on, have a Jaccard similarity of at least ``similarity``.  Of
-    all lines connected by links, the one in the document with the smallest id, first in its text,
-    stays.  Candidates share a band of ``rows`` MinHash values out of ``bands`` bands, which finds
+    ``letters``-long character shingles, one from each character on, have a Jaccard similarity of at
+    least ``similarity``.  Of all lines connected by links, the one in the document with the smallest
+    id, first in its text, stays.  Candidates share a band of ``rows`` MinHash values out of ``bands`` bands, which finds
     99 in 100 pairs at 0.8 and nearly all above 0.85; each candidate is checked exactly.
 
     Blank lines stay and count as lines.  A null text stays null, with no lines.  Rows that repeat a
@@ -67,24 +65,26 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def _shingles(plain: Column, letters: int) -> Column:
-    """The first ``letters`` characters from each word on, so that a shingle keeps its place when a
-    word before it changes."""
-    return F.regexp_extract_all(plain, F.lit(rf"(?=(\S.{{0,{letters - 1}}}))\S+"), F.lit(1))
+    """The ``letters`` characters from each character on; a shorter line is one shingle."""
+    return F.regexp_extract_all(plain, F.lit(rf"(?s)(?=(.{{{letters}}}|^.{{1,{letters - 1}}}\z))."), F.lit(1))
+
+
+def _shingle_set(plain: Column, letters: int) -> Column:
+    return F.array_distinct(F.transform(_shingles(plain, letters), lambda s: F.xxhash64(s)))
 
 
 def _signed(lines: DataFrame, letters: int, bands: int, rows: int) -> DataFrame:
-    """``(line, bands)``: distinct lines with a key for each band; lines that can only equal others are
-    left out.
+    """``(line, bands)``: distinct lines with a key for each band.
 
     The shingle that is smallest after an exclusive or with a seed is a random one, the same for two
     lines with the probability of their similarity.  Taking the minima as aggregates over one row a
     shingle keeps them in generated code.
     """
-    each = lines.select("line", F.posexplode(_shingles(F.col("plain"), letters)).alias("place", "shingle"))
-    each = each.select("line", "place", F.xxhash64("shingle").alias("hash"))
+    each = lines.select("line", F.explode(_shingles(F.col("plain"), letters)).alias("shingle"))
+    each = each.select("line", F.xxhash64("shingle").alias("hash"))
     seeds = [(i + 1) * 0x9E3779B97F4A7C15 % (1 << 64) - (1 << 63) for i in range(bands * rows)]
     least = [F.min(F.col("hash").bitwiseXOR(F.lit(seed))).alias(f"least{i}") for i, seed in enumerate(seeds)]
-    signed = each.groupBy("line").agg((F.max("place") + 1).alias("n"), *least).where(F.col("n") >= LEAST_SHINGLES)
+    signed = each.groupBy("line").agg(*least)
     keys = F.array(*(F.xxhash64(F.lit(b), *(f"least{i}" for i in range(b * rows, (b + 1) * rows))) for b in range(bands)))
     return signed.select("line", keys.alias("bands"))
 
@@ -101,19 +101,19 @@ def similar_lines(signed: DataFrame, lines: DataFrame, similarity: float, letter
     shared = scratch.save(banded.groupBy("band").agg(F.count("*").alias("lines")).where("lines > 1"), "bands")
     members = scratch.save(banded.join(_small(shared), "band"), "members")
     texts = lines.join(_small(members.select("line").distinct()), "line", "left_semi").groupBy("line").agg(F.first("plain").alias("plain"))
-    sets = scratch.save(texts.select("line", F.array_distinct(F.transform(_shingles(F.col("plain"), letters), lambda s: F.xxhash64(s))).alias("set")), "sets")
-    members = scratch.save(members.join(_small(_sketches(sets)), "line"), "sketched")
+    texts = scratch.save(texts, "texts")
+    members = scratch.save(members.join(_small(scratch.save(_sketches(texts, letters), "sketches")), "line"), "sketched")
 
     smallest = members.withColumn("rank", F.row_number().over(Window.partitionBy("band").orderBy("line"))).where(F.col("rank") <= HEADS)
     a, b = smallest.alias("a"), members.alias("b")
     near = (F.col("a.band") == F.col("b.band")) & (F.col("a.line") < F.col("b.line")) & _may_be_within(F.lit(1 - similarity + 1e-9))
-    links = scratch.save(_verified(a.join(b, near).select(F.col("a.line").alias("a"), F.col("b.line").alias("b")).distinct(), sets, similarity), "links")
+    links = scratch.save(_verified(a.join(b, near).select(F.col("a.line").alias("a"), F.col("b.line").alias("b")).distinct(), texts, similarity, letters), "links")
     groups = connected_components(links, scratch).withColumnsRenamed({"node": "line", "component": "group"})
     grouped = members.where(F.col("lines") > HEADS).join(_small(groups), "line", "left").withColumn("group", F.coalesce("group", "line"))
-    return links.union(_links_between_groups(grouped, sets, similarity, scratch))
+    return links.union(_links_between_groups(grouped, texts, similarity, letters, scratch))
 
 
-def _links_between_groups(grouped: DataFrame, sets: DataFrame, similarity: float, scratch: Scratch) -> DataFrame:
+def _links_between_groups(grouped: DataFrame, texts: DataFrame, similarity: float, letters: int, scratch: Scratch) -> DataFrame:
     """Links between lines of different groups in ``grouped(band, line, group)`` with their sketches.
 
     The Jaccard distance is a metric: a line that is further from a group's head than the group's
@@ -125,7 +125,7 @@ def _links_between_groups(grouped: DataFrame, sets: DataFrame, similarity: float
     rest = scratch.save(grouped.join(several.select("band"), "band"), "rest")
     heads = scratch.save(rest.groupBy("band", "group").agg(F.min("line").alias("head")), "group-heads")
     inside = rest.join(heads, ["band", "group"]).where("line <> head").select("band", "group", F.col("head").alias("a"), F.col("line").alias("b"))
-    radius = _with_common(inside, sets).groupBy("band", "group").agg(F.max(1 - F.col("common") / F.col("either")).alias("radius"))
+    radius = _with_common(inside, texts, letters).groupBy("band", "group").agg(F.max(1 - F.col("common") / F.col("either")).alias("radius"))
     reach = F.coalesce("radius", F.lit(0.0)) + (1 - similarity) + 1e-9
     heads = heads.join(radius, ["band", "group"], "left").select("band", "group", F.col("head").alias("line"), reach.alias("reach"))
     heads = scratch.save(heads.join(rest, ["band", "group", "line"]), "reaches")
@@ -133,17 +133,17 @@ def _links_between_groups(grouped: DataFrame, sets: DataFrame, similarity: float
     a, b = heads.alias("a"), rest.alias("b")
     near = (F.col("a.band") == F.col("b.band")) & (F.col("a.group") < F.col("b.group")) & _may_be_within(F.col("a.reach"))
     across = a.join(b, near).select("a.band", "a.group", "a.reach", F.col("a.line").alias("a"), F.col("b.line").alias("b"))
-    reached = _with_common(across, sets).where(1 - F.col("common") / F.col("either") <= F.col("reach"))
+    reached = _with_common(across, texts, letters).where(1 - F.col("common") / F.col("either") <= F.col("reach"))
     reached = reached.select("band", "group", F.col("b").alias("line")).join(rest.drop("group"), ["band", "line"])
     a, b = rest.alias("a"), scratch.save(reached, "reached").alias("b")
     near = (F.col("a.band") == F.col("b.band")) & (F.col("a.group") == F.col("b.group")) & _may_be_within(F.lit(1 - similarity + 1e-9))
-    return _verified(a.join(b, near).select(F.col("a.line").alias("a"), F.col("b.line").alias("b")).distinct(), sets, similarity)
+    return _verified(a.join(b, near).select(F.col("a.line").alias("a"), F.col("b.line").alias("b")).distinct(), texts, similarity, letters)
 
 
-def _sketches(sets: DataFrame) -> DataFrame:
+def _sketches(texts: DataFrame, letters: int) -> DataFrame:
     """``(line, n, odd0, ...)``: the number of shingles, and a bit for each of ``SKETCH_WORDS * 64``
     cells that says whether it holds an odd number of them."""
-    each = sets.select("line", F.explode("set").alias("hash"))
+    each = texts.select("line", F.explode(_shingle_set(F.col("plain"), letters)).alias("hash"))
     word, bit = F.pmod("hash", F.lit(SKETCH_WORDS)), F.expr("shiftleft(1L, cast(shiftrightunsigned(hash, 32) & 63 as int))")
     odd = (F.bit_xor(F.when(word == i, bit).otherwise(F.lit(0).cast("long"))).alias(f"odd{i}") for i in range(SKETCH_WORDS))
     return each.groupBy("line").agg(F.count("*").alias("n"), *odd)
@@ -159,16 +159,20 @@ def _may_be_within(distance: Column) -> Column:
     return differing * (2 - distance) <= distance * (F.col("a.n") + F.col("b.n"))
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    return _with_common(pairs, sets).where(F.col("common") >= similarity * F.col("either")).select("a", "b")
+def _verified(pairs: DataFrame, texts: DataFrame, similarity: float, letters: int) -> DataFrame:
+    return _with_common(pairs, texts, letters).where(F.col("common") >= similarity * F.col("either")).select("a", "b")
+
 
+def _with_common(pairs: DataFrame, texts: DataFrame, letters: int) -> DataFrame:
+    """``pairs(a, b, ...)`` with the number of shingles in both lines and in either.
 
-def _with_common(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """``pairs(a, b, ...)`` with the number of shingles in both lines and in either."""
-    left = sets.select(F.col("line").alias("a"), F.col("set").alias("left"))
-    right = sets.select(F.col("line").alias("b"), F.col("set").alias("right"))
-    both = pairs.join(_small(left, BROADCAST_SETS), "a").join(_small(right, BROADCAST_SETS), "b").withColumn("common", F.size(F.array_intersect("left", "right")))
-    return both.withColumn("either", F.size("left") + F.size("right") - F.col("common")).drop("left", "right")
+    Texts are joined and shingled there, as sets of shingles are many times larger."""
+    left = texts.select(F.col("line").alias("a"), F.col("plain").alias("left"))
+    right = texts.select(F.col("line").alias("b"), F.col("plain").alias("right"))
+    both = pairs.join(_small(left, BROADCAST_TEXTS), "a").join(_small(right, BROADCAST_TEXTS), "b")
+    sets = F.array(_shingle_set(F.col("left"), letters), _shingle_set(F.col("right"), letters))
+    sizes = F.transform(F.array(sets), lambda s: F.struct(F.size(F.array_intersect(s[0], s[1])).alias("common"), F.size(F.array_union(s[0], s[1])).alias("either")))
+    return both.withColumn("sizes", F.explode(sizes)).select(*pairs.columns, "sizes.common", "sizes.either")
 
 
 def _small(table: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:

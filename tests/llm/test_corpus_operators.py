@@ -2,7 +2,6 @@
 
 import os
 import random
-import re
 from collections import defaultdict
 
 import numpy as np
@@ -148,7 +147,7 @@ def test_many_variants_of_a_line_match_brute_force(spark):
         for at in rng.sample(range(100), rng.choice((1, 2, 3, 8, 15))):
             line[at] = words(rng, 1)[0]
         texts.append((i, " ".join(line)))
-    sets = {i: set(re.findall(r"(?=(\S.{0,11}))\S+", text)) for i, text in texts}
+    sets = {i: {text[at:at + 5] for at in range(len(text) - 4)} for i, text in texts}
     links = [(a, b) for a in sets for b in sets if a < b and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])]
     first = components(sets, links)
     assert 10 < len(set(first.values())) < 80
@@ -156,6 +155,21 @@ def test_many_variants_of_a_line_match_brute_force(spark):
     assert got == {i: text if first[i] == i else "" for i, text in texts}
 
 
+def test_small_changes_in_short_lines_and_unspaced_text(spark):
+    rng = random.Random(11)
+    line = " ".join(words(rng, 20))
+    ideographs = "".join(map(chr, rng.sample(range(0x4E00, 0x9000), 80)))
+    link = "https://example.org/" + "".join(rng.choices("abcdefghij", k=80))
+    pairs = [
+        (line, line[:60] + "#" + line[61:]), (ideographs, ideographs[:40] + "x" + ideographs[41:]),
+        ("internationalisation departments everywhere", "internationalisation departments everywhere!"), ("aaaaaa", "aaaaaaa"),
+    ]
+    apart = [(link, link[:30] + link[:29:-1]), ("abcd", "abce")]
+    texts = [(2 * i + j, text) for i, pair in enumerate(pairs + apart) for j, text in enumerate(pair)]
+    got = {r["doc_id"]: r["text"] for r in remove_repeated_lines(docs_of(spark, texts)).collect()}
+    assert got == {i: "" if i % 2 and i < 2 * len(pairs) else text for i, text in texts}
+
+
 def test_known_licences(spark):
     texts = [
         (1, "Some text.\nReleased under the MIT License.\nMore."), (2, "Licensed under the Apache License, Version 2.0."),
