@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from itertools import compress
 
 import numpy as np
 import pandas as pd
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 
 from firmscope.llm.scratch import Scratch
 
-TOKEN = re.compile(r"[^\W\d_]+|\d+(?:[.,:]\d+)*|[.!?\n]|[%$€£¥°]")
+TOKEN = re.compile(r"[^\W\d_]+|\d+(?:[.,:]\d+)*|[.!?\n]|[,;:()\[\]\"“”]|[%$€£¥°]")
 #: Words that are units when they follow a number.
 UNITS = frozenset(
     "mm cm m km inch inches foot feet yard yards mile miles mg g kg gram grams kilogram kilograms ounce ounces pound pounds ton tons "
@@ -22,10 +21,12 @@ UNITS = frozenset(
     "dollar dollars euro euros cent cents percent degrees meter meters metre metres".split()
 )
 SYMBOLS = frozenset("%$€£¥°")
-WORD, CAPITAL, NUMBER, SYMBOL, END = range(5)
+WORD, CAPITAL, NUMBER, SYMBOL, END, BREAK = range(6)
 PLACEHOLDERS = {"<number>": NUMBER, "<name>": CAPITAL, "<unit>": SYMBOL}
 #: Size of the table of window hashes that documents are first held against, whatever the benchmark's size.
 FILTER_BITS = 22
+#: A window with fewer words that are not placeholders says too little.
+LEAST_WORDS = 2
 #: Words whose hashes a worker keeps at a time.
 CACHED_WORDS = 500_000
 WINDOW_SCHEMA = "window long, id long, place int, slots array<string>"
@@ -34,8 +35,8 @@ WINDOW_SCHEMA = "window long, id long, place int, slots array<string>"
 class Templates:
     """Windows of a text in which numbers, names and units are typed placeholders."""
 
-    def __init__(self, width: int) -> None:
-        self.width = width
+    def __init__(self, width: int, wanted: np.ndarray | None = None) -> None:
+        self.width, self.wanted = width, wanted
         self.known: dict[str, int] = {}
         self.hashes, self.kinds = np.zeros(2 * CACHED_WORDS, np.uint64), np.zeros(2 * CACHED_WORDS, np.int8)
         self.placeholder = {kind: self._hash(text) for text, kind in PLACEHOLDERS.items()}
@@ -47,6 +48,8 @@ class Templates:
     def _describe(self, token: str) -> tuple[int, int]:
         if token in ".!?\n":
             return 0, END
+        if token in ',;:()[]"“”':
+            return 0, BREAK
         kind = NUMBER if token[0].isdigit() else SYMBOL if token in SYMBOLS else CAPITAL if token[0].isupper() else WORD
         return self._hash(token.lower()), kind
 
@@ -64,36 +67,72 @@ class Templates:
             self.hashes[at], self.kinds[at] = self._describe(token)
         return np.fromiter(map(known.__getitem__, tokens), np.int64, len(tokens))
 
-    def windows(self, text: str | None) -> tuple[np.ndarray, list[str], np.ndarray]:
-        """Hash of each window, the text's tokens, and which of them are placeholders.
+    def windows(self, text: str | None, item: bool = False) -> Iterator[tuple[int, int, list[str]]]:
+        """Hash, place and slot values of each window.
 
-        A capital letter makes a name only inside a sentence that is not all in capitals.  A window
-        of more placeholders than words says too little and has hash 0.
+        A run of capitalised words is one name, whose value is its last word.  A capital that opens a
+        sentence may be a name or not, and so may those of a sentence all in capitals: windows with
+        such words come in both readings, under one place.  In an ``item``, an opening word that is
+        no name elsewhere gets a value of its own at each place, so that it need not stay the same.
         """
         tokens = TOKEN.findall(text) if text else []
         described = self._look_up(tokens)
         hashes, kinds = self.hashes[described], self.kinds[described]
-        inside = kinds != END
-        opens = np.r_[True, ~inside[:-1]][: len(tokens)]
         before = np.r_[END, kinds[:-1]][: len(tokens)]
-        name = (kinds == CAPITAL) & ~opens & (before != CAPITAL)
+        capital, inside = kinds == CAPITAL, kinds < END
+        sentence = np.cumsum(kinds == END)
+        mixed = np.bincount(sentence, kinds == WORD)[sentence] > 0 if tokens else capital
+        sure = capital & (before != END) & mixed
         unit = kinds == SYMBOL
         for i in np.flatnonzero((before == NUMBER) & (kinds == WORD)):
             unit[i] = tokens[i].lower() in UNITS
-        number = kinds == NUMBER
-        for mask, kind in ((name, CAPITAL), (unit, SYMBOL), (number, NUMBER)):
+        for mask, kind in ((unit, SYMBOL), (kinds == NUMBER, NUMBER)):
             hashes[mask] = self.placeholder[kind]
-        slot = (name | unit | number)[inside]
-        hashes, tokens = hashes[inside], list(compress(tokens, inside.tolist()))
-        n = len(tokens) - self.width + 1
-        if n < 1:
-            return np.zeros(0, np.int64), tokens, slot
-        keys = np.zeros(n, np.uint64)
-        for i in range(self.width):
-            keys = (keys ^ hashes[i:i + n]) * np.uint64(0x9E3779B97F4A7C15)
-            keys ^= keys >> np.uint64(31)
-        filled = np.cumsum(np.r_[0, slot])
-        return np.where(2 * (filled[self.width:] - filled[:n]) <= self.width, keys, 0).view(np.int64), tokens, slot
+        other = unit | (kinds == NUMBER)
+        names = {tokens[i].lower() for i in np.flatnonzero(sure)} if item else ()
+        number = np.cumsum(inside & ~_continues(capital)) - 1
+        for name in (capital, sure):
+            on = _continues(name)
+            first, last = np.flatnonzero(inside & ~on), np.flatnonzero(inside & ~np.r_[on[1:], False][: len(on)])
+            n = len(first) - self.width + 1
+            if n < 1:
+                continue
+            slot = (name | other)[first]
+            keys = _combine(np.where(name, self.placeholder[CAPITAL], hashes)[first].astype(np.uint64), self.width)
+            use = self._sums(slot) <= self.width - LEAST_WORDS
+            if name is sure:
+                use &= self._sums((capital & ~sure)[first]) > 0
+            yield from self._rows(keys, use, slot, tokens, number[first], last, capital & ~sure, names, item)
+
+    def _sums(self, mask: np.ndarray) -> np.ndarray:
+        """How many words of each window are in ``mask``."""
+        sums = np.cumsum(np.r_[0, mask])
+        return sums[self.width:] - sums[:-self.width]
+
+    def _rows(self, keys, use, slot, tokens, places, last, unsure, names, item) -> Iterator[tuple[int, int, list[str]]]:
+        if self.wanted is not None:
+            use = use & self.wanted[_cells(keys)]
+        for i in np.flatnonzero(use).tolist():
+            values = []
+            for j in (i + np.flatnonzero(slot[i:i + self.width])).tolist():
+                value = tokens[last[j]].lower()
+                values.append(f"{value} {places[j]}" if item and unsure[last[j]] and value not in names else value)
+            yield int(keys[i]), int(places[i]), values
+
+
+def _continues(name: np.ndarray) -> np.ndarray:
+    """Which words go on with the name before them."""
+    return name & np.r_[False, name[:-1]][: len(name)]
+
+
+def _combine(hashes: np.ndarray, width: int, seed: int = 0) -> np.ndarray:
+    """A hash for each ``width`` consecutive ones."""
+    n = len(hashes) - width + 1
+    keys = np.full(n, seed, np.uint64)
+    for i in range(width):
+        keys = (keys ^ hashes[i:i + n]) * np.uint64(0x9E3779B97F4A7C15)
+        keys ^= keys >> np.uint64(31)
+    return keys.view(np.int64)
 
 
 def _cells(windows: np.ndarray) -> np.ndarray:
@@ -104,17 +143,10 @@ def _list_windows(texts: DataFrame, width: int, wanted=None) -> DataFrame:
     """``texts(id, text)`` as windows with their slot values; with ``wanted``, only those whose cell is set there."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        templates = Templates(width)
-        cells = None if wanted is None else wanted.value
+        templates = Templates(width, None if wanted is None else wanted.value)
         for batch in batches:
-            rows = []
-            for key, text in zip(batch["id"], batch["text"]):
-                windows, tokens, slot = templates.windows(text)
-                use = windows != 0
-                if cells is not None:
-                    use &= cells[_cells(windows)]
-                for i in np.flatnonzero(use).tolist():
-                    rows.append((windows[i], key, i, [tokens[i + j].lower() for j in np.flatnonzero(slot[i:i + width])]))
+            rows = [(window, key, place, slots) for key, text in zip(batch["id"], batch["text"])
+                    for window, place, slots in templates.windows(text, item=wanted is None)]
             yield pd.DataFrame(rows, columns=["window", "id", "place", "slots"])
 
     return texts.where("id is not null").mapInPandas(cut, WINDOW_SCHEMA)
@@ -126,7 +158,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 5, share: flo
     Windows of ``width`` words match if they are equal once numbers, names and units are replaced by
     placeholders.  Matches at the same distance between document and item are one alignment; it
     counts only if its slots are consistent, that is if every value of the item stands for one value
-    in the document and the other way round.  So a question with new numbers is found, and a text
+    in the document.  So a question with new numbers is found, and a text
     that happens to use the same phrases with unrelated values is not.
 
     Documents are first held against a table of the benchmark's window hashes of fixed size, which
@@ -146,8 +178,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 5, share: flo
     values = F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots"))))
     aligned = pairs.groupBy("id", "item_id", (F.col("place") - F.col("item_place")).alias("distance")).agg(
         values.alias("values"), F.collect_set("item_place").alias("places"))
-    one_to_one = (F.size("values") == F.size(F.array_distinct("values.item_slots"))) & (F.size("values") == F.size(F.array_distinct("values.slots")))
-    held = aligned.where(one_to_one).groupBy("id", "item_id").agg(F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("held"))
+    consistent = F.size("values") == F.size(F.array_distinct("values.item_slots"))
+    held = aligned.where(consistent).groupBy("id", "item_id").agg(F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("held"))
     sizes = items.groupBy("item_id").agg(F.countDistinct("item_place").alias("windows"))
     shares = held.join(sizes, "item_id").select(F.col("id").alias("doc_id"), "item_id", (F.col("held") / F.col("windows")).alias("share"))
     return shares.where(F.col("share") >= share)

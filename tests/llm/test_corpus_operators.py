@@ -193,6 +193,17 @@ def test_leaks_with_new_numbers_and_names(spark):
     assert got == {(1, 7), (2, 7)}
 
 
+def test_leaks_with_names_that_open_sentences(spark):
+    question = "Maria buys 12 apples. Maria gives 5 to Tom and 3 to Ann. How many apples does Maria have left?"
+    items = spark.createDataFrame([(7, question)], "item_id long, text string")
+    texts = [
+        (1, question.replace("Maria", "Olga")), (2, question.replace("Maria", "Olga Petrova").replace("5", "4").replace("3", "4")),
+        (3, f"Question: {question}"), (4, question.replace("Maria gives", "Olga gives")), (5, f"So {question}"), (6, question.upper()),
+    ]
+    assert {r["doc_id"] for r in find_leaks(docs_of(spark, texts), items).collect()} >= {1, 2, 3, 5}
+    assert 4 not in {r["doc_id"] for r in find_leaks(docs_of(spark, texts), items).collect()}
+
+
 def test_main_text_of_pages(spark):
     page = ('<html><head><title>t</title><script>x="</p>"</script></head><body><nav><a>Menu</a></nav><div class="cookie-notice">Accept</div>'
             "<article><h1>Head %d</h1><p>First&amp;  <b>bold</b><br>line.<p>Second</p></article><section class='comments'>No!</section><footer>Foot</footer>")
