@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -25,18 +25,18 @@ WORD, CAPITAL, NUMBER, SYMBOL, END, BREAK = range(6)
 PLACEHOLDERS = {"<number>": NUMBER, "<name>": CAPITAL, "<unit>": SYMBOL}
 #: Size of the table of window hashes that documents are first held against, whatever the benchmark's size.
 FILTER_BITS = 22
-#: A window with fewer words that are not placeholders says too little.
+#: A window with fewer words that are not placeholders says too little, so it must be equal word by word.
 LEAST_WORDS = 2
 #: Words whose hashes a worker keeps at a time.
 CACHED_WORDS = 500_000
-WINDOW_SCHEMA = "window long, id long, place int, slots array<string>"
+WINDOW_SCHEMA = "window long, id long, place int, slots array<string>, exact boolean, length int"
 
 
 class Templates:
     """Windows of a text in which numbers, names and units are typed placeholders."""
 
-    def __init__(self, width: int, wanted: np.ndarray | None = None) -> None:
-        self.width, self.wanted = width, wanted
+    def __init__(self, width: int, wanted: np.ndarray | None = None, lengths: Iterable[int] = ()) -> None:
+        self.width, self.wanted, self.lengths = width, wanted, lengths
         self.known: dict[str, int] = {}
         self.hashes, self.kinds = np.zeros(2 * CACHED_WORDS, np.uint64), np.zeros(2 * CACHED_WORDS, np.int8)
         self.placeholder = {kind: self._hash(text) for text, kind in PLACEHOLDERS.items()}
@@ -67,8 +67,12 @@ class Templates:
             self.hashes[at], self.kinds[at] = self._describe(token)
         return np.fromiter(map(known.__getitem__, tokens), np.int64, len(tokens))
 
-    def windows(self, text: str | None, item: bool = False) -> Iterator[tuple[int, int, list[str]]]:
-        """Hash, place and slot values of each window.
+    def windows(self, text: str | None, item: bool = False) -> Iterator[tuple[int, int, list[str], bool, int]]:
+        """Hash, place and slot values of each window, whether it is exact, and 0.
+
+        Windows of hardly anything but placeholders are exact: their hash is that of their words.
+        An ``item`` too short for a window is exact as a whole and comes with its number of words;
+        other texts are cut into pieces of each of ``lengths`` to meet such items.
 
         A run of capitalised words is one name, whose value is its last word.  A capital that opens a
         sentence may be a name or not, and so may those of a sentence all in capitals: windows with
@@ -77,7 +81,8 @@ class Templates:
         """
         tokens = TOKEN.findall(text) if text else []
         described = self._look_up(tokens)
-        hashes, kinds = self.hashes[described], self.kinds[described]
+        words, kinds = self.hashes[described], self.kinds[described]
+        hashes = words.copy()
         before = np.r_[END, kinds[:-1]][: len(tokens)]
         capital, inside = kinds == CAPITAL, kinds < END
         sentence = np.cumsum(kinds == END)
@@ -91,6 +96,14 @@ class Templates:
         other = unit | (kinds == NUMBER)
         names = {tokens[i].lower() for i in np.flatnonzero(sure)} if item else ()
         number = np.cumsum(inside & ~_continues(capital)) - 1
+        spoken = words[inside]
+        short = 0 < len(spoken) and number[-1] + 1 < self.width
+        for length in ([len(spoken)] if short else []) if item else self.lengths:
+            if length <= len(spoken):
+                keys = np.unique(_combine(spoken, length, 1 + length))
+                yield from ((key, 0, [], True, length) for key in (keys if item else keys[self.wanted[_cells(keys)]]).tolist())
+        if item and short:
+            return
         for name in (capital, sure):
             on = _continues(name)
             first, last = np.flatnonzero(inside & ~on), np.flatnonzero(inside & ~np.r_[on[1:], False][: len(on)])
@@ -99,17 +112,21 @@ class Templates:
                 continue
             slot = (name | other)[first]
             keys = _combine(np.where(name, self.placeholder[CAPITAL], hashes)[first].astype(np.uint64), self.width)
-            use = self._sums(slot) <= self.width - LEAST_WORDS
+            exact = self._sums(slot) > self.width - LEAST_WORDS
+            within = np.arange(len(words)) - first[np.maximum(np.cumsum(inside & ~on) - 1, 0)]
+            literal = np.add.reduceat(words * (2 * within + 1).astype(np.uint64), first)
+            keys = np.where(exact, _combine(literal, self.width, 1), keys)
+            use = np.ones(n, bool)
             if name is sure:
-                use &= self._sums((capital & ~sure)[first]) > 0
-            yield from self._rows(keys, use, slot, tokens, number[first], last, capital & ~sure, names, item)
+                use = self._sums((capital & ~sure)[first]) > 0
+            yield from self._rows(keys, use, exact, slot, tokens, number[first], last, capital & ~sure, names, item)
 
     def _sums(self, mask: np.ndarray) -> np.ndarray:
         """How many words of each window are in ``mask``."""
         sums = np.cumsum(np.r_[0, mask])
         return sums[self.width:] - sums[:-self.width]
 
-    def _rows(self, keys, use, slot, tokens, places, last, unsure, names, item) -> Iterator[tuple[int, int, list[str]]]:
+    def _rows(self, keys, use, exact, slot, tokens, places, last, unsure, names, item) -> Iterator[tuple[int, int, list[str], bool, int]]:
         if self.wanted is not None:
             use = use & self.wanted[_cells(keys)]
         for i in np.flatnonzero(use).tolist():
@@ -117,7 +134,7 @@ class Templates:
             for j in (i + np.flatnonzero(slot[i:i + self.width])).tolist():
                 value = tokens[last[j]].lower()
                 values.append(f"{value} {places[j]}" if item and unsure[last[j]] and value not in names else value)
-            yield int(keys[i]), int(places[i]), values
+            yield int(keys[i]), int(places[i]), values, bool(exact[i]), 0
 
 
 def _continues(name: np.ndarray) -> np.ndarray:
@@ -139,15 +156,15 @@ def _cells(windows: np.ndarray) -> np.ndarray:
     return (windows.view(np.uint64) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
 
 
-def _list_windows(texts: DataFrame, width: int, wanted=None) -> DataFrame:
+def _list_windows(texts: DataFrame, width: int, wanted=None, lengths: Iterable[int] = ()) -> DataFrame:
     """``texts(id, text)`` as windows with their slot values; with ``wanted``, only those whose cell is set there."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        templates = Templates(width, None if wanted is None else wanted.value)
+        templates = Templates(width, None if wanted is None else wanted.value, lengths)
         for batch in batches:
-            rows = [(window, key, place, slots) for key, text in zip(batch["id"], batch["text"])
-                    for window, place, slots in templates.windows(text, item=wanted is None)]
-            yield pd.DataFrame(rows, columns=["window", "id", "place", "slots"])
+            rows = [(window, key, *rest) for key, text in zip(batch["id"], batch["text"])
+                    for window, *rest in templates.windows(text, item=wanted is None)]
+            yield pd.DataFrame(rows, columns=["window", "id", "place", "slots", "exact", "length"])
 
     return texts.where("id is not null").mapInPandas(cut, WINDOW_SCHEMA)
 
@@ -161,25 +178,32 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 5, share: flo
     in the document.  So a question with new numbers is found, and a text
     that happens to use the same phrases with unrelated values is not.
 
+    Windows with too few words besides the placeholders, and items too short for a window, match
+    word by word only.  The share is that of all windows or of those that allow other values,
+    whichever is larger.
+
     Documents are first held against a table of the benchmark's window hashes of fixed size, which
-    saves most rows of the join and never decides a match.  Null or short texts match nothing (an
-    item of fewer than ``width`` words has no windows), repeated items each get their own rows under
-    one id, other columns are ignored, and an empty table on either side gives an empty result.
+    saves most rows of the join and never decides a match.  Texts without words match nothing,
+    repeated items each get their own rows under one id, other columns are ignored, and an empty
+    table on either side gives an empty result.
     """
     spark = docs.sparkSession
     scratch = Scratch(spark, "leaks")
     items = _list_windows(benchmark.select(F.col("item_id").cast("long").alias("id"), "text"), width)
-    items = scratch.save(items.select("window", F.col("id").alias("item_id"), F.col("place").alias("item_place"), F.col("slots").alias("item_slots")).distinct(), "items")
+    items = scratch.save(items.select("window", F.col("id").alias("item_id"), F.col("place").alias("item_place"), F.col("slots").alias("item_slots"), "exact", "length").distinct(), "items")
     cell = F.shiftrightunsigned("window", 64 - FILTER_BITS)
     wanted = np.zeros(1 << FILTER_BITS, bool)
     wanted[[row[0] for row in items.select(cell).distinct().collect()]] = True
-    found = _list_windows(docs.select(F.col("doc_id").alias("id"), "text"), width, spark.sparkContext.broadcast(wanted))
+    lengths = [row[0] for row in items.where("length > 0").select("length").distinct().collect()]
+    found = _list_windows(docs.select(F.col("doc_id").alias("id"), "text"), width, spark.sparkContext.broadcast(wanted), lengths).drop("exact", "length")
     pairs = found.join(items, "window").where(F.size("slots") == F.size("item_slots"))
     values = F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots"))))
     aligned = pairs.groupBy("id", "item_id", (F.col("place") - F.col("item_place")).alias("distance")).agg(
-        values.alias("values"), F.collect_set("item_place").alias("places"))
+        values.alias("values"), F.collect_set("item_place").alias("places"), F.collect_set(F.when(~F.col("exact"), F.col("item_place"))).alias("free"))
     consistent = F.size("values") == F.size(F.array_distinct("values.item_slots"))
-    held = aligned.where(consistent).groupBy("id", "item_id").agg(F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("held"))
-    sizes = items.groupBy("item_id").agg(F.countDistinct("item_place").alias("windows"))
-    shares = held.join(sizes, "item_id").select(F.col("id").alias("doc_id"), "item_id", (F.col("held") / F.col("windows")).alias("share"))
+    count = lambda places: F.size(F.array_distinct(F.flatten(F.collect_list(places))))
+    held = aligned.where(consistent).groupBy("id", "item_id").agg(count("places").alias("held"), count("free").alias("held_free"))
+    sizes = items.groupBy("item_id").agg(F.countDistinct("item_place").alias("windows"), F.countDistinct(F.when(~F.col("exact"), F.col("item_place"))).alias("free"))
+    most = F.greatest(F.col("held") / F.col("windows"), F.try_divide("held_free", "free"))
+    shares = held.join(sizes, "item_id").select(F.col("id").alias("doc_id"), "item_id", most.alias("share"))
     return shares.where(F.col("share") >= share)

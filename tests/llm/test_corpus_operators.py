@@ -204,6 +204,13 @@ def test_leaks_with_names_that_open_sentences(spark):
     assert 4 not in {r["doc_id"] for r in find_leaks(docs_of(spark, texts), items).collect()}
 
 
+def test_verbatim_leaks_of_short_items_and_of_numbers(spark):
+    items = [(1, "What is 12 + 35 - 7?"), (2, "Capital of Peru?"), (3, "Add 4, 8, 15, 16, 23 and 42.")]
+    texts = [(i, f"Some text before. {text} And some after.") for i, text in items] + [(4, "What is 13 + 35 - 7? The capital of Chile.")]
+    found = find_leaks(docs_of(spark, texts), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r["doc_id"], r["item_id"], r["share"]) for r in found} == {(1, 1, 1.0), (2, 2, 1.0), (3, 3, 1.0), (4, 1, 1.0)}
+
+
 def test_main_text_of_pages(spark):
     page = ('<html><head><title>t</title><script>x="</p>"</script></head><body><nav><a>Menu</a></nav><div class="cookie-notice">Accept</div>'
             "<article><h1>Head %d</h1><p>First&amp;  <b>bold</b><br>line.<p>Second</p></article><section class='comments'>No!</section><footer>Foot</footer>")
