@@ -13,11 +13,11 @@ SENTENCES = {
     "apache-2-named": r"(this .{1,60} is )?(licensed|released|distributed|available) under the (terms of the )?apache (software )?licen[cs]e( version)? 2(.0)?",
     "apache-2-full": r"licensed under the apache license version 2.0 the license",
     "apache-2-comply": r"you may not use this file except in compliance with the license",
-    "apache-2-copy": r"you may obtain a copy of the license at .{1,80}",
+    "apache-2-copy": r"you may obtain a copy of the license at( .{1,80})?",
     "mit-named": r"(this .{1,60} is )?(licensed|released|distributed|available) under the (terms of the )?(mit|expat) licen[cs]e",
     "mit-grant": r"permission is hereby granted free of charge to any person obtaining a copy of this software .{1,600}",
     "mit-notice": r"the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software",
-    "as-is": r"(the|this) software is provided (by .{1,120} )?as is .{1,600}",
+    "as-is": r"(the|this) software is provided (by .{1,120} )?as is( .{1,600})?",
     "bsd-named": r"(this .{1,60} is )?(licensed|released|distributed|available) under the (terms of the )?(new |revised |modified |simplified )?bsd licen[cs]e",
     "bsd-grant": r"redistribution and use in source and binary forms with or without modification are permitted provided that .{1,120}",
     "bsd-source": r"(1 )?redistributions of source code must retain the above copyright notice .{1,160}",
@@ -25,10 +25,13 @@ SENTENCES = {
     "bsd-endorse": r"(3 )?neither the name of .{1,160} may be used to endorse or promote products .{1,160}",
     "gpl-3-named": r"(this .{1,60} is )?(licensed|released|distributed|available) under the (terms of the )?gnu general public licen[cs]e( version| v)? ?3(.0)?( or later)?",
     "gpl-2-named": r"(this .{1,60} is )?(licensed|released|distributed|available) under the (terms of the )?gnu general public licen[cs]e( version| v)? ?2(.0)?( or later)?",
-    "gpl-3-terms": r"this program is free software you can redistribute it and or modify it under the terms of the gnu general public license .{1,120} version 3 .{1,120}",
-    "gpl-2-terms": r"this program is free software you can redistribute it and or modify it under the terms of the gnu general public license .{1,120} version 2 .{1,120}",
-    "gpl-warranty": r"this program is distributed in the hope that it will be useful but without any warranty .{1,240}",
-    "mpl-2-terms": r"this source code form is subject to the terms of the mozilla public license v(ersion)? ?2.0",
+    "gpl-3-terms": r"(this .{1,60} is free software )?you can redistribute it and or modify it under the terms of the gnu general public license .{0,120}version 3( .{1,120})?",
+    "gpl-2-terms": r"(this .{1,60} is free software )?you can redistribute it and or modify it under the terms of the gnu general public license .{0,120}version 2( .{1,120})?",
+    "gpl-terms": r"(this .{1,60} is free software )?you can redistribute it and or modify it under the terms of the gnu general public license( as published by the free software foundation)?",
+    "gpl-3-version": r"(either )?version 3 of the license( .{1,120})?",
+    "gpl-2-version": r"(either )?version 2 of the license( .{1,120})?",
+    "gpl-warranty": r"this .{1,60} is distributed in the hope that it will be useful but without any warranty( .{1,240})?",
+    "mpl-2-terms": r"this source code form is subject to the terms of the mozilla public license v(ersion)?( ?2.0)?",
     "cc-by": r"(this .{1,60} is )?(licensed|released|distributed|available) under (a |the )?(cc by|creative commons attribution)( \d.0)?( international)?( licen[cs]e)?",
     "cc-by-sa": r"(this .{1,60} is )?(licensed|released|distributed|available) under (a |the )?(cc by sa|creative commons attribution sharealike)( \d.0)?( international)?( licen[cs]e)?",
     "cc-by-nc": r"(this .{1,60} is )?(licensed|released|distributed|available) under (a |the )?(cc by nc|creative commons attribution noncommercial)( \d.0)?( international)?( licen[cs]e)?",
@@ -42,6 +45,8 @@ RULES = [
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "as-is"]),
     ("GPL-3.0", ["gpl-3-terms", "gpl-warranty"]),
     ("GPL-2.0", ["gpl-2-terms", "gpl-warranty"]),
+    ("GPL-3.0", ["gpl-terms", "gpl-3-version", "gpl-warranty"]),
+    ("GPL-2.0", ["gpl-terms", "gpl-2-version", "gpl-warranty"]),
     ("Apache-2.0", ["apache-2-named"]),
     ("MIT", ["mit-named"]),
     ("BSD", ["bsd-named"]),
@@ -56,12 +61,19 @@ RULES = [
     ("unknown", ["bsd-grant"]),
     ("unknown", ["gpl-3-terms"]),
     ("unknown", ["gpl-2-terms"]),
+    ("unknown", ["gpl-terms"]),
     ("unknown", ["apache-2-full"]),
 ]
 
 #: Every known sentence has one of these words, so no other sentence needs to be compared.
 CUES = r"(?i)licen[cs]e|copyright|reserved|permission|software|redistribut|endorse|warranty"
-SENTENCE_END = r"(?<=[.!?;:])\s+(?=\S)|\n\s*\n|\n(?=[A-Z0-9*(])"
+#: A sentence ends at a mark, an empty line (also one with comment signs), or a line that opens a known sentence.
+SENTENCE_END = (
+    r"(?<=[.!?;:])\s+(?=\S)|\n[\s*#/]*\n|\n(?=[^\p{L}\p{N}\n]*(?i:all rights reserved|copyright (?:\(c\)|©|\d)|permission is hereby|redistributions? |"
+    r"neither the name|(?:the|this) software is provided|(?:licensed|released|distributed|available) under |this (?:\S+\s+){1,6}is\s+(?:licensed|released|distributed|available|free)\s|this source code form))"
+)
+#: Where a line may start a sentence, if it isn't the wrapped rest of a known one.
+LINE_START = r"\n(?=[A-Z0-9*(])"
 
 
 def scan_licences(docs: DataFrame) -> DataFrame:
@@ -75,7 +87,7 @@ def scan_licences(docs: DataFrame) -> DataFrame:
     A null or empty text has neither; repeated rows each get their own; other columns are ignored.
     """
     sentences = F.filter(F.split(F.coalesce("text", F.lit("")), SENTENCE_END), lambda s: s.rlike(CUES))
-    marks = F.filter(F.transform(sentences, lambda s: _identify(_normalise(s))), lambda mark: mark.isNotNull())
+    marks = F.filter(F.flatten(F.transform(sentences, _marks)), lambda mark: mark.isNotNull())
     found = docs.select("doc_id", marks.alias("sentences"))
     # Identifiers are joined with a mark on both sides, so that a rule is a plain substring of them.
     left = F.concat(F.lit("|"), F.array_join("sentences", "||"), F.lit("|"))
@@ -88,6 +100,16 @@ def scan_licences(docs: DataFrame) -> DataFrame:
     return found.select("doc_id", F.when(F.size("sentences") > 0, matched).otherwise(F.array().cast("array<string>")).alias("licences"), "sentences")
 
 
+def _marks(sentence: Column) -> Column:
+    """The identifier of a sentence that may be wrapped, or if it is none, those of its lines.
+
+    A copyright line takes any words behind it, so its lines are read one by one too."""
+    whole = F.transform(F.array(sentence), lambda s: _identify(_normalise(s)))
+    lines = F.filter(F.split(sentence, LINE_START), lambda s: s.rlike(CUES))
+    known = F.filter(whole, lambda mark: mark.isNotNull() & (mark != "copyright"))
+    return F.flatten(F.transform(F.array(known), lambda own: F.when(F.size(own) > 0, own).otherwise(F.transform(lines, lambda s: _identify(_normalise(s))))))
+
+
 def _normalise(sentence: Column) -> Column:
     plain = F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}.]+|\.(?!\d)", " ")
     return F.trim(F.regexp_replace(plain, " +", " "))
