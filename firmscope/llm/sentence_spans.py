@@ -15,6 +15,11 @@ from firmscope.llm.scratch import Scratch
 
 #: A sentence or clause with the marks and white space behind it; a text is the sum of its matches.
 SENTENCE = re.compile(r"[^,.;:!?\n]*[,.;:!?\n]+\s*|[^,.;:!?\n]+")
+#: Clauses with more characters are cut further, behind one word in ``PIECE_WORDS``.
+LONG_CLAUSE = 200
+PIECE_WORDS = 16
+#: A word with the white space before it; ideographs and kana are words of their own.
+WORD = re.compile(r"\s*(?:[\u3040-\u30ff\u3400-\u9fff]|[^\s\u3040-\u30ff\u3400-\u9fff]+)|\s+")
 #: Base of the rolling hash over sentences, and its inverse modulo 2 ** 64.
 BASE = np.uint64(0x9E3779B97F4A7C15)
 BASE_INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
@@ -24,9 +29,24 @@ def split_sentences(text: str | None) -> list[str]:
     """Sentences and clauses that join to the whole text again.
 
     Clauses count as sentences of their own, so a passage that starts or ends inside a long sentence
-    still holds whole ones.
+    still holds whole ones.  Very long clauses are cut behind words chosen by their hash, which are
+    the same in each copy of a passage.
     """
-    return SENTENCE.findall(text) if text else []
+    clauses = SENTENCE.findall(text) if text else []
+    if all(len(clause) <= LONG_CLAUSE for clause in clauses):
+        return clauses
+    return [piece for clause in clauses for piece in (_cut(clause) if len(clause) > LONG_CLAUSE else (clause,))]
+
+
+def _cut(clause: str) -> Iterator[str]:
+    piece = []
+    for word in WORD.findall(clause):
+        piece.append(word)
+        if xxhash.xxh3_64_intdigest(word.strip().lower().encode("utf-8", "replace")) % PIECE_WORDS == 0:
+            yield "".join(piece)
+            piece = []
+    if piece:
+        yield "".join(piece)
 
 
 def span_runs(sentences: list[str], run: int, letters: int) -> tuple[np.ndarray, np.ndarray]:
@@ -34,13 +54,15 @@ def span_runs(sentences: list[str], run: int, letters: int) -> tuple[np.ndarray,
 
     A run takes ``run`` consecutive sentences, and more until it has ``letters`` characters, so equal
     passages have equal runs wherever they stand.  Case and outer white space don't count.  Starts
-    too near the end of the text for a whole run have none.
+    too near the end of the text for a whole run have none; a text too short for any is one run.
     """
     plain = [sentence.strip().lower() for sentence in sentences]
     hashes = np.fromiter((xxhash.xxh3_64_intdigest(s.encode("utf-8", "replace")) for s in plain), np.uint64, len(plain))
     sizes = np.cumsum([0, *map(len, plain)])
     ends = np.maximum(np.searchsorted(sizes, sizes[:-1] + letters), np.arange(len(plain)) + run)
     ends = ends[ends <= len(plain)]
+    if not len(ends) and any(plain):
+        ends = np.array([len(plain)])
     power = np.multiply.accumulate(np.r_[np.uint64(1), np.full(len(plain), BASE)])
     inverse = np.multiply.accumulate(np.r_[np.uint64(1), np.full(len(ends), BASE_INVERSE)])
     sums = np.cumsum(np.r_[np.uint64(0), hashes * power[:-1]], dtype=np.uint64)
@@ -51,7 +73,8 @@ def remove_repeated_spans(docs: DataFrame, run: int = 2, letters: int = 100) ->
     """``(doc_id, text, n_sentences, n_removed)`` for each row, without repeated passages.
 
     Every run of consecutive sentences (at least ``run`` of them, and ``letters`` characters, as
-    shorter phrases repeat by chance) is hashed and joined over all documents.  The first place of a
+    shorter phrases repeat by chance) is hashed and joined over all documents; a shorter text is
+    hashed as a whole.  The first place of a
     run is the one in the document with the smallest id, earliest in its text; at every other place
     the sentences it covers are removed.
 

@@ -129,6 +129,17 @@ def test_repeated_passages_go_and_unique_text_stays(spark):
     assert got[3]["text"] == "cut off, end" and got[3]["n_removed"] == 8
 
 
+def test_copies_of_short_texts_and_of_text_without_punctuation_go(spark):
+    rng = random.Random(12)
+    passage, ideographs = " ".join(words(rng, 300)), "".join(map(chr, rng.choices(range(0x4E00, 0x9000), k=400)))
+    clause = " ".join(words(rng, 25))
+    texts = [(1, "Short. Text."), (2, "short. text."), (3, clause), (4, clause), (5, passage), (6, passage), (7, "Short."), (8, " "), (9, " "),
+             (10, " ".join([*words(rng, 40), passage])), (11, ideographs), (12, ideographs)]
+    got = {r["doc_id"]: r["text"] for r in remove_repeated_spans(docs_of(spark, texts)).collect()}
+    assert {i: got[i] for i in got if i != 10} == {i: "" if i in (2, 4, 6, 12) else text for i, text in texts if i != 10}
+    assert len(got[10]) < 0.5 * len(passage)
+
+
 def test_one_line_of_each_group_stays(spark):
     rng = random.Random(8)
     line = words(rng, 90)
