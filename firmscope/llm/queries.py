@@ -20,6 +20,8 @@ from firmscope.llm.page_text import extract_main_text
 from firmscope.llm.repeated_bytes import remove_repeated_bytes
 from firmscope.llm.sentence_spans import remove_repeated_spans
 from firmscope.llm.vectors import close_vectors
+from firmscope.llm.web_archive import read_archive, write_archive
+from firmscope.session import work_path
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 2
@@ -98,3 +100,12 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def pack_documents(docs: DataFrame) -> DataFrame:
     pieces = token_pieces(docs, vocabulary_file("word_bpe_49k.json"), SEQUENCE_TOKENS, END_OF_DOCUMENT)
     return pack(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"), SEQUENCE_TOKENS)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all web pages as a WARC archive with each body stored once, and list what it holds."""
+    pages = table(spark, folder, "pages").select(F.col("page_id").alias("key"), "url", F.col("html").alias("payload"))
+    archive = work_path(spark, "pages-archive")
+    write_archive(pages, archive, date="2020-01-01T00:00:00Z")
+    listed = read_archive(spark, archive, with_payload=False)
+    return listed.select(F.col("key").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
