@@ -61,21 +61,51 @@ def moments(df: DataFrame, cols: Sequence[str]) -> Moments:
     if not first:
         return Moments(cols, 0, np.zeros(k), np.zeros((k, k)))
     shift = np.array([float(v) for v in first[0]], dtype=float)
-    shifted = df.select(*[(F.col(c) - F.lit(float(shift[i]))).alias(f"z{i}")
-                          for i, c in enumerate(cols)])
-    row = shifted.agg(
+    return _centred(cols, shift, *_shifted_sums(df, cols, shift).popitem()[1])
+
+
+def _shifted_sums(df: DataFrame, cols: list[str], shift: np.ndarray, by: str | None = None) -> dict:
+    """``(count, sums, sums of products)`` of the shifted columns for each value of ``by``."""
+    k = len(cols)
+    keys = [by] if by else []
+    shifted = df.select(*keys, *[(F.col(c) - F.lit(float(shift[i]))).alias(f"z{i}") for i, c in enumerate(cols)])
+    rows = shifted.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
         *[F.sum(f"z{i}").alias(f"s{i}") for i in range(k)],
         *[F.sum(F.col(f"z{i}") * F.col(f"z{j}")).alias(f"c{i}_{j}")
-          for i in range(k) for j in range(i, k)]).first()
-    n = int(row["n"])
-    d = np.array([(row[f"s{i}"] or 0.0) / n for i in range(k)], dtype=float)
-    cross = np.zeros((k, k))
-    for i in range(k):
-        for j in range(i, k):
-            v = (row[f"c{i}_{j}"] or 0.0) - n * d[i] * d[j]
-            cross[i, j] = cross[j, i] = v
-    return Moments(cols, n, shift + d, cross)
+          for i in range(k) for j in range(i, k)]).collect()
+    out = {}
+    for row in rows:
+        products = np.zeros((k, k))
+        for i in range(k):
+            for j in range(i, k):
+                products[i, j] = products[j, i] = row[f"c{i}_{j}"] or 0.0
+        out[row[by] if by else None] = (int(row["n"]), np.array([row[f"s{i}"] or 0.0 for i in range(k)]), products)
+    return out
+
+
+def _centred(cols: list[str], shift: np.ndarray, n: int, sums: np.ndarray, products: np.ndarray) -> Moments:
+    d = sums / n
+    return Moments(cols, n, shift + d, products - n * np.outer(d, d))
+
+
+def moments_before(df: DataFrame, cols: Sequence[str], order: str) -> dict:
+    """For each value of ``order`` but the first: the moments of all rows with a smaller value.
+
+    One scan sums the rows of each value; as all sums share one shift, earlier ones just add up.  The
+    number of values should be small, like that of years."""
+    cols = list(cols)
+    first = df.select(*cols).limit(1).collect()
+    if not first:
+        return {}
+    shift = np.array([float(v) for v in first[0]], dtype=float)
+    parts = _shifted_sums(df, cols, shift, order)
+    out, total = {}, None
+    for value in sorted(parts):
+        if total is not None:
+            out[value] = _centred(cols, shift, *total)
+        total = parts[value] if total is None else tuple(a + b for a, b in zip(total, parts[value]))
+    return out
 
 
 def aliased_terms(m: Moments, terms: Sequence[str], tol: float = ALIAS_TOL) -> dict[str, bool]:
@@ -180,6 +210,22 @@ def coefficient_rows(fit: OlsFit) -> list[dict]:
     return rows
 
 
+def aliased_relations(m: Moments, fit: OlsFit) -> list[dict[str, float]]:
+    """For each aliased term the combination of intercept and terms that is 0 in all fitted rows.
+
+    Fits that are equally good differ by multiples of these combinations, so they agree on a new row
+    only if each combination is 0 there too."""
+    K = m.idx(fit.kept)
+    out = []
+    for t in fit.terms:
+        if fit.aliased[t]:
+            j = m.idx([t])[0]
+            weights = np.linalg.solve(m.cross[np.ix_(K, K)], m.cross[K, j]) if K else np.zeros(0)
+            constant = m.mean[j] - weights @ m.mean[K]
+            out.append({INTERCEPT: -float(constant), t: 1.0, **{k: -float(w) for k, w in zip(fit.kept, weights)}})
+    return out
+
+
 def prediction(fit: OlsFit) -> Column:
     """The fitted linear value as a column expression."""
     e = F.lit(fit.coef[INTERCEPT])
@@ -299,12 +345,12 @@ def select_stepwise(m: Moments, y: str, start: Sequence[str], scope: Sequence[st
         trace.append(_step_row(len(trace), best[3], best[4], cur, len(model)))
 
 
-def accuracy(df: DataFrame, actual: str, predicted: Column) -> DataFrame:
-    """ME, RMSE, MAE, MPE and MAPE of ``actual - predicted``; rows with a
+def accuracy(df: DataFrame, actual: str, predicted: Column, by: Sequence[str] = ()) -> DataFrame:
+    """ME, RMSE, MAE, MPE and MAPE of ``actual - predicted``, for each ``by`` group; rows with a
     zero actual are left out of the percentage errors only."""
     e = F.col(actual) - predicted
     pct = F.when(F.col(actual) != 0, 100 * e / F.col(actual))
-    return df.agg(
+    return df.groupBy(*by).agg(
         F.count(F.lit(1)).alias("n"), F.avg(e).alias("me"), F.sqrt(F.avg(e * e)).alias("rmse"),
         F.avg(F.abs(e)).alias("mae"), F.avg(pct).alias("mpe"), F.avg(F.abs(pct)).alias("mape"))
 

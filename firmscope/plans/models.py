@@ -3,16 +3,17 @@ AIC searches and the seeded hold-out models."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from firmscope.functions.columns import is_present, log1p_or_neg_inf
+from firmscope.functions.columns import is_finite, is_present, log1p_or_neg_inf
 from firmscope.operators import regression as R
 from firmscope.operators import sampling
 from firmscope.operators.features import one_hot
 from firmscope.plans.common import ROW_KEY, panel, panel_with_row_id, value_digest
-from firmscope.plans.features import add_features, industry_levels
+from firmscope.plans.features import FINITE_REQUIRED, add_features, industry_levels
+from firmscope.plans.pipelines import clean_panel
 from firmscope.session import work_path
 from firmscope.sources.panel import write_table
 
@@ -199,3 +200,60 @@ def final_fee_model(spark: SparkSession, folder: str, out_dir: str | None = None
     """The hold-out model with log market value added and the Utils dummy
     left out."""
     return _holdout(spark, folder, True, ("Utils",), out_dir)
+
+
+def fee_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """How well the final fee model, fitted to all earlier fiscal years, predicts each year's log fees.
+
+    One scan gives the moments of every year, which add up to those of the years before.  A row on
+    which equally good fits disagree, as when its industry is new, is not scored."""
+    frame, terms = model_frame(spark, folder, with_market_value=True, drop_levels=("Utils",))
+    before = R.moments_before(frame, [Y, *terms], "fyear")
+    columns = [R.INTERCEPT, *terms]
+    fits = []
+    for year, m in before.items():
+        fit = R.fit_ols(m, Y, terms)
+        relations = [[r.get(c, 0.0) for c in columns] for r in R.aliased_relations(m, fit)]
+        fits.append((year, m.n, [fit.coef.get(c, 0.0) for c in columns], relations))
+    fits = F.broadcast(spark.createDataFrame(fits, "fyear int, n_train long, coef array<double>, relations array<array<double>>"))
+
+    def value(weights: Column) -> Column:
+        return sum((F.get(weights, F.lit(i + 1)) * F.col(t) for i, t in enumerate(terms)), F.get(weights, F.lit(0)))
+
+    scored = frame.join(fits, "fyear")
+    known = F.forall("relations", lambda r: F.abs(value(r)) < 1e-6)
+    errors = R.accuracy(scored.where(known), Y, value(F.col("coef")), ["fyear"])
+    out = fits.select("fyear", "n_train").join(errors, "fyear", "left")
+    return out.select("fyear", "n_train", F.coalesce("n", F.lit(0)).cast("bigint").alias("n_test"), "me", "rmse", "mae", "mpe", "mape")
+
+
+def expected_fees(spark: SparkSession, folder: str) -> DataFrame:
+    """The audit fee in dollars that each filing without one should expect.
+
+    The final fee model is fitted to the cleaned filings that have a fee and finite ratios.  A filing
+    with a missing or infinite term gets no estimate, nor does one of an industry without fees."""
+    sizes = {"emp_log": "emp", "at_log": "at", "mv_crsp_log": "mv_crsp", "intan_log": "intan"}
+    cleaned = clean_panel(spark, folder)
+    fittable = F.col("AUDIT_FEES").isNotNull()
+    for c in FINITE_REQUIRED:
+        fittable = fittable & is_finite(c)
+    rows = cleaned.select(*ROW_KEY, "FFI12_desc", "AUDIT_FEES", fittable.alias("fittable"), log1p_or_neg_inf("AUDIT_FEES").alias(Y),
+                          *[log1p_or_neg_inf(c).alias(t) for t, c in sizes.items()],
+                          F.col("d_fortune").cast("double").alias("d_fortune"), F.col("BIG4").cast("double").alias("BIG4"))
+    path = work_path(spark, "expected_fees")
+    write_table(rows, path)
+    rows = spark.read.parquet(path)
+
+    fitted = R.complete_rows(rows.where("fittable"), [Y, *sizes])
+    levels = sorted(r[0] for r in fitted.select("FFI12_desc").distinct().collect())
+    terms = [*sizes, "d_fortune", "BIG4", *(f"FFI12_desc{level}" for level in levels)]
+    missing = rows.where(F.col("AUDIT_FEES").isNull())
+    if not levels:
+        return missing.select("cid", "fyear", "datadate", "FFI12_desc", F.lit(None).cast("double").alias("expected_fee"))
+    frame = one_hot(fitted, "FFI12_desc", levels)
+    fit = R.fit_ols(R.moments(frame, [Y, *terms]), Y, terms)
+    complete = F.col("FFI12_desc").isin(levels)
+    for t in [*sizes, "d_fortune", "BIG4"]:
+        complete = complete & is_finite(t)
+    fee = F.when(complete, F.expm1(R.prediction(fit)))
+    return one_hot(missing, "FFI12_desc", levels).select("cid", "fyear", "datadate", "FFI12_desc", fee.alias("expected_fee"))

@@ -11,8 +11,9 @@ from firmscope.operators.ranking import rank_within
 from firmscope.operators.relational import filter_contains
 from firmscope.plans.common import ROW_KEY, n, panel, q, table
 from firmscope.session import work_path
+from firmscope.sources.csv import read_csv, write_csv
 from firmscope.sources.panel import (
-    DOUBLE_COLUMNS, NUMERIC_COLUMNS, PANEL_COLUMNS, TEXT_COLUMNS, load_typed_panel, write_table,
+    DOUBLE_COLUMNS, NUMERIC_COLUMNS, PANEL_COLUMNS, PANEL_SCHEMA, TEXT_COLUMNS, load_typed_panel, write_table,
 )
 
 
@@ -54,6 +55,22 @@ PANEL_LOAD_REPORT_SQL = "\nUNION ALL\n".join(
 )
 
 
+def panel_csv_exchange(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Hand the panel on as CSV files and load it back from them under its declared types.
+
+    NaN, blank texts and the text ``NA`` come back as NULL, everything else as it was."""
+    out_dir = out_dir or work_path(spark, "panel_csv")
+    write_csv(panel(spark, folder), out_dir)
+    return read_csv(spark, out_dir, PANEL_SCHEMA)
+
+
+PANEL_CSV_EXCHANGE_SQL = "SELECT " + ", ".join(
+    f"CASE WHEN {_missing_sql(c)} OR {q(c)} = 'NA' THEN NULL ELSE {q(c)} END AS {q(c)}" if c in TEXT_COLUMNS
+    else f"{n(c)} AS {q(c)}" if c in DOUBLE_COLUMNS else q(c)
+    for c in PANEL_COLUMNS
+) + " FROM firm_years"
+
+
 def numeric_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Count, missing, min, quartiles, mean, sample sd and max per numeric column."""
     return profile.summarize_numeric(panel(spark, folder), NUMERIC_COLUMNS)

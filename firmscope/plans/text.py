@@ -190,6 +190,32 @@ nb AS (SELECT term, label::INT AS label, n_tc,
 
 NAIVE_BAYES_TERMS_SQL = f"WITH {_FEE_COUNTS_SQL},{_NB_SQL}\nSELECT term, label, n_tc, prob, ln(prob) AS log_prob FROM nb"
 
+
+def description_fee_class(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether descriptions that no filing with a fee has read like those of high-fee firms, judged by
+    the words of the descriptions with one."""
+    docs, counts, vocab = fee_model_counts(spark, folder)
+    probs = T.naive_bayes_terms(counts, docs.select("doc_id", "label"), vocab, "doc_id", FEE_ALPHA)
+    rows = panel(spark, folder).select(clean_text(joined_text("busdesc", "FFI12_desc")).alias("clean"),
+                                       is_present("AUDIT_FEES").alias("present"))
+    new = rows.groupBy("clean").agg(F.count(F.lit(1)).alias("n_rows"), F.max("present").alias("seen")).where("not seen")
+    new = _materialize(new.select("clean", "n_rows", F.monotonically_increasing_id().alias("doc_id")), "new_docs")
+    scored = T.naive_bayes_scores(new, T.term_counts(new, "doc_id", "clean"), probs, docs, "doc_id")
+    return scored.select("clean", "n_rows", "p_high", (F.col("p_high") > 0.5).cast("int").alias("label"))
+
+
+DESCRIPTION_FEE_CLASS_SQL = f"""
+WITH {_FEE_COUNTS_SQL},{_NB_SQL},
+w AS (SELECT term, sum(CASE WHEN label = 1 THEN ln(prob) ELSE -ln(prob) END) AS weight FROM nb GROUP BY term),
+new AS (SELECT {_clean_sql(_JOINED_SQL)} AS clean, count(*)::BIGINT AS n_rows FROM firm_years GROUP BY 1
+        HAVING count({n('AUDIT_FEES')}) = 0),
+t AS (SELECT clean, unnest({_terms_sql('clean')}) AS term FROM new),
+odds AS (SELECT clean, sum(weight) AS odds FROM t JOIN w USING (term) GROUP BY clean),
+p AS (SELECT clean, n_rows, 1 / (1 + exp(-(coalesce(odds, 0) + (SELECT ln(sum(label) / sum(1 - label)) FROM u)))) AS p_high
+      FROM new LEFT JOIN odds USING (clean))
+SELECT clean, n_rows, p_high, (p_high > 0.5)::INT AS label FROM p
+"""
+
 _TOP_SQL = """
 top AS (SELECT label, (row_number() OVER (PARTITION BY label ORDER BY prob DESC, term))::INT AS rank,
                term, prob FROM nb QUALIFY rank <= 10)
@@ -378,3 +404,31 @@ h AS (SELECT o.busdesc, cats.category, count(*) AS hits FROM o JOIN cats ON uppe
 SELECT h.busdesc, h.category, h.hits::BIGINT AS hits, tot.n_terms::BIGINT AS n_terms
 FROM h JOIN tot USING (busdesc) WHERE h.hits > 0
 """
+
+
+def fee_level_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+    """The tone of high-fee and low-fee descriptions: how many of their words are in each category."""
+    docs = unique_documents(spark, folder)
+    counts = T.term_counts(docs, "doc_id", "clean").join(docs.select("doc_id", "label"), "doc_id")
+    counts = _materialize(counts.groupBy("label", "term").agg(F.sum("n").alias("n")), "label_terms")
+    hits = T.lexicon_score(counts, lexicon_categories(spark, folder), "label").select("label", "category", "hits")
+    sizes = docs.groupBy("label").agg(F.count(F.lit(1)).alias("n_docs")).join(
+        counts.groupBy("label").agg(F.sum("n").alias("n_terms")), "label", "left")
+    every = sizes.withColumn("category", F.explode(F.array(*map(F.lit, lex.CATEGORIES))))
+    out = every.join(hits, ["label", "category"], "left").fillna(0, ["hits", "n_terms"])
+    return out.select("label", "category", "n_docs", F.col("n_terms").cast("bigint"), F.col("hits").cast("bigint"),
+                      F.try_divide(F.col("hits").cast("double"), F.col("n_terms")).alias("share"))
+
+
+FEE_LEVEL_SENTIMENT_SQL = f"""
+WITH {_LEXICON_SQL},
+cats AS ({_CATS_SQL}),
+u AS ({_UNIQUE_SQL}),
+o AS (SELECT label, unnest({_terms_sql('clean')}) AS term FROM u),
+s AS (SELECT label, count(*) AS n_docs, (SELECT count(*) FROM o WHERE o.label = u.label) AS n_terms FROM u GROUP BY label),
+h AS (SELECT label, category, count(*) AS hits FROM o JOIN cats ON upper(term) = word GROUP BY 1, 2),
+g AS (SELECT s.*, unnest({list(lex.CATEGORIES)}) AS category FROM s)
+SELECT label, category, n_docs::BIGINT AS n_docs, n_terms::BIGINT AS n_terms, coalesce(hits, 0)::BIGINT AS hits,
+       coalesce(hits, 0) / nullif(n_terms, 0)::DOUBLE AS share
+FROM g LEFT JOIN h USING (label, category)
+"""

@@ -5,6 +5,7 @@ import pytest
 
 from firmscope.operators import regression as R
 from firmscope.plans import models as M
+from firmscope.plans.pipelines import clean_panel
 
 
 @pytest.fixture(scope="module")
@@ -127,3 +128,43 @@ def test_moments_stay_accurate_far_from_zero(spark):
     assert m.mean == pytest.approx(pdf.mean(axis=0), rel=1e-15)
     expected = (pdf - pdf.mean(axis=0)).T @ (pdf - pdf.mean(axis=0))
     assert m.cross == pytest.approx(expected, rel=1e-9)
+
+
+def test_backtest_matches_numpy(spark, medium):
+    df, terms = M.model_frame(spark, medium, with_market_value=True, drop_levels=("Utils",))
+    pdf = df.select("fyear", M.Y, *terms).toPandas()
+    got = {r.fyear: r for r in M.fee_backtest(spark, medium).collect()}
+    assert sorted(got) == sorted(pdf.fyear.unique())[1:]
+    for year, r in got.items():
+        old, new = pdf[pdf.fyear < year], pdf[pdf.fyear == year]
+        X, Z = (np.column_stack([np.ones(len(part)), part[terms].to_numpy(float)]) for part in (old, new))
+        beta = np.linalg.pinv(X) @ old[M.Y].to_numpy()
+        known = np.linalg.norm(Z - Z @ np.linalg.pinv(X) @ X, axis=1) < 1e-6
+        e = (new[M.Y].to_numpy() - Z @ beta)[known]
+        assert (r.n_train, r.n_test) == (len(old), known.sum())
+        assert r.me == pytest.approx(e.mean(), abs=1e-7) and r.rmse == pytest.approx(np.sqrt((e ** 2).mean()), rel=1e-6)
+
+
+def test_expected_fees_match_numpy(spark, medium):
+    cleaned = clean_panel(spark, medium).toPandas()
+    sizes = ["emp", "at", "mv_crsp", "intan"]
+    dummies = [c for c in cleaned if c.startswith("FFI12_desc") and c != "FFI12_desc"]
+    with np.errstate(all="ignore"):
+        X = np.column_stack([np.ones(len(cleaned)), np.log1p(cleaned[sizes].to_numpy(float)), cleaned[["d_fortune", "BIG4", *dummies]].to_numpy(float)])
+    complete = np.isfinite(X).all(axis=1)
+    ratios = np.isfinite(cleaned[["profit_margin", "der", "cr", "pctg_invt_at"]].to_numpy(float)).all(axis=1)
+    fitted = complete & ratios & cleaned.AUDIT_FEES.notna().to_numpy()
+    beta = np.linalg.pinv(X[fitted]) @ np.log1p(cleaned.AUDIT_FEES.to_numpy(float)[fitted])
+    known = complete & cleaned.FFI12_desc.isin(cleaned.FFI12_desc[fitted]).to_numpy()
+    open_ = cleaned.AUDIT_FEES.isna().to_numpy()
+    got = [r.expected_fee for r in M.expected_fees(spark, medium).collect()]
+    want = np.sort(np.expm1(X[open_ & known] @ beta))
+    assert len(got) == open_.sum() and sum(x is None for x in got) == (open_ & ~known).sum() > 0
+    assert np.allclose(np.sort([x for x in got if x is not None]), want, rtol=1e-3)
+
+
+def test_residuals_match_numpy(spark, medium, frame):
+    pdf, terms = frame
+    _, _, resid = _lstsq(pdf, M.Y, terms)
+    got = M.fee_residuals(spark, medium).toPandas()
+    assert np.allclose(np.sort(got.residual), np.sort(resid), atol=1e-6) and np.allclose(got.actual - got.predicted, got.residual)

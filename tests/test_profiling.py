@@ -14,6 +14,7 @@ CASES = [
     (P.filings_per_firm_histogram, P.FILINGS_PER_FIRM_HISTOGRAM_SQL),
     (P.top_fee_filings, P.TOP_FEE_FILINGS_SQL),
     (P.keyword_search, P.KEYWORD_SEARCH_SQL),
+    (P.panel_csv_exchange, P.PANEL_CSV_EXCHANGE_SQL),
     (P.first_filing_per_text, P.FIRST_FILING_PER_TEXT_SQL),
 ]
 

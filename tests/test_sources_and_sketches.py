@@ -2,6 +2,7 @@ import csv
 import glob
 import math
 import os
+import random
 import tempfile
 
 import pytest
@@ -61,6 +62,20 @@ def test_csv_round_trip_keeps_missing(spark):
     assert [(r.id, r.s, r.x) for r in back] == [(1, "a", 1.5), (2, None, None), (3, None, 2.0)]
 
 
+def test_csv_keeps_every_letter(spark):
+    # Made-up texts of everything that a CSV file could mistake for its own signs.
+    rng = random.Random(5)
+    signs = ["a", '"', "\\", ",", "\n", "\r", "\r\n", "\t", " ", "é", "NA", "#", "\0", "\u2028", "\ufeff", "'", '\\"', "null"]
+    texts = ["".join(rng.choices(signs, k=rng.randint(0, 7))) for _ in range(3000)] + [" NA", "NA ", "x" * 100_000, "NULL", "-0.0", None]
+    df = spark.createDataFrame([(i, s, rng.uniform(-1e300, 1e300), None) for i, s in enumerate(texts)], "id int, s string, x double, none string")
+    path = tempfile.mkdtemp(prefix="csv-") + "/out"
+    csvio.write_csv(df, path, file_bytes=50_000)
+    sizes = [os.path.getsize(f) for f in glob.glob(f"{path}/part-*")]
+    assert len(sizes) > 3 and max(sizes) < 200_000
+    back = {r.id: (r.s, r.x, r.none) for r in csvio.read_csv(spark, path, schema=df.schema).collect()}
+    assert back == {r.id: (r.s if r.s and r.s != "NA" and r.s.strip() else None, r.x, None) for r in df.collect()}
+
+
 def test_wide_term_matrix_file(spark, medium):
     out = tempfile.mkdtemp(prefix="wide-")
     long = text.term_matrix_export(spark, medium, out_dir=out)

@@ -1,5 +1,7 @@
 import pytest
+from pyspark.sql import functions as F
 
+from firmscope.operators.text import naive_bayes_scores
 from firmscope.plans import text as X
 from tests.oracle import assert_same
 
@@ -19,6 +21,8 @@ CASES = [
     (X.lexicon_categories, X.LEXICON_CATEGORIES_SQL),
     (X.lexicon_summary, X.LEXICON_SUMMARY_SQL),
     (X.description_sentiment, X.DESCRIPTION_SENTIMENT_SQL),
+    (X.description_fee_class, X.DESCRIPTION_FEE_CLASS_SQL),
+    (X.fee_level_sentiment, X.FEE_LEVEL_SENTIMENT_SQL),
 ]
 
 
@@ -26,3 +30,13 @@ CASES = [
 def test_matches_reference_sql(spark, medium, odd, query, sql):
     for folder in (medium, odd):
         assert_same(query(spark, folder), folder, sql)
+
+
+def test_long_texts_are_classified_without_underflow(spark):
+    # Made-up counts: the product of 100,000 small probabilities is no double any more.
+    labels = spark.createDataFrame([(1, 1), (2, 0), (3, 0)], "doc_id long, label int")
+    probs = spark.createDataFrame([("a", 1, 0.25), ("a", 0, 0.5), ("b", 1, 0.2), ("b", 0, 0.1)], "term string, label int, prob double")
+    docs = spark.createDataFrame([(1, "x"), (2, "x"), (3, "x"), (4, "x")], "doc_id long, other string")
+    counts = spark.createDataFrame([(1, "a", 100_000), (1, "b", 100_001), (2, "b", 5_000), (3, "zz", 7)], "doc_id long, term string, n long")
+    got = {r.doc_id: r.p_high for r in naive_bayes_scores(docs, counts, probs.withColumn("log_prob", F.ln("prob")), labels, "doc_id").collect()}
+    assert got == pytest.approx({1: 0.5, 2: 1.0, 3: 1 / 3, 4: 1 / 3})
