@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from firmscope.operators.ranking import exact_quantiles
 
-# Kernel contributions beyond this many bandwidths are below 1e-17 of the
-# peak and are not generated.
-KERNEL_REACH = 39.0
+#: Bandwidths beyond which a kernel is below 1e-17 of its peak.
+KERNEL_REACH = 9.0
+#: Moments per cell.  Values lie within half a bandwidth of their cell's centre, so what the series
+#: leaves out of each kernel is below 0.5^k / sqrt(k!), or 4e-12 of its peak.
+MOMENTS = 16
 
 
 def bandwidth(sd: float, iqr: float, n: int) -> float:
@@ -22,30 +24,51 @@ def bandwidth(sd: float, iqr: float, n: int) -> float:
 
 
 def kernel_density(df: DataFrame, col: str, points: int = 512) -> DataFrame:
-    """Gaussian kernel density on ``points`` grid points from min - 3h to
-    max + 3h.  Each value is spread only over the grid points within reach
-    of its kernel, and the sums are combined map-side per grid point."""
+    """Gaussian kernel density on ``points`` grid points from min - 3h to max + 3h.
+
+    A fast Gauss transform: values are summed up as moments around the centres of cells one bandwidth
+    wide, and each cell adds a Hermite series of them to the grid points in reach.  So a value costs
+    the same however many points there are, and only cells are spread over the grid.  Without values,
+    or without spread, the result is empty."""
     vals = df.select(F.col(col).alias("v")).filter(F.col("v").isNotNull())
     stats = vals.agg(F.count("v").alias("n"), F.stddev_samp("v").alias("sd"),
                      F.min("v").alias("lo"), F.max("v").alias("hi")).first()
     n = stats["n"]
+    if not n or not stats["sd"]:
+        return df.sparkSession.createDataFrame([], "point int, x double, density double")
     q = {r["p"]: r["v"] for r in exact_quantiles(vals, "v", [0.25, 0.75]).collect()}
     h = bandwidth(stats["sd"], q[0.75] - q[0.25], n)
     start, end = stats["lo"] - 3 * h, stats["hi"] + 3 * h
     step = (end - start) / (points - 1)
-    first = F.greatest(F.lit(0), F.ceil((F.col("v") - KERNEL_REACH * h - start) / step))
-    last = F.least(F.lit(points - 1), F.floor((F.col("v") + KERNEL_REACH * h - start) / step))
-    spread = vals.select("v", F.explode(F.sequence(first.cast("int"), last.cast("int"))).alias("i"))
-    x = F.lit(start) + F.col("i") * F.lit(step)
-    z = (x - F.col("v")) / F.lit(h)
-    contrib = F.exp(-0.5 * z * z) / F.lit(math.sqrt(2 * math.pi))
-    sums = spread.groupBy("i").agg(F.sum(contrib).alias("s"))
+
+    cell = F.floor((F.col("v") - F.lit(stats["lo"])) / h)
+    centre = F.lit(stats["lo"]) + (cell + 0.5) * F.lit(h)
+    placed = vals.select(centre.alias("centre"), ((F.col("v") - centre) / h).alias("u"))
+    powers = [F.lit(1.0)]
+    for _ in range(MOMENTS - 1):
+        powers.append(powers[-1] * F.col("u"))
+    cells = placed.groupBy("centre").agg(*[F.sum(p / math.factorial(k)).alias(f"m{k}") for k, p in enumerate(powers)])
+
+    first = F.greatest(F.lit(0), F.ceil((F.col("centre") - KERNEL_REACH * h - start) / step))
+    last = F.least(F.lit(points - 1), F.floor((F.col("centre") + KERNEL_REACH * h - start) / step))
+    moments = F.array(*[f"m{k}" for k in range(MOMENTS)]).alias("moments")
+    spread = cells.where(first <= last).select("centre", moments, F.explode(F.sequence(first.cast("int"), last.cast("int"))).alias("i"))
+    spread = spread.withColumn("t", (F.lit(start) + F.col("i") * F.lit(step) - F.col("centre")) / h)
+    zero, one = F.lit(0.0), F.lit(1.0)
+    # He(k+1) = t He(k) - k He(k-1), from He(0) = 1.
+    series = F.aggregate(
+        "moments", F.struct(zero.alias("before"), one.alias("now"), zero.alias("k"), zero.alias("sum")),
+        lambda at, m: F.struct(at["now"].alias("before"), (F.col("t") * at["now"] - at["k"] * at["before"]).alias("now"),
+                               (at["k"] + 1).alias("k"), (at["sum"] + m * at["now"]).alias("sum")),
+        lambda at: at["sum"])
+    kernel = series * F.exp(-F.col("t") * F.col("t") / 2) / math.sqrt(2 * math.pi)
+    sums = spread.select("i", kernel.alias("s")).groupBy("i").agg(F.sum("s").alias("s"))
     grid = df.sparkSession.range(points).select(F.col("id").cast("int").alias("i"))
     out = grid.join(sums, "i", "left")
     return out.select(
         (F.col("i") + 1).cast("int").alias("point"),
         (F.lit(start) + F.col("i") * F.lit(step)).alias("x"),
-        (F.coalesce(F.col("s"), F.lit(0.0)) / F.lit(n * h)).alias("density"),
+        (F.greatest(F.coalesce(F.col("s"), zero), zero) / F.lit(n * h)).alias("density"),
     )
 
 

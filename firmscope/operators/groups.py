@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from firmscope.session import work_path
+
 
 def attach_group_stats(df: DataFrame, by: Sequence[str], stats: dict[str, Column],
                        source: DataFrame | None = None) -> DataFrame:
@@ -36,3 +38,28 @@ def attach_group_mean(df: DataFrame, cols: dict[str, Column | str], by: Sequence
     return attach_group_stats(
         df, by, {o: F.avg(F.col(e) if isinstance(e, str) else e) for o, e in cols.items()}
     )
+
+
+#: Share of all rows from which on a group is spread over all tasks.
+HOT_SHARE = 0.001
+
+
+def attach_skewed_group_stats(df: DataFrame, by: Sequence[str], stats: dict[str, Column]) -> DataFrame:
+    """``attach_group_stats`` for groups of which a few may hold most rows.
+
+    Groups with more than ``HOT_SHARE`` of all rows, of which there are at most ``1 / HOT_SHARE``, get
+    their statistics from a broadcast table.  Their rows then join the other groups' statistics under
+    a random second key, which matches none, so no task reads a large group as a whole."""
+    by, spark = list(by), df.sparkSession
+    path = work_path(spark, "group_stats")
+    df.groupBy(*by).agg(F.count(F.lit(1)).alias("_rows"), *[e.alias(n) for n, e in stats.items()]).write.parquet(path)
+    agg = spark.read.parquet(path)
+    hot = F.col("_rows") > F.lit((agg.agg(F.sum("_rows")).first()[0] or 0) * HOT_SHARE)
+    large = agg.where(hot).select(*[F.col(b).alias(f"_h_{b}") for b in by], F.struct(*stats).alias("_large"))
+    # The slot is always 0, but a constant would not count as a join key.
+    small = agg.where(~hot).select(*[F.col(b).alias(f"_g_{b}") for b in by], F.least("_rows", F.lit(0)).alias("_slot"), F.struct(*stats).alias("_small"))
+    base = df.drop(*[n for n in stats if n in df.columns])
+    out = base.join(F.broadcast(large), [base[b].eqNullSafe(F.col(f"_h_{b}")) for b in by], "left")
+    out = out.withColumn("_spread", F.when(F.col("_large").isNotNull(), 1 + F.pmod(F.xxhash64(*base.columns), F.lit(1 << 20))).otherwise(0).cast("int"))
+    out = out.join(small, [*(F.col(b).eqNullSafe(F.col(f"_g_{b}")) for b in by), F.col("_spread") == F.col("_slot")], "left")
+    return out.select(*base.columns, *[F.coalesce(F.col("_large")[n], F.col("_small")[n]).alias(n) for n in stats])

@@ -1,23 +1,24 @@
 """Seeded exact-size sampling and a value-disjoint train/test split.
 
-Rows are ordered by a seeded 64-bit hash of their values, then by the
-values themselves, then by ``row_id``; the first ``round(f * n)`` rows in
-that order form the sample.  The hash depends on values only, so the same
-seed picks the same rows however the input is partitioned or ordered, and
-exact copies are interchangeable.  The order is computed with the
-distributed ranking helper, so no task holds the whole table.
+Rows are ordered by a seeded 64-bit hash of their values, then by ``row_id``; the first
+``round(f * n)`` rows in that order form the sample.  The hash depends on values only, so the same
+seed picks the same rows however the input is partitioned or ordered, and exact copies are
+interchangeable.  Nothing is sorted: counts per range of hashes narrow down the cut-off in a few
+passes, and a filter does the rest.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from firmscope.operators.ranking import rank_within
+#: Bits by which each pass narrows the range of the value looked for.
+PASSES = (16, 24, 24)
 
 
 def _hash_input(df: DataFrame, c: str) -> Column:
@@ -32,21 +33,59 @@ def sample_size(n: int, fraction: float) -> int:
     return int(math.floor(fraction * n + 0.5))
 
 
-def _ranked(df: DataFrame, value_cols: Sequence[str], seed: int, row_id: str) -> DataFrame:
-    h = F.xxhash64(F.lit(seed), *[_hash_input(df, c) for c in value_cols])
-    keyed = df.withColumn("_h", h)
-    order = [F.col("_h").asc()] + [F.col(c).asc_nulls_first() for c in value_cols] + [
-        F.col(row_id).asc()]
-    return rank_within(keyed, [], order)
+def kth_smallest(df: DataFrame, key: str, k: int) -> tuple[int, int, int]:
+    """``(value, below, equal)``: the ``k``-th smallest (from 1) of a column of longs, with how many
+    rows lie below it and at it.
+
+    A pass counts rows by the leading bits that are still open.  Later passes only count the rows that
+    share all bits found so far."""
+    prefix, below, open_bits = None, 0, 64
+    for bits in PASSES:
+        rows = df if prefix is None else df.where(F.shiftright(key, open_bits) == prefix)
+        open_bits -= bits
+        counts = rows.groupBy(F.shiftright(key, open_bits).alias("part")).count().orderBy("part").collect()
+        for row in counts:
+            if below + row["count"] >= k:
+                prefix, equal = row["part"], row["count"]
+                break
+            below += row["count"]
+    return prefix, below, equal
+
+
+@dataclass
+class Cut:
+    """The rows of a sample: hashes below ``hash``, and those at it with a ``row_id`` up to ``last``."""
+
+    hash: int
+    last: int | None
+    splits_equal_rows: bool
+
+    def holds(self, row_id: str) -> Column:
+        at = F.col("_h") == self.hash
+        return (F.col("_h") < self.hash) | (at if self.last is None else at & (F.col(row_id) <= self.last))
+
+
+def _hashed(df: DataFrame, value_cols: Sequence[str], seed: int) -> DataFrame:
+    return df.withColumn("_h", F.xxhash64(F.lit(seed), *[_hash_input(df, c) for c in value_cols]))
+
+
+def _cut(hashed: DataFrame, fraction: float, row_id: str) -> Cut | None:
+    k = sample_size(hashed.count(), fraction)
+    if k == 0:
+        return None
+    value, below, equal = kth_smallest(hashed.select("_h"), "_h", k)
+    if below + equal == k:
+        return Cut(value, None, False)
+    ids = hashed.where(F.col("_h") == value).select(F.col(row_id).cast("long").alias(row_id))
+    return Cut(value, kth_smallest(ids, row_id, k - below)[0], True)
 
 
 def sample_fraction(df: DataFrame, fraction: float, seed: int, value_cols: Sequence[str],
                     row_id: str = "row_id") -> DataFrame:
-    """Exactly round(fraction * n) rows without replacement."""
-    ranked = _ranked(df, value_cols, seed, row_id)
-    n = ranked.select("_m").limit(1).collect()
-    k = sample_size(n[0][0], fraction) if n else 0
-    return ranked.filter(F.col("_rank") < k).drop("_h", "_rank", "_m")
+    """Exactly round(fraction * n) rows without replacement; ``row_id`` is a unique whole number."""
+    hashed = _hashed(df, value_cols, seed)
+    cut = _cut(hashed, fraction, row_id)
+    return hashed.where(cut.holds(row_id) if cut else F.lit(False)).drop("_h")
 
 
 def train_test_split(df: DataFrame, fraction: float, seed: int, value_cols: Sequence[str],
@@ -54,19 +93,20 @@ def train_test_split(df: DataFrame, fraction: float, seed: int, value_cols: Sequ
     """Label rows 'train' (the seeded sample) or 'test' (the rest, minus any
     row equal in ``value_cols`` to a training row, NULLs equal).
 
-    Equal rows sit next to each other in the sampling order, so only the
-    copies of the last training row can fall on both sides; those are
-    removed by comparing with that one row instead of an anti-join."""
-    ranked = _ranked(df, value_cols, seed, row_id)
-    first = ranked.select("_m").limit(1).collect()
-    if not first:
-        return df.withColumn(split_col, F.lit("train")).limit(0)
-    k = sample_size(first[0][0], fraction)
-    out = ranked.withColumn(split_col, F.when(F.col("_rank") < k, "train").otherwise("test"))
-    if k > 0:
-        edge = ranked.filter(F.col("_rank") == k - 1).select(*value_cols).first()
-        same = F.lit(True)
-        for c in value_cols:
-            same = same & F.col(c).eqNullSafe(F.lit(edge[c]).cast(df.schema[c].dataType))
+    Equal rows have equal hashes, so only rows at the cut-off can fall on both sides; those are
+    compared with the training rows there instead of an anti-join over all rows."""
+    hashed = _hashed(df, value_cols, seed)
+    cut = _cut(hashed, fraction, row_id)
+    if cut is None:
+        return df.withColumn(split_col, F.lit("test"))
+    out = hashed.withColumn(split_col, F.when(cut.holds(row_id), "train").otherwise("test"))
+    if cut.splits_equal_rows:
+        at_cut = hashed.where((F.col("_h") == cut.hash) & cut.holds(row_id)).select(*value_cols).distinct().collect()
+        same = F.lit(False)
+        for row in at_cut:
+            equal = F.lit(True)
+            for c in value_cols:
+                equal = equal & F.col(c).eqNullSafe(F.lit(row[c]).cast(df.schema[c].dataType))
+            same = same | equal
         out = out.filter((F.col(split_col) == "train") | ~same)
-    return out.drop("_h", "_rank", "_m")
+    return out.drop("_h")

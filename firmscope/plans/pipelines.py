@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from firmscope.functions.columns import NEG_INF, divide, is_finite, log_or_neg_inf
 from firmscope.operators.features import one_hot
-from firmscope.operators.groups import attach_group_stats
+from firmscope.operators.groups import attach_group_stats, attach_skewed_group_stats
 from firmscope.operators.impute import cap_at_column
 from firmscope.operators.ranking import ntiles_by_rank
 from firmscope.plans.common import panel_with_row_id
@@ -102,10 +102,10 @@ def clean_panel_frame(raw: DataFrame, levels: list[str], bins: str = "entity") -
     df = one_hot(df, "FFI12_desc", levels)
     df = df.withColumns({"log_at": log_or_neg_inf("at"), "log_intan": log_or_neg_inf("intan")})
 
-    # 2. one aggregate by firm for all means; a second join on the firm would
-    #    keep adaptive execution from splitting a filer with very many rows
+    # 2. one aggregate by firm for all means; a filer with very many rows is
+    #    spread over all tasks
     log_sale = log_or_neg_inf("sale")
-    df = attach_group_stats(df, ["cid"], {
+    df = attach_skewed_group_stats(df, ["cid"], {
         **{mean: F.avg(col) for col, mean in FIRM_MEANS.items()},
         "_log_sum": F.sum(log_sale), "_log_n": F.count(log_sale),
         "_no_sale": F.count_if(F.col("sale").isNull())})

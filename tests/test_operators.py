@@ -210,3 +210,48 @@ def test_confusion_table_and_dedup(spark):
     assert means == {"t": (2, 2.0), "u": (1, 5.0)}
     flags = {r.k: r.label for r in profile.dedup_max(docs, "k", "f").collect()}
     assert flags == {"t": 1, "u": 0}
+
+
+def test_large_groups_are_spread_over_tasks(spark):
+    from firmscope.operators.groups import attach_group_stats, attach_skewed_group_stats
+
+    df = spark.range(30_000).select(F.when(F.col("id") % 3 == 0, 7).when(F.col("id") % 300 != 1, F.col("id") % 4001).alias("g"),
+                                    F.col("id").alias("x"), F.lit("old").alias("m"))
+    stats = {"m": F.avg("x"), "n": F.count("x")}
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        got = attach_skewed_group_stats(df, ["g"], stats)
+        rows = sorted(r["count"] for r in got.groupBy(F.spark_partition_id().alias("p")).count().collect())
+        want = attach_group_stats(df, ["g"], stats)
+        assert sorted(map(tuple, got.select("x", "m", "n").collect())) == sorted(map(tuple, want.select("x", "m", "n").collect()))
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert rows[-1] < 2 * rows[len(rows) // 2]
+
+
+def test_kth_smallest_counts_ties(spark):
+    from firmscope.operators.sampling import kth_smallest
+
+    values = [-(1 << 63), -5, -5, -1, 0, 0, 0, 3, 1 << 40, (1 << 63) - 1]
+    df = spark.createDataFrame([(v,) for v in values], "v long")
+    for k in (1, 3, 5, 7, 10):
+        v = sorted(values)[k - 1]
+        assert kth_smallest(df, "v", k) == (v, sum(x < v for x in values), values.count(v))
+
+
+def test_density_is_the_full_sum(spark):
+    import numpy as np
+
+    from firmscope.operators.density import bandwidth, kernel_density
+
+    v = np.concatenate([np.random.default_rng(3).normal(size=700), [40.0, -25.0, -25.0]])
+    got = kernel_density(spark.createDataFrame([(float(x),) for x in v], "v double"), "v").orderBy("point").toPandas()
+    h = bandwidth(v.std(ddof=1), np.quantile(v, 0.75) - np.quantile(v, 0.25), len(v))
+    x = np.linspace(v.min() - 3 * h, v.max() + 3 * h, 512)
+    full = np.exp(-((x[:, None] - v) / h) ** 2 / 2).sum(axis=1) / (len(v) * h * np.sqrt(2 * np.pi))
+    assert np.allclose(got.x, x) and np.abs(got.density - full).max() < 1e-9 * full.max()
+    assert kernel_density(spark.createDataFrame([(1.0,), (1.0,)], "v double"), "v").count() == 0
