@@ -12,10 +12,9 @@ from firmscope.llm.scratch import Scratch
 HEADS = 8
 #: Words of 64 bits in the sketch of a line's shingles.
 SKETCH_WORDS = 8
-#: Rows of one or two numbers that are small enough to send to every executor.
-BROADCAST_ROWS = 2_000_000
-#: Lines whose texts are few enough for that.
-BROADCAST_TEXTS = 60_000
+#: Size in memory up to which a table is sent to every executor, and what a row takes besides its values.
+BROADCAST_BYTES = 64 << 20
+ROW_BYTES = 40
 
 
 def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, letters: int = 5, bands: int = 9, rows: int = 4) -> DataFrame:
@@ -77,18 +76,24 @@ def _signed(lines: DataFrame, letters: int, bands: int, rows: int) -> DataFrame:
     """``(line, bands)``: distinct lines with a key for each band.
 
     The shingle that is smallest after an exclusive or with a seed is a random one, the same for two
-    lines with the probability of their similarity.  Taking the minima as aggregates over one row a
-    shingle keeps them in generated code.
+    lines with the probability of their similarity.  Hashes are rotated first: the values of a band
+    then depend on bits of their own, so that bands of short lines are independent too.  Taking the
+    minima as aggregates over one row a shingle keeps them in generated code.
     """
     each = lines.select("line", F.explode(_shingles(F.col("plain"), letters)).alias("shingle"))
     each = each.select("line", F.xxhash64("shingle").alias("hash"))
     seeds = [(i + 1) * 0x9E3779B97F4A7C15 % (1 << 64) - (1 << 63) for i in range(bands * rows)]
-    least = [F.min(F.col("hash").bitwiseXOR(F.lit(seed))).alias(f"least{i}") for i, seed in enumerate(seeds)]
+    turns = [(64 // rows * (i % rows) + 7 * (i // rows)) % 64 for i in range(bands * rows)]
+    least = [F.min(_rotated(F.col("hash"), turn).bitwiseXOR(F.lit(seed))).alias(f"least{i}") for i, (seed, turn) in enumerate(zip(seeds, turns))]
     signed = each.groupBy("line").agg(*least)
     keys = F.array(*(F.xxhash64(F.lit(b), *(f"least{i}" for i in range(b * rows, (b + 1) * rows))) for b in range(bands)))
     return signed.select("line", keys.alias("bands"))
 
 
+def _rotated(number: Column, bits: int) -> Column:
+    return F.shiftleft(number, bits).bitwiseOR(F.shiftrightunsigned(number, 64 - bits)) if bits else number
+
+
 def similar_lines(signed: DataFrame, lines: DataFrame, similarity: float, letters: int, scratch: Scratch) -> DataFrame:
     """Links ``(a, b)`` that connect all lines which share a band and are similar.
 
@@ -169,12 +174,14 @@ def _with_common(pairs: DataFrame, texts: DataFrame, letters: int) -> DataFrame:
     Texts are joined and shingled there, as sets of shingles are many times larger."""
     left = texts.select(F.col("line").alias("a"), F.col("plain").alias("left"))
     right = texts.select(F.col("line").alias("b"), F.col("plain").alias("right"))
-    both = pairs.join(_small(left, BROADCAST_TEXTS), "a").join(_small(right, BROADCAST_TEXTS), "b")
+    both = pairs.join(_small(left), "a").join(_small(right), "b")
     sets = F.array(_shingle_set(F.col("left"), letters), _shingle_set(F.col("right"), letters))
     sizes = F.transform(F.array(sets), lambda s: F.struct(F.size(F.array_intersect(s[0], s[1])).alias("common"), F.size(F.array_union(s[0], s[1])).alias("either")))
     return both.withColumn("sizes", F.explode(sizes)).select(*pairs.columns, "sizes.common", "sizes.either")
 
 
-def _small(table: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Ask for a broadcast if the table's rows are few; else the planner decides."""
-    return F.broadcast(table) if table.count() <= rows else table
+def _small(table: DataFrame) -> DataFrame:
+    """Ask for a broadcast if the table's values are small enough together; else the planner decides."""
+    sizes = {"string": F.octet_length, "array<int>": lambda c: 4 * F.size(c)}
+    row = sum((F.coalesce(sizes[kind](F.col(c)), F.lit(0)) if kind in sizes else F.lit(8) for c, kind in table.dtypes), F.lit(ROW_BYTES))
+    return F.broadcast(table) if (table.agg(F.sum(row.cast("long"))).first()[0] or 0) <= BROADCAST_BYTES else table

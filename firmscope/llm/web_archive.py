@@ -132,7 +132,7 @@ def write_archive(records: DataFrame, folder: str, date: str, least_bytes: int =
 
     sorted_in = digested.unionByName(copies, allowMissingColumns=True)
     shard = F.when(F.col("key").isNull(), 0).otherwise(shard_of(F.coalesce("key", F.lit(0))))
-    sorted_in = sorted_in.withColumn("shard", shard).repartition("shard").sortWithinPartitions("shard", "key", F.desc_nulls_last("refers_to"), "digest", "url")
+    sorted_in = sorted_in.withColumn("shard", shard).repartitionByRange(len(bounds) + 1, "shard").sortWithinPartitions("shard", "key", F.desc_nulls_last("refers_to"), "digest", "url")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file, shard_now, number, done = None, None, 0, []
@@ -216,4 +216,4 @@ def read_archive(spark: SparkSession, folder: str, with_payload: bool = True) ->
                     yield as_batch(rows)
 
     files = spark.read.schema(MANIFEST).parquet(f"{folder}/manifest").select("file", "records")
-    return files.repartition("file").mapInArrow(read, schema)
+    return files.repartition(max(1, files.count())).mapInArrow(read, schema)
