@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from firmscope.llm.scratch import Scratch
 
 UNDETERMINED = "und"
+#: Number signs such as ½ and ², which regular expressions take for letters.
+NUMBER_SIGNS = "".join(c for c in map(chr, range(0x20000)) if c.isnumeric() and not c.isdecimal() and not c.isalpha())
 #: Runs of letters; a longer run is scored in parts, which keeps its probability above underflow.
-WORD = re.compile(r"[^\W\d_]{1,40}")
+WORD = re.compile(rf"[^\W\d_{NUMBER_SIGNS}]{{1,40}}")
 WORD_START = "▁"
 #: Probability of a letter that the vocabulary lacks, the same in every language.
 UNKNOWN_LETTER = 1e-7
@@ -148,9 +150,15 @@ def fit_language_model(
     """
     spark = labelled.sparkSession
     scratch = Scratch(spark, "language-model")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    sample = labelled.where("text is not null and lang is not null").select("doc_id", "text", "lang")
-    sample = sample.withColumn("place", F.row_number().over(order)).where(F.col("place") <= documents_per_language)
+    usable = labelled.where("text is not null and lang is not null")
+    # Each task first picks among its own documents, so a frequent language does not meet in one; texts
+    # are only read for the ids that are left.
+    chosen = usable.select("doc_id", "lang", F.spark_partition_id().alias("part"))
+    for keys in (["lang", "part"], ["lang"]):
+        order = Window.partitionBy(*keys).orderBy(F.xxhash64("doc_id"), "doc_id")
+        chosen = chosen.withColumn("place", F.row_number().over(order)).where(F.col("place") <= documents_per_language)
+    chosen = scratch.save(chosen.select("doc_id", "lang").distinct(), "chosen")
+    sample = usable.join(F.broadcast(chosen), ["doc_id", "lang"], "left_semi")
 
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -308,7 +308,7 @@ def test_language_of_held_out_texts(spark, medium):
     held = docs.where("doc_id % 2 = 1 and lang is not null")
     pairs = identify_language(held, model).join(held.select("doc_id", "lang"), "doc_id").collect()
     assert sum(r["lang"] == r["lang_pred"] for r in pairs) >= 0.97 * len(pairs)
-    odd = identify_language(docs_of(spark, [(1, None), (2, ""), (3, "12 !?"), (4, "x" * 5000)]), model).orderBy("doc_id").collect()
+    odd = identify_language(docs_of(spark, [(1, None), (2, ""), (3, "12 !? ½ ² Ⅷ ①"), (4, "x" * 5000)]), model).orderBy("doc_id").collect()
     assert [r["lang_pred"] for r in odd[:3]] == ["und"] * 3 and odd[3]["lang_pred"] in model.languages
 
 
