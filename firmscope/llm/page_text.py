@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Container, Iterator
 from html import unescape
 
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,16 +29,21 @@ OTHER_LABELS = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer menu nav navbar navigation "
     "newsletter notice pager pagination popup promo promoted related replies respond share sharing sidebar social sponsor sponsored subscribe widget".split()
 )
+#: Words that say how something is laid out, not what it is.
+LAYOUT_LABELS = frozenset("area articles bar block box buttons col column container content group icons inner item items left links list main outer panel posts right row section slot stories top unit wrap wrapper".split())
 MAIN_ELEMENTS = frozenset(("article", "main"))
-#: Share of a host's pages that must have an element before it counts as part of the template.
-SUPPORT = 0.5
+#: Share of a host's pages that must have an element before it counts as part of a template; a host
+#: with several layouts has several templates.
+SUPPORT = 0.01
+#: Share of an element's pages on which a text must stand before it counts as part of the template.
+FIXED = 0.5
 
 
-def read_blocks(html: str | None) -> Iterator[tuple[tuple[str, ...], str]]:
+def read_blocks(html: str | None) -> Iterator[tuple[tuple[str, ...], str | None]]:
     """Blocks of a page in order: the structural elements around each, and its text.
 
-    An element is written as its name and labels, with digits taken out, as ``div.post``.  Elements
-    without text are reported with an empty one, as they are part of the template too.
+    An element is written as its name and labels, with digits taken out, as ``div.post``.  Where it
+    begins, it is reported without a text; blocks have one that is not empty.
     """
     if not html:
         return
@@ -53,7 +60,8 @@ def read_blocks(html: str | None) -> Iterator[tuple[tuple[str, ...], str]]:
             text.append(" ")
         if not name or name in INLINE or name == "br":
             continue
-        yield tuple(step for _, step in path), " ".join("".join(text).split())
+        if block := " ".join("".join(text).split()):
+            yield tuple(step for _, step in path), block
         text = []
         if tag[1]:
             names = [own for own, _ in path]
@@ -67,89 +75,106 @@ def read_blocks(html: str | None) -> Iterator[tuple[tuple[str, ...], str]]:
                 path.pop()
             labels = " ".join(a or b or c for a, b, c in LABELS.findall(tag[3])).lower()
             path.append((name, ".".join([name, *re.sub(r"\d+", "", labels).split()])))
-            yield tuple(step for _, step in path), ""
-    yield tuple(step for _, step in path), " ".join("".join(text).split())
+            yield tuple(step for _, step in path), None
+    if block := " ".join("".join(text).split()):
+        yield tuple(step for _, step in path), block
 
 
 def _is_other(step: str, inside_main: bool) -> bool:
+    """Whether an element is marked as something other than main text.  A label counts by its last
+    word, or if it says nothing else, so ``reader-comments`` does and ``social-history`` does not."""
     name, *labels = step.split(".")
     if name in OTHER_ELEMENTS or name == "header" and not inside_main:
         return True
-    return any(word in OTHER_LABELS for label in labels for word in re.split(r"[-_]+", label))
+    for label in labels:
+        words = [w for w in re.split(r"[-_]+", label) if w and w not in LAYOUT_LABELS]
+        if words and (words[-1] in OTHER_LABELS or OTHER_LABELS.issuperset(words)):
+            return True
+    return False
 
 
-def _template_paths(pages: DataFrame) -> DataFrame:
-    """``(host, element, page, n, letters)``: how often each page has each element, and its text there."""
+def _is_main(step: str) -> bool:
+    return step.split(".")[0] in MAIN_ELEMENTS
+
+
+def _tokens(pages: DataFrame) -> DataFrame:
+    """``(host, element, text, page, n)``: how often each page has each element, and each text in it
+    by its hash (null for the element itself)."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for host, page, html in zip(batch["host"], batch["page_id"], batch["html"]):
-                seen: dict[str, list[int]] = {}
+                seen: Counter[tuple[str, int | None]] = Counter()
                 for path, text in read_blocks(html):
-                    own = seen.setdefault("/".join(path), [0, 0])
-                    own[0] += not text
-                    own[1] += len(text)
-                rows += ((host, path, page, n, letters) for path, (n, letters) in seen.items() if path)
-            yield pd.DataFrame(rows, columns=["host", "element", "page", "n", "letters"])
+                    if path:
+                        seen["/".join(path), xxhash.xxh64_intdigest(text) >> 1 if text else None] += 1
+                rows += ((host, element, text, page, n) for (element, text), n in seen.items())
+            frame = pd.DataFrame(rows, columns=["host", "element", "text", "page", "n"], dtype=object)
+            yield frame.astype({"text": "Int64"})
 
-    return pages.mapInPandas(count, "host string, element string, page long, n int, letters long")
+    return pages.mapInPandas(count, "host string, element string, text long, page long, n int")
 
 
 def host_templates(pages: DataFrame, scratch: Scratch) -> DataFrame:
-    """``(host, roots)``: the template slots of each host that hold main text.
-
-    An element's occurrence vector says how often each page of the host has it.  Vectors are compared
-    by an order-free sum of hashes, so no host is gathered in one task.  Elements with equal vectors
-    are one equivalence class; it is valid if enough pages have it.  The class of the elements that
-    stand once on the most pages is the outer template, and valid classes inside one of its elements
-    are nested in that slot and add their text to it.  The slots are then the article or main
-    elements of the template, or if it has none, the slot with the most text outside menus,
-    footers and the like.
+    """``(host, slots, fixed)``: what the pages of each host have in common.
+
+    A token is an element, or a text in one; its occurrence vector says how often each page of the
+    host has it.  Vectors are compared by an order-free sum of hashes, so no host is gathered in one
+    task.  Tokens with equal vectors are one equivalence class, which is valid if it stands at most
+    once on a page and enough pages have it.  Its elements are slots of a template; which classes a
+    page has says which layout it follows.  ``fixed`` are texts that belong to the template and not to
+    what fills it.  Both lists are bounded by the shares of pages that they must be on.
     """
-    counted = scratch.save(_template_paths(pages), "elements")
+    counted = scratch.save(_tokens(pages), "tokens")
     sizes = pages.groupBy("host").agg(F.count("*").alias("pages"))
     vector = F.sum(F.xxhash64("page", "n").cast("decimal(38,0)"))
-    elements = counted.groupBy("host", "element").agg(vector.alias("vector"), F.count("*").alias("support"), F.sum("letters").alias("letters"), F.max("n").alias("most"))
-    valid = elements.join(sizes, "host").where(F.col("support") >= SUPPORT * F.col("pages"))
-    classes = valid.groupBy("host", "vector", "support").agg(F.collect_list(F.struct("element", "letters", "most")).alias("members"))
-    template = classes.groupBy("host").agg(F.collect_list(F.struct("support", "members")).alias("classes"))
+    tokens = counted.groupBy("host", "element", "text").agg(vector.alias("vector"), F.count("*").alias("support"), F.max("n").alias("most"))
+    tokens = scratch.save(tokens.join(sizes, "host").where(F.col("support") >= F.greatest(F.lit(2), SUPPORT * F.col("pages"))), "frequent")
+    classes = tokens.where("text is null and most = 1").groupBy("host", "vector").agg(F.collect_list("element").alias("elements"))
+    slots = classes.groupBy("host").agg(F.flatten(F.collect_list("elements")).alias("slots"))
+    elements = tokens.where("text is null").select("host", "element", F.col("support").alias("having"))
+    fixed = tokens.where("text is not null").join(elements, ["host", "element"]).where(F.col("support") > FIXED * F.col("having"))
+    return slots.join(fixed.groupBy("host").agg(F.collect_set("text").alias("fixed")), "host", "left")
 
-    def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame({"host": batch["host"], "roots": [_main_slots(classes) for classes in batch["classes"]]})
-
-    return template.mapInPandas(choose, "host string, roots array<string>")
-
-
-def _main_slots(classes) -> list[str]:
-    ordered = sorted(classes, key=lambda c: (-c["support"], -len(c["members"])))
-    outer = [m["element"] for m in ordered[0]["members"]]
-    slots = dict.fromkeys(outer, 0)
-    for nested in ordered:
-        for member in nested["members"]:
-            around = [slot for slot in outer if f"{member['element']}/".startswith(f"{slot}/")]
-            if around:
-                slots[max(around, key=len)] += int(member["letters"])
-    named = [slot for slot in outer if slot.rsplit("/", 1)[-1].split(".")[0] in MAIN_ELEMENTS]
-    if named:
-        return sorted(slot for slot in named if not any(slot.startswith(f"{other}/") for other in named))
-    plain = {slot: n for slot, n in slots.items() if n and not any(_is_other(step, False) for step in slot.split("/"))}
-    return [max(sorted(plain), key=plain.get)] if plain else []
-
-
-def main_text(html: str | None, roots: list[str]) -> str:
-    """The page's blocks in its template's main slots, else in an article or main element, else in the body."""
-    blocks = [(path, text) for path, text in read_blocks(html) if text]
-    in_slot = [any(f"{'/'.join(path)}/".startswith(f"{root}/") for root in roots) for path, _ in blocks]
-    named = [any(step.split(".")[0] in MAIN_ELEMENTS for step in path) for path, _ in blocks]
-    main = named if any(named) else in_slot if any(in_slot) else [True] * len(blocks)
-    kept = []
-    for (path, text), inside in zip(blocks, main):
-        first = next((i for i, step in enumerate(path) if step.split(".")[0] in MAIN_ELEMENTS), len(path))
-        if inside and not any(_is_other(step, i > first) for i, step in enumerate(path)):
-            kept.append(text)
-    return " ".join(kept)
+
+def main_text(html: str | None, slots: Container[str], fixed: Container[int]) -> str:
+    """The blocks in the innermost slot that holds all text which fills the page's template.
+
+    An article or main element that stands once and holds most of that text is taken as the whole.
+    Where several articles follow a text that is in none, they are comments on it.  A page without a
+    template is read by its own elements alone.
+    """
+    blocks, counts = [], Counter()
+    for path, text in read_blocks(html):
+        if text is None:
+            counts[path] += 1
+            continue
+        first = next((i for i, step in enumerate(path) if _is_main(step)), len(path))
+        if not any(_is_other(step, i > first) for i, step in enumerate(path)):
+            blocks.append((path, text))
+    articles = {path for path, n in counts.items() if path and n > 1 and path[-1].split(".")[0] == "article"}
+    if articles:
+        own = [(path, text) for path, text in blocks if not any(path[:i] in articles for i in range(1, len(path) + 1))]
+        # Headings alone over a list of articles are no text that they could comment on.
+        blocks = own if any(not re.match(r"h\d", path[-1]) for path, _ in own if path) else blocks
+    filling = [(path, len(text)) for path, text in blocks if xxhash.xxh64_intdigest(text) >> 1 not in fixed] or [(path, len(text)) for path, text in blocks]
+    slot: tuple[str, ...] = ()
+    while True:
+        held: Counter[tuple[str, ...]] = Counter()
+        for path, n in filling:
+            if len(path) > len(slot):
+                held[path[:len(slot) + 1]] += n
+        inner, n = max(held.items(), key=lambda item: item[1], default=(None, 0))
+        total = sum(n for _, n in filling)
+        whole = inner and (n == total or _is_main(inner[-1]) and 2 * n > total) and counts[inner] == 1
+        if not whole or slots and "/".join(inner) not in slots and not _is_main(inner[-1]):
+            break
+        slot = inner
+        filling = [(path, n) for path, n in filling if path[:len(slot)] == slot]
+        if _is_main(slot[-1]):
+            break
+    return " ".join(text for path, text in blocks if path[:len(slot)] == slot)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -165,8 +190,14 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     templates = scratch.save(host_templates(pages.select("host", "page_id", "html"), scratch), "templates")
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known: dict[str, tuple[frozenset, frozenset]] = {}
         for batch in batches:
-            text = [main_text(html, [] if roots is None else list(roots)) for html, roots in zip(batch["html"], batch["roots"])]
+            text = []
+            for host, html, slots, fixed in zip(batch["host"], batch["html"], batch["slots"], batch["fixed"]):
+                if host not in known:
+                    known.clear()
+                    known[host] = tuple(frozenset(() if part is None else part.tolist()) for part in (slots, fixed))
+                text.append(main_text(html, *known[host]))
             yield pd.DataFrame({"page_id": batch["page_id"], "url": batch["url"], "text": text, "n_chars": [len(t) for t in text]})
 
     return pages.join(templates, "host", "left").mapInPandas(extract, "page_id long, url string, text string, n_chars long")
