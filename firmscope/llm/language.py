@@ -14,10 +14,8 @@ from pyspark.sql import functions as F
 from firmscope.llm.scratch import Scratch
 
 UNDETERMINED = "und"
-#: Number signs such as ½ and ², which regular expressions take for letters.
-NUMBER_SIGNS = "".join(c for c in map(chr, range(0x20000)) if c.isnumeric() and not c.isdecimal() and not c.isalpha())
 #: Runs of letters; a longer run is scored in parts, which keeps its probability above underflow.
-WORD = re.compile(rf"[^\W\d_{NUMBER_SIGNS}]{{1,40}}")
+WORD = re.compile(r"[^\W\d_]{1,40}")
 WORD_START = "▁"
 #: Probability of a letter that the vocabulary lacks, the same in every language.
 UNKNOWN_LETTER = 1e-7
@@ -29,6 +27,14 @@ TABLE_BITS = 20
 CHUNK_WORDS = 1 << 13
 
 
+def words_in(text: str) -> list[str]:
+    """Lower-cased runs of letters; number signs such as ½ and ², which the pattern lets pass, end one."""
+    words = WORD.findall(text.lower())
+    if all(map(str.isalpha, words)):
+        return words
+    return [part for word in words for part in "".join(c if c.isalpha() else " " for c in word).split()]
+
+
 class Pieces:
     """A fixed vocabulary of pieces, looked up for all substrings of many words at once."""
 
@@ -162,7 +168,7 @@ def fit_language_model(
 
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            words = batch.assign(word=[WORD.findall(text.lower()) for text in batch["text"]])[["lang", "word"]].explode("word").dropna()
+            words = batch.assign(word=[words_in(text) for text in batch["text"]])[["lang", "word"]].explode("word").dropna()
             yield words.groupby(["lang", "word"], as_index=False).size().rename(columns={"size": "n"})
 
     words = sample.select("lang", "text").mapInPandas(split, "lang string, word string, n long")
@@ -233,7 +239,7 @@ class _WordScores:
         words, owners, letters = [], [], 0
         for i, text in enumerate(texts):
             for part in range(0, len(text or ""), SPLIT_LETTERS):
-                found = WORD.findall(text[part:part + SPLIT_LETTERS].lower())
+                found = words_in(text[part:part + SPLIT_LETTERS])
                 words.append(found)
                 owners.append(i)
                 n_words[i] += len(found)
