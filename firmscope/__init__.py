@@ -3,7 +3,7 @@
 The package cleans a firm-year financial panel (firm and peer-group fills, ratio
 fills, caps, logs and size bins), profiles it, fits and selects linear
 regressions from one distributed moment pass, grows and prunes classification
-trees with MLlib, scores them, and finds the words that characterise a class
+trees, scores them, and finds the words that characterise a class
 of business descriptions.  Every operator takes and returns DataFrames; only
 model-sized summaries reach the Spark driver.
 """
