@@ -10,8 +10,9 @@ from pyspark.sql import types as T
 from firmscope.functions.columns import is_finite, is_present, log1p_or_neg_inf
 from firmscope.operators import regression as R
 from firmscope.operators import sampling
-from firmscope.operators.features import one_hot
-from firmscope.plans.common import ROW_KEY, panel, panel_with_row_id, value_digest
+from firmscope.operators.features import log_transform, one_hot
+from firmscope.operators.ranking import ntile_by_rank
+from firmscope.plans.common import ROW_KEY, n, panel, panel_with_row_id, value_digest
 from firmscope.plans.features import FINITE_REQUIRED, add_features, industry_levels
 from firmscope.plans.pipelines import clean_panel
 from firmscope.session import work_path
@@ -257,3 +258,32 @@ def expected_fees(spark: SparkSession, folder: str) -> DataFrame:
         complete = complete & is_finite(t)
     fee = F.when(complete, F.expm1(R.prediction(fit)))
     return one_hot(missing, "FFI12_desc", levels).select("cid", "fyear", "datadate", "FFI12_desc", fee.alias("expected_fee"))
+
+
+def big4_fee_premium(spark: SparkSession, folder: str) -> DataFrame:
+    """How much more big-four auditors charge per industry than others charge firms of similar size.
+
+    Mean log fees are compared within ten size classes of the whole panel; a class counts as much as it
+    has big-four filings, and only if it has others too.  A premium of 0.2 means 20% more."""
+    rows = log_transform(panel_with_row_id(spark, folder), {"log_at": "at"})
+    rows = rows.select(*ROW_KEY, "row_id", "log_at", "FFI12_desc", F.coalesce("BIG4", F.lit(0)).alias("big4"), log1p_or_neg_inf("AUDIT_FEES").alias(Y))
+    sized = ntile_by_rank(rows, "log_at", 10, by=[], order_after=["cid", "fyear", "datadate"], out_col="size_class", tiebreak="row_id")
+    big4, other = F.when(F.col("big4") == 1, F.col(Y)), F.when(F.col("big4") == 0, F.col(Y))
+    cells = sized.where(F.col("size_class").isNotNull()).groupBy("FFI12_desc", "size_class").agg(
+        F.count(big4).alias("n_big4"), F.count(other).alias("n_other"), (F.avg(big4) - F.avg(other)).alias("gap"))
+    gap = F.sum(F.col("gap") * F.col("n_big4")) / F.sum("n_big4")
+    return cells.where("n_big4 > 0 and n_other > 0").groupBy("FFI12_desc").agg(
+        F.sum("n_big4").alias("n_big4"), F.sum("n_other").alias("n_other"), F.expm1(gap).alias("premium"))
+
+
+BIG4_FEE_PREMIUM_SQL = f"""
+WITH s AS (SELECT FFI12_desc, coalesce("BIG4", 0) AS big4, ln(1 + {n('AUDIT_FEES')}) AS fee,
+                  ntile(10) OVER (ORDER BY {n('at')}, cid, fyear, datadate) AS size_class
+           FROM firm_years WHERE {n('at')} >= 0),
+c AS (SELECT FFI12_desc, count(*) FILTER (WHERE big4 = 1) AS n_big4, count(*) FILTER (WHERE big4 = 0) AS n_other,
+             avg(fee) FILTER (WHERE big4 = 1) - avg(fee) FILTER (WHERE big4 = 0) AS gap
+      FROM s WHERE fee IS NOT NULL GROUP BY FFI12_desc, size_class)
+SELECT FFI12_desc, sum(n_big4)::BIGINT AS n_big4, sum(n_other)::BIGINT AS n_other,
+       exp(sum(gap * n_big4) / sum(n_big4)) - 1 AS premium
+FROM c WHERE n_big4 > 0 AND n_other > 0 GROUP BY FFI12_desc
+"""

@@ -56,7 +56,11 @@ def read_panel(spark: SparkSession, path: str) -> DataFrame:
 
     Text is passed through unchanged (empty and blank descriptions stay).
     """
-    df = spark.read.schema(PANEL_SCHEMA).parquet(path)
+    return without_nan(spark.read.schema(PANEL_SCHEMA).parquet(path))
+
+
+def without_nan(df: DataFrame) -> DataFrame:
+    """The panel's columns, batch or streaming, with NaN doubles as NULL."""
     return df.select(
         *[
             F.when(~F.isnan(F.col(c)), F.col(c)).alias(c) if c in DOUBLE_COLUMNS else F.col(c)

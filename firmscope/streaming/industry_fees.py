@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 from firmscope.functions.columns import nan_to_null
 from firmscope.session import work_path
 from firmscope.sources.panel import PANEL_SCHEMA
-
-EPOCH_PREFIX = "epoch-"
+from firmscope.streaming.files import delete, epoch_path, finished_epochs
 
 
 def industry_fee_totals(filings: DataFrame) -> DataFrame:
@@ -45,13 +44,13 @@ def start_industry_fee_stream(spark: SparkSession, source_dir: str, checkpoint_d
     written: list[str] = []
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
-        path = f"{output_dir.rstrip('/')}/{EPOCH_PREFIX}{epoch_id:012d}"
+        path = epoch_path(output_dir, epoch_id)
         batch.write.mode("overwrite").parquet(path)
         if path not in written:
             written.append(path)
         # Only folders this run wrote itself, older than the last two.
         while len(written) > 2:
-            _delete(spark, written.pop(0))
+            delete(spark, written.pop(0))
 
     writer = (totals.writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", checkpoint_dir))
@@ -72,32 +71,13 @@ def run_industry_fee_stream(spark: SparkSession, source_dir: str, checkpoint_dir
     return latest_result(spark, output_dir)
 
 
-def _fs_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def _delete(spark: SparkSession, path: str) -> None:
-    fs, p = _fs_path(spark, path)
-    fs.delete(p, True)
-
-
 def latest_result(spark: SparkSession, output_dir: str) -> DataFrame:
     """The newest complete totals: the highest ``epoch-`` folder with a
     ``_SUCCESS`` marker."""
-    fs, root = _fs_path(spark, output_dir)
-    done = []
-    if fs.exists(root):
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if (status.isDirectory() and name.startswith(EPOCH_PREFIX)
-                    and fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
-                        status.getPath(), "_SUCCESS"))):
-                done.append(name)
+    done = finished_epochs(spark, output_dir)
     if not done:
         raise FileNotFoundError(f"no finished result under {output_dir}")
-    return spark.read.parquet(f"{output_dir.rstrip('/')}/{max(done)}")
+    return spark.read.parquet(f"{output_dir.rstrip('/')}/{done[-1]}")
 
 
 def streaming_industry_fees(spark: SparkSession, folder: str) -> DataFrame:
