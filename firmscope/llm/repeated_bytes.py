@@ -20,6 +20,8 @@ PART = 1 << 20
 TILE_ROWS = 4096
 #: Removed ranges that are few enough to send to every executor.
 BROADCAST_RANGES = 2_000_000
+#: Share of all repeated places from which on an anchor's rows are spread over all tasks.
+HOT_SHARE = 0.001
 BASE = np.uint64(0x9E3779B97F4A7C15)
 BASE_INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 BYTE_CODES = np.random.default_rng(23).integers(0, 1 << 64, 256, np.uint64)
@@ -129,16 +131,23 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100) -> DataFrame:
             yield out.assign(doc_id=np.repeat(batch["doc_id"].to_numpy(), [len(f) for f in found]))
 
     anchors = docs.where("doc_id is not null").mapInPandas(anchor, "anchor long, context long, start long, end long, doc_id long")
-    repeated = scratch.save(anchors.groupBy("anchor").count().where("count > 1").select("anchor"), "repeated")
-    places = scratch.save(anchors.join(repeated, "anchor").select("anchor", "context", F.struct("doc_id", "start").alias("place"), "end"), "places")
+    repeated = scratch.save(anchors.groupBy("anchor").count().where("count > 1"), "repeated")
+    hot = F.col("count") > F.lit((repeated.agg(F.sum("count")).first()[0] or 0) * HOT_SHARE)
+    hot = scratch.save(repeated.where(hot).select("anchor"), "hot-anchors")
+    places = _with_anchors(anchors, repeated, hot).select("anchor", "context", F.struct("doc_id", "start", "end").alias("place"))
+    places = scratch.save(places, "places")
     firsts = scratch.save(places.groupBy("anchor", "context").agg(F.min("place").alias("first"), F.count("*").alias("n")), "firsts")
-    copies = places.join(firsts.where("n > 1"), ["anchor", "context"]).where("place > first").select("place.doc_id", "place.start", "end")
-
-    several = firsts.groupBy("anchor").agg(F.min("context").alias("low"), F.max("context").alias("high")).where("low < high").select("anchor")
-    open_places = places.join(several, "anchor", "left_semi").join(firsts.select("anchor", "context", "first"), ["anchor", "context"]).where("place = first")
-    open_places = scratch.save(open_places.select("anchor", "place.doc_id", "place.start", "end"), "open")
-    partial = _equal_strings(docs, open_places, length, scratch)
-    ranges = scratch.save(copies.union(partial), "ranges")
+    copies = places.join(firsts.where("n > 1").select("anchor", "context", "first"), ["anchor", "context"]).where("place > first")
+    copies = scratch.save(copies.select("place.*"), "copies")
+    scratch.drop("repeated", "places")
+
+    several = firsts.groupBy("anchor").agg(F.min("context").alias("low"), F.max("context").alias("high")).where("low < high")
+    open_places = _with_anchors(firsts.select("anchor", "first.*"), several, hot).select("anchor", "doc_id", "start", "end")
+    open_places = scratch.save(open_places, "open")
+    scratch.drop("firsts", "hot-anchors")
+    partial = scratch.save(_equal_strings(docs, open_places, length, scratch), "partial")
+    scratch.drop("open", "contexts", "hot-keys")
+    ranges = copies.union(partial)
     removed = ranges.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
     joined = docs.join(F.broadcast(removed) if ranges.count() <= BROADCAST_RANGES else removed, "doc_id", "left")
 
@@ -150,6 +159,22 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100) -> DataFrame:
     return joined.mapInPandas(remove, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
 
 
+def _with_anchors(rows: DataFrame, wanted: DataFrame, hot: DataFrame) -> DataFrame:
+    """``rows`` whose ``anchor`` is in ``wanted``.
+
+    Anchors in ``hot``, of which there are at most ``1 / HOT_SHARE``, are looked up in a broadcast
+    table.  Their rows then meet the other anchors under a random second key, which matches none, so
+    no task reads all rows of one.
+    """
+    found = wanted.select("anchor", F.lit(True).alias("_found"))
+    large = hot.join(found, "anchor", "left").select("anchor", F.coalesce("_found", F.lit(False)).alias("_large"))
+    spread = F.when(F.col("_large").isNull(), 0).otherwise(1 + F.pmod(F.xxhash64("doc_id", "start"), F.lit(1 << 20)))
+    # The second key of the others is always 0, but a constant would not count as a join key.
+    small = found.select("anchor", F.col("anchor").bitwiseAND(F.lit(0)).alias("_spread"), F.col("_found").alias("_small"))
+    spread_rows = rows.join(F.broadcast(large), "anchor", "left").withColumn("_spread", spread.cast("long"))
+    return spread_rows.join(small, ["anchor", "_spread"], "left").where("_large or _small").select(rows.columns)
+
+
 def _equal_strings(docs: DataFrame, places: DataFrame, length: int, scratch: Scratch) -> DataFrame:
     """``(doc_id, start, end)``: strings at ``places`` that start earlier at another of them."""
     wanted = places.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "end")).alias("places"))

@@ -6,13 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from firmscope.session import work_path
 
+#: Setting that makes Spark delete an execution's shuffle files when it ends, not when memory is collected.
+CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 class Scratch:
     """A folder of one job's intermediate tables.
 
     Writing an intermediate result cuts its lineage, so a lost executor costs a reread and not a
-    recomputation, and gives the planner the table's real size.  ``drop`` removes tables that this
-    object wrote and that no unfinished result reads any more.
+    recomputation, and gives the planner the table's real size.  Shuffle files of a written table are
+    of no more use, so they go at once.  ``drop`` removes tables that this object wrote and that no
+    unfinished result reads any more.
     """
 
     def __init__(self, spark: SparkSession, job: str) -> None:
@@ -24,7 +28,12 @@ class Scratch:
         version = self._written.get(name, -1) + 1
         self._written[name] = version
         path = self._path(name, version)
-        df.write.parquet(path)
+        before = self.spark.conf.get(CLEANUP_CONF, None)
+        self.spark.conf.set(CLEANUP_CONF, "true")
+        try:
+            df.write.parquet(path)
+        finally:
+            self.spark.conf.unset(CLEANUP_CONF) if before is None else self.spark.conf.set(CLEANUP_CONF, before)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def drop(self, *names: str) -> None:
