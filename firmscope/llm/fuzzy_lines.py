@@ -34,8 +34,9 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, letters: int
     docs = docs.select("doc_id", "text")
     lines = _lines(docs)
     places = scratch.save(lines.select("doc_id", "number", "place", "line"), "places")
-    signed = scratch.save(_signed(lines, letters, bands, rows), "signed")
-    links = similar_lines(signed, lines, similarity, letters, scratch)
+    texts = scratch.save(lines.groupBy("line").agg(F.first("plain").alias("plain")), "distinct")
+    signed = scratch.save(_signed(texts, letters, bands, rows), "signed")
+    links = similar_lines(signed, texts, similarity, letters, scratch)
     groups = scratch.save(connected_components(links, scratch).withColumnsRenamed({"node": "line", "component": "group"}), "groups")
 
     distinct = places.groupBy("line").agg(F.min("place").alias("first"), F.max("place").alias("last"))
@@ -45,6 +46,7 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, letters: int
     repeated = scratch.save(grouped.select("line", "group").join(keepers, "group").select("line", "kept"), "repeated")
     gone = places.join(repeated, "line").where("place <> kept")
     gone = scratch.save(gone.groupBy("doc_id").agg(F.collect_set("number").alias("gone")), "gone")
+    scratch.drop_all_but("gone")
 
     parts = F.split("text", "\n")
     none = F.array().cast("array<int>")
@@ -72,16 +74,19 @@ def _shingle_set(plain: Column, letters: int) -> Column:
     return F.array_distinct(F.transform(_shingles(plain, letters), lambda s: F.xxhash64(s)))
 
 
-def _signed(lines: DataFrame, letters: int, bands: int, rows: int) -> DataFrame:
+def _signed(texts: DataFrame, letters: int, bands: int, rows: int) -> DataFrame:
     """``(line, bands)``: distinct lines with a key for each band.
 
     The shingle that is smallest after an exclusive or with a seed is a random one, the same for two
     lines with the probability of their similarity.  Hashes are rotated first: the values of a band
     then depend on bits of their own, so that bands of short lines are independent too.  Taking the
-    minima as aggregates over one row a shingle keeps them in generated code.
+    minima as aggregates over one row a shingle keeps them in generated code, as does hashing a
+    shingle's characters where they stand; places behind the end of a short line are null and skipped.
     """
-    each = lines.select("line", F.explode(_shingles(F.col("plain"), letters)).alias("shingle"))
-    each = each.select("line", F.xxhash64("shingle").alias("hash"))
+    characters = texts.select("line", F.split("plain", "").alias("characters"))
+    starts = F.sequence(F.lit(0), F.greatest(F.size("characters") - letters, F.lit(0)))
+    each = characters.select("line", "characters", F.explode(starts).alias("start"))
+    each = each.select("line", F.xxhash64(*[F.get("characters", F.col("start") + i) for i in range(letters)]).alias("hash"))
     seeds = [(i + 1) * 0x9E3779B97F4A7C15 % (1 << 64) - (1 << 63) for i in range(bands * rows)]
     turns = [(64 // rows * (i % rows) + 7 * (i // rows)) % 64 for i in range(bands * rows)]
     least = [F.min(_rotated(F.col("hash"), turn).bitwiseXOR(F.lit(seed))).alias(f"least{i}") for i, (seed, turn) in enumerate(zip(seeds, turns))]
@@ -94,7 +99,7 @@ def _rotated(number: Column, bits: int) -> Column:
     return F.shiftleft(number, bits).bitwiseOR(F.shiftrightunsigned(number, 64 - bits)) if bits else number
 
 
-def similar_lines(signed: DataFrame, lines: DataFrame, similarity: float, letters: int, scratch: Scratch) -> DataFrame:
+def similar_lines(signed: DataFrame, texts: DataFrame, similarity: float, letters: int, scratch: Scratch) -> DataFrame:
     """Links ``(a, b)`` that connect all lines which share a band and are similar.
 
     In each band the lines are first compared with its ``HEADS`` smallest lines.  That covers small
@@ -105,8 +110,7 @@ def similar_lines(signed: DataFrame, lines: DataFrame, similarity: float, letter
     banded = signed.select("line", F.explode("bands").alias("band"))
     shared = scratch.save(banded.groupBy("band").agg(F.count("*").alias("lines")).where("lines > 1"), "bands")
     members = scratch.save(banded.join(_small(shared), "band"), "members")
-    texts = lines.join(_small(members.select("line").distinct()), "line", "left_semi").groupBy("line").agg(F.first("plain").alias("plain"))
-    texts = scratch.save(texts, "texts")
+    texts = scratch.save(texts.join(_small(members.select("line").distinct()), "line", "left_semi"), "texts")
     members = scratch.save(members.join(_small(scratch.save(_sketches(texts, letters), "sketches")), "line"), "sketched")
 
     smallest = members.withColumn("rank", F.row_number().over(Window.partitionBy("band").orderBy("line"))).where(F.col("rank") <= HEADS)

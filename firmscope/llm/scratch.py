@@ -42,6 +42,10 @@ class Scratch:
             for version in range(self._written.pop(name, -1) + 1):
                 self._delete(self._path(name, version))
 
+    def drop_all_but(self, *names: str) -> None:
+        """Delete every version of all other tables."""
+        self.drop(*[name for name in self._written if name not in names])
+
     def drop_older(self, name: str) -> None:
         """Delete all versions of a table but the newest."""
         for version in range(self._written[name]):
