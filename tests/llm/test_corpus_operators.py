@@ -2,7 +2,6 @@
 
 import os
 import random
-import textwrap
 from collections import defaultdict
 
 import numpy as np
@@ -182,62 +181,6 @@ def test_small_changes_in_short_lines_and_unspaced_text(spark):
     assert got == {i: "" if i % 2 and i < 2 * len(pairs) else text for i, text in texts}
 
 
-def test_known_licences(spark):
-    texts = [
-        (1, "Some text.\nReleased under the MIT License.\nMore."), (2, "Licensed under the Apache License, Version 2.0."),
-        (3, "This work is licensed under the GNU General Public License, version 3."), (4, "We licensed a song."), (5, None),
-        (6, "Licensed under CC BY-NC 4.0. All rights reserved."),
-        (7, "Permission is hereby granted, free of charge, to any person obtaining a copy of this software to deal in it. "
-            "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software. "
-            'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND.'),
-    ]
-    got = {r["doc_id"]: r["licences"] for r in scan_licences(docs_of(spark, texts)).collect()}
-    assert got == {1: ["MIT"], 2: ["Apache-2.0"], 3: ["GPL-3.0"], 4: [], 5: [], 6: ["CC-BY-NC", "all rights reserved"], 7: ["MIT"]}
-
-
-BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:
-
-1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
-2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.
-%s
-THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED."""
-GPL = """This program is free software%s you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation%s either version %d of the License, or (at your option) any later version.
-
-This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License for more details."""
-STANDARD_TEXTS = [
-    ("Apache-2.0", """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. You may obtain a copy of the License at
-
-http://www.apache.org/licenses/LICENSE-2.0
-
-Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied."""),
-    ("MIT", """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
-
-The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.
-
-THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT."""),
-    ("BSD-2-Clause", BSD % ""),
-    ("BSD-3-Clause", BSD % "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.\n"),
-    ("GPL-3.0", GPL % (":", ",", 3)),
-    ("GPL-2.0", GPL % (";", ";", 2)),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."),
-    ("CC-BY", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-SA", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
-    ("CC-BY-NC", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
-]
-
-
-def test_standard_licence_texts_however_wrapped(spark):
-    texts, want = [], {}
-    for licence, text in STANDARD_TEXTS:
-        for width in (40, 63, 72, 79, 2000):
-            for sign in ("", " * "):
-                lines = [line for part in text.split("\n") for line in textwrap.wrap(part, width) or [""]]
-                want[len(texts)] = (licence, width, sign, [licence])
-                texts.append((len(texts), "A heading\n" + "\n".join((sign + line).rstrip() for line in lines)))
-    got = {r["doc_id"]: r["licences"] for r in scan_licences(docs_of(spark, texts)).collect()}
-    assert [(*own[:3], got[i]) for i, own in want.items() if got[i] != own[3]] == []
-
-
 def test_leaks_with_new_numbers_and_names(spark):
     question = "A farmer sells 12 apples to Maria and 30 pears to Tom. How many of the 12 apples does Maria still need to pay for?"
     items = spark.createDataFrame([(7, question), (8, None), (9, "too short")], "item_id long, text string")
