@@ -127,19 +127,6 @@ def first_per_group(df: DataFrame, by: Sequence[str], order: Sequence[str],
                     *([count_name] if count_name else []))
 
 
-def dedup_mean(df: DataFrame, key: str, value: str, count_name: str = "n_rows",
-               mean_name: str = "mean") -> DataFrame:
-    """One row per distinct key with its row count and mean value."""
-    return df.groupBy(key).agg(F.count(F.lit(1)).alias(count_name), F.avg(value).alias(mean_name))
-
-
-def dedup_max(df: DataFrame, key: str, flag: str, count_name: str = "n_rows",
-              flag_name: str = "label") -> DataFrame:
-    """One row per distinct key, flagged if any copy is."""
-    return df.groupBy(key).agg(F.count(F.lit(1)).alias(count_name),
-                               F.max(flag).cast("int").alias(flag_name))
-
-
 def approximate_quantiles(df: DataFrame, value: str, probs: Sequence[float],
                           by: Sequence[str] = (), accuracy: int = 10000) -> DataFrame:
     """Quantiles from ``percentile_approx`` (rank error about 1/accuracy, an

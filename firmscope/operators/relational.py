@@ -4,43 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmscope.functions.columns import is_finite, is_missing
-
-
-def select_columns(df: DataFrame, keep: Sequence[str] | None = None,
-                   drop: Sequence[str] | None = None, last: Sequence[str] | None = None,
-                   rename: dict[str, str] | None = None) -> DataFrame:
-    """Keep, drop, move to the end and rename columns in one projection."""
-    cols = list(keep) if keep is not None else list(df.columns)
-    if drop:
-        cols = [c for c in cols if c not in set(drop)]
-    if last:
-        cols = [c for c in cols if c not in set(last)] + [c for c in last if c in cols]
-    rename = rename or {}
-    return df.select(*[F.col(c).alias(rename.get(c, c)) for c in cols])
-
-
-def derive_columns(df: DataFrame, exprs: dict[str, Column]) -> DataFrame:
-    return df.withColumns(exprs)
-
-
-def drop_missing(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Rows where every listed column is present (not NULL, not NaN)."""
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & ~is_missing(c)
-    return df.filter(cond)
-
-
-def filter_finite(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & is_finite(c)
-    return df.filter(cond)
-
 
 def constraint_violations(df: DataFrame, rules: dict[str, tuple[Column, Column]],
                           keep: Sequence[str]) -> DataFrame:
@@ -78,33 +44,17 @@ def anti_join(left: DataFrame, right: DataFrame, on: Sequence[str] | None = None
     return left.join(r, cond, "left_anti")
 
 
-def attach_columns(left: DataFrame, right: DataFrame, key: str | Sequence[str]) -> DataFrame:
-    """Put ``right``'s columns beside their rows in ``left`` by key."""
-    return left.join(right, key if isinstance(key, str) else list(key), "left")
-
-
-DEFAULT_BROADCAST_ROWS = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast only after counting the rows; a larger side is left
-    to the planner's shuffle join.  The count is a plain distributed count
-    (``limit(n).count()`` would gather rows into one partition first)."""
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
-def sort_rows(df: DataFrame, keys: Sequence[tuple[str, bool]]) -> DataFrame:
-    """Order by ``(column, ascending)`` pairs, missing values last."""
-    return df.orderBy(*[F.col(c).asc_nulls_last() if asc else F.col(c).desc_nulls_last()
-                        for c, asc in keys])
+#: Size in memory up to which a table is sent to every executor, and what a row takes besides its values.
+BROADCAST_BYTES = 64 << 20
+ROW_BYTES = 40
 
 
-def top_k(df: DataFrame, keys: Sequence[tuple[str, bool]], k: int, tiebreak: str | None = None,
-          rank_col: str = "rank") -> DataFrame:
-    """The first ``k`` rows in key order (missing last), ranked 1..k.  The
-    limit after the sort is a distributed top-k: each task keeps its own k."""
-    order = [F.col(c).asc_nulls_last() if asc else F.col(c).desc_nulls_last() for c, asc in keys]
-    if tiebreak:
-        order.append(F.col(tiebreak).asc())
-    top = df.orderBy(*order).limit(k)
-    return top.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Hint a broadcast only if the table's values are small enough together; a larger side is left
+    to the planner's shuffle join.  One distributed sum over all rows finds the size."""
+    row = F.lit(ROW_BYTES)
+    for name, kind in df.dtypes:
+        wide = kind == "string" or "<" in kind
+        row = row + (F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0)) if wide else F.lit(8))
+    size = df.agg(F.sum(row.cast("long"))).first()[0] or 0
+    return F.broadcast(df) if size <= max_bytes else df

@@ -82,6 +82,38 @@ def test_forward_first_step_is_best_single_term(spark, medium, frame):
     assert back[0].n_terms == len(kept) and all(b.aic < a.aic for a, b in zip(back, back[1:]))
 
 
+def test_stepwise_search_matches_numpy(spark, medium, frame):
+    pdf, _ = frame
+    scope = [r.term for r in M.ols_fit(spark, medium).collect() if r.term != R.INTERCEPT and not r.aliased]
+
+    def aic(xs):
+        _, X, resid = _lstsq(pdf, M.Y, xs)
+        return len(pdf) * math.log(resid @ resid / len(pdf)) + 2 * X.shape[1]
+
+    model, want = [], [("start", None, aic([]), 0)]
+    while True:
+        moves = [(aic([x for x in scope if (x in model) != (x == t)]), t) for t in scope]
+        least, term = min(moves)
+        if least >= want[-1][2]:
+            break
+        action = "drop" if term in model else "add"
+        model = [x for x in scope if (x in model) != (x == term)]
+        want.append((action, term, least, len(model)))
+    got = [(r.action, r.term, r.aic, r.n_terms) for r in M.stepwise_selection(spark, medium).orderBy("step").collect()]
+    assert [g[:2] + g[3:] for g in got] == [w[:2] + w[3:] for w in want]
+    assert [g[2] for g in got] == pytest.approx([w[2] for w in want], rel=1e-9)
+
+
+def test_stepwise_search_drops_a_term_that_others_replace(spark):
+    # Made-up columns: c is the noisy sum of a and b, so it is added first and dropped in the end.
+    rng = np.random.default_rng(8)
+    a, b = rng.normal(size=(2, 500))
+    c, y = a + b + 0.3 * rng.normal(size=500), a + b + 0.05 * rng.normal(size=500)
+    df = spark.createDataFrame([tuple(map(float, row)) for row in zip(y, a, b, c)], "y double, a double, b double, c double")
+    steps = R.select_stepwise(R.moments(df, ["y", "a", "b", "c"]), "y", [], ["a", "b", "c"])
+    assert [s["action"] for s in steps] == ["start", "add", "add", "add", "drop"] and steps[1]["term"] == steps[4]["term"] == "c"
+
+
 def test_aliasing_of_complementary_dummy(spark):
     rows = [(float(i), float(i % 3 == 0), float(i % 3 != 0), 2.0 * i + (i % 3 == 0)) for i in range(30)]
     df = spark.createDataFrame(rows, "x double, d0 double, d1 double, y double")

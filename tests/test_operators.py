@@ -152,13 +152,6 @@ def test_naive_bayes_probabilities(spark):
     assert p[("s", 1)] == pytest.approx(0.2) and p[("t", 1)] == pytest.approx(0.8)
 
 
-def test_top_k_and_sort(spark):
-    df = spark.createDataFrame([(1, 5.0), (2, None), (3, 9.0), (4, 5.0)], "id int, v double")
-    assert [r.id for r in relational.sort_rows(df, [("v", False), ("id", True)]).collect()] == [3, 1, 4, 2]
-    top = relational.top_k(df, [("v", False)], 2, tiebreak="id").collect()
-    assert [(r.rank, r.id) for r in top] == [(1, 3), (2, 1)]
-
-
 def test_summary_counts_missing(spark):
     df = spark.createDataFrame([(1.0,), (float("nan"),), (None,), (4.0,)], "x double")
     r = profile.summarize_numeric(df, ["x"]).first()
@@ -177,18 +170,11 @@ def test_many_tiles_equal_single_tiles(spark):
     assert got == {k: (a[k], b[k]) for k in a}
 
 
-def test_projection_and_filters(spark):
-    df = spark.createDataFrame([(1, 2.0, float("nan")), (2, None, 1.0), (3, 4.0, float("inf"))],
-                               "id int, a double, b double")
-    out = relational.select_columns(df, drop=["b"], last=["id"], rename={"a": "x"})
-    assert out.columns == ["x", "id"]
-    assert [r.id for r in relational.drop_missing(df, ["a", "b"]).collect()] == [3]
-    assert [r.id for r in relational.filter_finite(df, ["b"]).collect()] == [2]
-    d = relational.derive_columns(df, {"c": F.col("id") * 2})
-    assert [r.c for r in d.collect()] == [2, 4, 6]
-    right = spark.createDataFrame([(1, "p"), (3, "q")], "id int, tag string")
-    att = relational.attach_columns(df, right, "id").orderBy("id").collect()
-    assert [r.tag for r in att] == ["p", None, "q"]
+def test_broadcasts_go_by_bytes_not_rows(spark):
+    few_wide, many_narrow = spark.range(10).selectExpr("repeat('x', 1000) AS word"), spark.range(100).selectExpr("'x' AS word")
+    hinted = [relational.broadcast_if_small(df, 8000)._jdf.queryExecution().logical().toString() for df in (few_wide, many_narrow)]
+    assert ["broadcast" in plan for plan in hinted] == [False, True]
+    assert relational.broadcast_if_small(few_wide.where("false"), 0).count() == 0
 
 
 def test_group_mean_on_every_row(spark):
@@ -199,17 +185,12 @@ def test_group_mean_on_every_row(spark):
     assert out == {("a", 1.0): 2.0, ("a", 3.0): 2.0, ("b", None): None, (None, 5.0): 5.0}
 
 
-def test_confusion_table_and_dedup(spark):
+def test_confusion_table(spark):
     from firmscope.operators import metrics
 
     df = spark.createDataFrame([(1, 1), (1, 0), (0, 0), (0, 0)], "p int, a int")
     cells = {(r.predicted, r.actual): r.n for r in metrics.confusion_matrix(df, "p", "a").collect()}
     assert cells == {(1, 1): 1, (1, 0): 1, (0, 0): 2}
-    docs = spark.createDataFrame([("t", 1.0, 0), ("t", 3.0, 1), ("u", 5.0, 0)], "k string, v double, f int")
-    means = {r.k: (r.n_rows, r.mean) for r in profile.dedup_mean(docs, "k", "v").collect()}
-    assert means == {"t": (2, 2.0), "u": (1, 5.0)}
-    flags = {r.k: r.label for r in profile.dedup_max(docs, "k", "f").collect()}
-    assert flags == {"t": 1, "u": 0}
 
 
 def test_large_groups_are_spread_over_tasks(spark):

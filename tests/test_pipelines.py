@@ -3,7 +3,7 @@ import pytest
 
 from firmscope.plans import repair
 from firmscope.plans.common import panel
-from firmscope.plans.pipelines import FIRM_MEANS, PEER_MEANS, clean_panel
+from firmscope.plans.pipelines import FIRM_MEANS, PEER_MEANS, RATIO_FILLS, clean_panel
 
 
 @pytest.fixture(scope="module")
@@ -61,6 +61,17 @@ def test_peer_means_fill_firms_without_a_value(cleaned, column):
     assert np.allclose(cleaned[column][no_value], want[no_value], equal_nan=True)
 
 
+@pytest.mark.parametrize("column", RATIO_FILLS)
+def test_missing_amounts_follow_the_industry_ratio(cleaned, column):
+    base, ratio, mean = RATIO_FILLS[column]
+    known = cleaned[ratio].replace([np.inf, -np.inf], np.nan)
+    want = known.groupby(cleaned["FFI12_desc"], dropna=False).transform("mean")
+    assert np.allclose(cleaned[mean], want, equal_nan=True)
+    filled = cleaned[ratio].isna() & cleaned[base].notna() & (cleaned[base] != 0)
+    assert filled.any() or column == "dlc"  # here every firm has short-term debt in some year
+    assert np.allclose(cleaned[column][filled], (cleaned[base] * want)[filled], equal_nan=True)
+
+
 def test_size_tiles_within_firm_are_balanced(cleaned):
     for _, g in cleaned.dropna(subset=["at_bins"]).groupby("cid"):
         sizes = g.at_bins.value_counts()
