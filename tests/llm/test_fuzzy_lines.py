@@ -1,10 +1,13 @@
 """How many pairs of similar made-up lines are found, by the length of the lines."""
 
 import random
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from firmscope.llm.fuzzy_lines import remove_repeated_lines
+from firmscope.llm.fuzzy_lines import remove_repeated_lines, shingle_hashes
+from firmscope.llm.scratch import Scratch
 
 
 def test_short_and_long_pairs_are_found(spark):
@@ -23,3 +26,28 @@ def test_short_and_long_pairs_are_found(spark):
     for shingles in (10, 20, 60):
         ids = [i for i, n in lengths.items() if n == shingles]
         assert sum(i in found for i in ids) >= 0.95 * len(ids)
+
+
+def test_shingles_are_hashed_as_columns_of_characters(spark):
+    texts = ["hello world", "ab", "aé漢😀bcdefé", "漢"]
+    hashes, starts = shingle_hashes(texts, 5)
+    shingles = [[*text[i:i + 5], *[None] * (5 - len(text))] for text in texts for i in range(max(len(text) - 4, 1))]
+    rows = spark.createDataFrame([(i, *s) for i, s in enumerate(shingles)], "i int, a string, b string, c string, d string, e string")
+    assert hashes.view("int64").tolist() == [r[0] for r in rows.orderBy("i").select(F.xxhash64("a", "b", "c", "d", "e")).collect()]
+    assert starts.tolist() == [0, 7, 8, 14]
+
+
+def test_texts_of_lines_unlike_all_others_are_not_written(spark, monkeypatch):
+    written, save = [], Scratch.save
+
+    def measured(scratch, df, name):
+        table = save(scratch, df, name)
+        written.extend(Path(file.removeprefix("file:")).stat().st_size for file in table.inputFiles())
+        return table
+
+    monkeypatch.setattr(Scratch, "save", measured)
+    rng = random.Random(43)
+    texts = ["".join(chr(rng.randrange(0x4E00, 0x9FFF)) for _ in range(20_000)) for _ in range(40)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    assert remove_repeated_lines(docs).where("n_removed > 0").count() == 0
+    assert sum(written) < sum(len(text.encode()) for text in texts) / 2
