@@ -20,6 +20,10 @@ from firmscope.session import work_path
 from firmscope.sources.panel import PANEL_SCHEMA
 from firmscope.streaming.files import delete, epoch_path, finished_epochs
 
+#: Files that a micro-batch takes in at most.  Each batch has a task for every partition of the state, so
+#: many files that wait together are not taken one by one.
+FILES_PER_BATCH = 1000
+
 
 def industry_fee_totals(filings: DataFrame) -> DataFrame:
     """Counts and fee totals per (FFI12_desc, fyear); batch or streaming."""
@@ -33,7 +37,7 @@ def industry_fee_totals(filings: DataFrame) -> DataFrame:
 
 def start_industry_fee_stream(spark: SparkSession, source_dir: str, checkpoint_dir: str,
                               output_dir: str, file_glob: str = "firm_years*.parquet",
-                              max_files_per_trigger: int = 1, available_now: bool = True):
+                              max_files_per_trigger: int = FILES_PER_BATCH, available_now: bool = True):
     """Start the stream; returns the StreamingQuery."""
     filings = (
         spark.readStream.schema(PANEL_SCHEMA)
@@ -61,7 +65,7 @@ def start_industry_fee_stream(spark: SparkSession, source_dir: str, checkpoint_d
 
 def run_industry_fee_stream(spark: SparkSession, source_dir: str, checkpoint_dir: str,
                             output_dir: str, file_glob: str = "firm_years*.parquet",
-                            max_files_per_trigger: int = 1) -> DataFrame:
+                            max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Process every file available now, then return the result table."""
     q = start_industry_fee_stream(spark, source_dir, checkpoint_dir, output_dir, file_glob,
                                   max_files_per_trigger, available_now=True)

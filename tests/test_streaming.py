@@ -38,3 +38,11 @@ def test_table_that_is_a_folder_of_part_files(spark, medium):
     spark.read.parquet(os.path.join(medium, "firm_years.parquet")).repartition(3).write.parquet(
         os.path.join(src, "firm_years.parquet"))
     assert_same(S.streaming_industry_fees(spark, src), medium, S.STREAMING_INDUSTRY_FEES_SQL)
+
+
+def test_files_that_wait_together_are_one_batch(spark, medium):
+    src, out = tempfile.mkdtemp(prefix="stream-parts-"), tempfile.mkdtemp(prefix="stream-out-")
+    spark.read.parquet(os.path.join(medium, "firm_years.parquet")).repartition(5).write.parquet(
+        os.path.join(src, "firm_years.parquet"))
+    S.run_industry_fee_stream(spark, src, os.path.join(out, "checkpoint"), os.path.join(out, "result"))
+    assert os.listdir(os.path.join(out, "result")) == ["epoch-000000000000"]
