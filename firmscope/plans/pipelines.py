@@ -7,14 +7,14 @@ sees the fills made before it and the plan stays short:
    dummies, logs of assets and intangibles;
 2. one aggregate by firm for all nineteen firm-mean fills and the mean of
    the sales log after its fill, then the derived equity and the sales log;
-3. the sales-log repair, and the size tiles of assets, sales and intangibles within each firm (or over the panel),
-   ranked together on a narrow unpivoted table and joined back on the row
-   id; the result is written to the shared checkpoint folder;
+3. the sales-log repair, and the size tiles of assets, sales, intangibles and
+   employees within each firm (or over the panel), ranked on a narrow table
+   and joined to the whole rows once, on the row id; the result is written to
+   the shared checkpoint folder;
 4. small peer aggregates -- by size tile, industry x size tile, industry x
-   sales tile, intangibles tile and industry -- joined back; ratio fills,
-   then the two caps; written again, as the next ranking reads it twice;
-5. employee tiles within each firm and the staff-expense fill by industry x
-   employee tile;
+   sales tile, intangibles tile, industry and industry x employee tile --
+   joined back; ratio fills, then the two caps;
+5. the staff-expense fill by industry x employee tile;
 6. the seven ratio features, with no row removed.
 """
 
@@ -76,6 +76,19 @@ def _tiles(df: DataFrame, values: dict[str, str], bins: str) -> DataFrame:
     return ntiles_by_rank(df, values, 10, by=by, tiebreak="row_id")
 
 
+def _size_tiles(df: DataFrame, bins: str) -> DataFrame:
+    """``row_id`` with its four size tiles.  Employees are ranked with missing ones filled by the peers'
+    mean, which depends on the sales tiles."""
+    by, mean = PEER_MEANS["emp"]
+    narrow = df.select("row_id", "cid", "FFI12_desc", "log_at", "log_sale", "log_intan", "emp")
+    tiled = _tiles(narrow, {"at_bins": "log_at", "sale_bins": "log_sale", "intan_bins": "log_intan"}, bins)
+    path = work_path(df.sparkSession, "size_tiles")
+    write_table(tiled.drop("log_at", "log_sale", "log_intan"), path)
+    tiled = attach_group_stats(df.sparkSession.read.parquet(path), by, {mean: F.avg("emp")})
+    tiled = tiled.withColumn("log_emp", log_or_neg_inf(F.coalesce("emp", mean)))
+    return _tiles(tiled, {"emp_bins": "log_emp"}, bins).select("row_id", "at_bins", "sale_bins", "intan_bins", "emp_bins")
+
+
 def _mean_log_after_fill(mean: str) -> Column:
     """Mean log of a firm's sales once its missing ones hold the firm's mean:
     the logs there are, and the log of the mean once for each missing row."""
@@ -118,7 +131,7 @@ def clean_panel_frame(raw: DataFrame, levels: list[str], bins: str = "entity") -
     bad = F.col("log_sale").isNull() | (F.col("log_sale") == F.lit(NEG_INF))
     df = df.withColumn("log_sale", F.when(bad, F.col("avg_log_sale_per_company"))
                        .otherwise(F.col("log_sale")))
-    df = _tiles(df, {"at_bins": "log_at", "sale_bins": "log_sale", "intan_bins": "log_intan"}, bins)
+    df = df.join(_size_tiles(df, bins), "row_id", "left")
     path = work_path(spark, "clean_layer3")
     write_table(df, path)
     df = spark.read.parquet(path)
@@ -130,6 +143,7 @@ def clean_panel_frame(raw: DataFrame, levels: list[str], bins: str = "entity") -
     groups: dict[tuple[str, ...], dict] = {}
     for col, (by, name) in PEER_MEANS.items():
         groups.setdefault(tuple(by), {})[name] = F.avg(col)
+    groups[("FFI12_desc", "emp_bins")] = {"avg_xlr_by_bin_and_industry": F.avg("xlr")}
     groups[("FFI12_desc",)] = {
         mean: F.avg(F.when(is_finite(ratio), F.col(ratio)))
         for _, (_, ratio, mean) in RATIO_FILLS.items()}
@@ -146,14 +160,8 @@ def clean_panel_frame(raw: DataFrame, levels: list[str], bins: str = "entity") -
     df = cap_at_column(df, "invt", F.col("act"))
     df = cap_at_column(df, "ppegt", F.col("nca"))
 
-    # 5. employee tiles and the staff-expense fill
+    # 5. the staff-expense fill
     df = df.withColumn("log_emp", log_or_neg_inf("emp"))
-    path = work_path(spark, "clean_layer4")
-    write_table(df, path)
-    df = spark.read.parquet(path)
-    df = _tiles(df, {"emp_bins": "log_emp"}, bins)
-    df = attach_group_stats(df, ["FFI12_desc", "emp_bins"],
-                            {"avg_xlr_by_bin_and_industry": F.avg("xlr")})
     df = df.withColumn("xlr", F.coalesce(F.col("xlr"), F.col("avg_xlr_by_bin_and_industry")))
 
     # 6. features, nothing filtered

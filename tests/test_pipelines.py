@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from firmscope.plans import repair
+from firmscope.plans import pipelines, repair
 from firmscope.plans.common import panel
 from firmscope.plans.pipelines import FIRM_MEANS, PEER_MEANS, RATIO_FILLS, clean_panel
 
@@ -92,3 +92,10 @@ def test_model_ready_fee_table(spark, medium, cleaned):
     want = cleaned[finite & cleaned.AUDIT_FEES.notna()]
     assert len(out) == len(want) and out.shape[1] == 117
     assert out.AUDIT_FEES.notna().all()
+
+
+def test_whole_rows_are_written_once_while_cleaning(spark, medium, monkeypatch):
+    written, write = [], pipelines.write_table
+    monkeypatch.setattr(pipelines, "write_table", lambda df, path: (written.append(df.columns), write(df, path)))
+    pipelines.clean_panel(spark, medium)
+    assert sum("busdesc" in columns for columns in written) == 1
