@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from firmscope.functions.columns import divide
+from firmscope.operators.relational import broadcast_if_small
 from firmscope.plans.common import n, panel_with_row_id, q
-from firmscope.sources.panel import DOUBLE_COLUMNS, PANEL_COLUMNS
+from firmscope.session import work_path
+from firmscope.sources.panel import DOUBLE_COLUMNS, PANEL_COLUMNS, write_table
 
 #: Columns in which a filing can differ from an earlier one of its firm and year.
 COMPARED = [c for c in PANEL_COLUMNS if c not in ("cid", "fyear", "datadate")]
@@ -24,11 +26,16 @@ def changed_filings(filings: DataFrame) -> DataFrame:
     No filing is paired with all its predecessors: whole filings, and then single values, are looked
     up among the distinct ones of the earlier date.  A firm with very many filings at a date is thus
     spread over tasks by what it filed.
+
+    Most firms file once a year.  The dates of the others are written and, if small, sent to all tasks, so
+    that filings without an earlier or later one are left out where they are read, not shuffled.
     """
     dates = filings.groupBy(*FILED).agg(F.avg("AUDIT_FEES").alias("fee"))
     in_order = Window.partitionBy("cid", "fyear").orderBy("datadate")
     dates = dates.select(*FILED, F.lag("datadate").over(in_order).alias("previous_datadate"), F.lag("fee").over(in_order).alias("previous_fee"))
-    dates = dates.where("previous_datadate is not null")
+    path = work_path(filings.sparkSession, "restated_dates")
+    write_table(dates.where("previous_datadate is not null"), path)
+    dates = broadcast_if_small(filings.sparkSession.read.parquet(path))
 
     earlier = dates.select("cid", "fyear", F.col("previous_datadate").alias("datadate"))
     earlier = filings.join(earlier, FILED, "left_semi")

@@ -6,6 +6,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ["firm_years", "lexicon", "stop_words"]
@@ -23,6 +24,8 @@ def duck(folder: str, sql: str) -> pd.DataFrame:
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, (list, tuple, np.ndarray)):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, float):
         if math.isnan(v):
             return None
@@ -39,7 +42,7 @@ def _norm(v):
 def _rows(df: pd.DataFrame) -> list[tuple]:
     out = []
     for rec in df.itertuples(index=False):
-        out.append(tuple(_norm(None if (not isinstance(v, (list, tuple, str)) and pd.isna(v)) else v)
+        out.append(tuple(_norm(None if (not isinstance(v, (list, tuple, np.ndarray, str)) and pd.isna(v)) else v)
                          for v in rec))
     return out
 

@@ -37,6 +37,17 @@ def test_only_real_changes_are_listed(spark):
     assert got == [(3, [], 20.0), (4, changed, 20.0), (5, changed, 20.0)]
 
 
+def test_filings_without_a_restatement_are_not_shuffled(spark, medium):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = R.restated_filings(spark, medium)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    joins = [line for line in plan.splitlines() if "Join [" in line and "datadate" in line and "struct" not in line]
+    assert joins and all("BroadcastHashJoin" in line for line in joins), plan
+
+
 def test_big4_fee_premium_matches_reference_sql(spark, medium, odd):
     for folder in (medium, odd):
         assert_same(big4_fee_premium(spark, folder), folder, BIG4_FEE_PREMIUM_SQL)
