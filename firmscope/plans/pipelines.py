@@ -8,9 +8,9 @@ sees the fills made before it and the plan stays short:
 2. one aggregate by firm for all nineteen firm-mean fills and the mean of
    the sales log after its fill, then the derived equity and the sales log;
 3. the sales-log repair, and the size tiles of assets, sales, intangibles and
-   employees within each firm (or over the panel), ranked on a narrow table
-   and joined to the whole rows once, on the row id; the result is written to
-   the shared checkpoint folder;
+   employees within each firm (or over the panel).  Firm means and tiles are
+   found for a narrow table and joined to the whole rows once, on the row id;
+   the result is written to the shared checkpoint folder;
 4. small peer aggregates -- by size tile, industry x size tile, industry x
    sales tile, intangibles tile, industry and industry x employee tile --
    joined back; ratio fills, then the two caps;
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from firmscope.functions.columns import NEG_INF, divide, is_finite, log_or_neg_inf
 from firmscope.operators.features import one_hot
-from firmscope.operators.groups import attach_group_stats, attach_skewed_group_stats
+from firmscope.operators.groups import attach_group_stats, attach_skewed_group_stats, join_by_row
 from firmscope.operators.impute import cap_at_column
 from firmscope.operators.ranking import ntiles_by_rank
 from firmscope.plans.common import panel_with_row_id
@@ -77,7 +77,7 @@ def _tiles(df: DataFrame, values: dict[str, str], bins: str) -> DataFrame:
 
 
 def _size_tiles(df: DataFrame, bins: str) -> DataFrame:
-    """``row_id`` with its four size tiles.  Employees are ranked with missing ones filled by the peers'
+    """``row_id`` and ``cid`` with the four size tiles.  Employees are ranked with missing ones filled by the peers'
     mean, which depends on the sales tiles."""
     by, mean = PEER_MEANS["emp"]
     narrow = df.select("row_id", "cid", "FFI12_desc", "log_at", "log_sale", "log_intan", "emp")
@@ -86,7 +86,7 @@ def _size_tiles(df: DataFrame, bins: str) -> DataFrame:
     write_table(tiled.drop("log_at", "log_sale", "log_intan"), path)
     tiled = attach_group_stats(df.sparkSession.read.parquet(path), by, {mean: F.avg("emp")})
     tiled = tiled.withColumn("log_emp", log_or_neg_inf(F.coalesce("emp", mean)))
-    return _tiles(tiled, {"emp_bins": "log_emp"}, bins).select("row_id", "at_bins", "sale_bins", "intan_bins", "emp_bins")
+    return _tiles(tiled, {"emp_bins": "log_emp"}, bins).select("row_id", "cid", "at_bins", "sale_bins", "intan_bins", "emp_bins")
 
 
 def _mean_log_after_fill(mean: str) -> Column:
@@ -98,6 +98,15 @@ def _mean_log_after_fill(mean: str) -> Column:
     return F.try_divide(total, (F.col("_log_n") + filled).cast("double"))
 
 
+def _fill_by_firm(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Missing values as the firm's mean, and the log of sales, which is the firm's mean log (-Inf
+    included, as in the recipe) where sales are missing or zero."""
+    df = df.withColumns({c: F.coalesce(F.col(c), F.col(FIRM_MEANS[c])) for c in columns})
+    log_sale = log_or_neg_inf("sale")
+    bad = log_sale.isNull() | (log_sale == F.lit(NEG_INF))
+    return df.withColumn("log_sale", F.when(bad, F.col("avg_log_sale_per_company")).otherwise(log_sale))
+
+
 def clean_panel_frame(raw: DataFrame, levels: list[str], bins: str = "entity") -> DataFrame:
     """Apply the cleaning recipe to a panel that carries a unique ``row_id``.
 
@@ -118,20 +127,17 @@ def clean_panel_frame(raw: DataFrame, levels: list[str], bins: str = "entity") -
     # 2. one aggregate by firm for all means; a filer with very many rows is
     #    spread over all tasks
     log_sale = log_or_neg_inf("sale")
-    df = attach_skewed_group_stats(df, ["cid"], {
+    narrow = df.select("row_id", "cid", "FFI12_desc", "log_at", "log_intan", "sale", "emp")
+    narrow = attach_skewed_group_stats(narrow, ["cid"], {
         **{mean: F.avg(col) for col, mean in FIRM_MEANS.items()},
         "_log_sum": F.sum(log_sale), "_log_n": F.count(log_sale),
-        "_no_sale": F.count_if(F.col("sale").isNull())})
-    df = df.withColumns({col: F.coalesce(F.col(col), F.col(mean)) for col, mean in FIRM_MEANS.items()})
-    df = df.withColumns({"ceq": F.col("at") - F.col("lt"), "log_sale": log_or_neg_inf("sale"),
-                         "avg_log_sale_per_company": _mean_log_after_fill(FIRM_MEANS["sale"])})
-    df = df.drop("_log_sum", "_log_n", "_no_sale")
-
-    # 3. sales-log repair (the firm mean includes -Inf, as in the recipe), tiles
-    bad = F.col("log_sale").isNull() | (F.col("log_sale") == F.lit(NEG_INF))
-    df = df.withColumn("log_sale", F.when(bad, F.col("avg_log_sale_per_company"))
-                       .otherwise(F.col("log_sale")))
-    df = df.join(_size_tiles(df, bins), "row_id", "left")
+        "_no_sale": F.count_if(F.col("sale").isNull())}, source=df)
+    narrow = narrow.withColumn("avg_log_sale_per_company", _mean_log_after_fill(FIRM_MEANS["sale"]))
+
+    # 3. tiles, and one join of whole rows
+    tiles = _size_tiles(_fill_by_firm(narrow, ["sale", "emp"]), bins)
+    df = join_by_row(df, narrow.select("row_id", "cid", *FIRM_MEANS.values(), "avg_log_sale_per_company"), tiles, near="cid")
+    df = _fill_by_firm(df, list(FIRM_MEANS)).withColumn("ceq", F.col("at") - F.col("lt"))
     path = work_path(spark, "clean_layer3")
     write_table(df, path)
     df = spark.read.parquet(path)

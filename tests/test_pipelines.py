@@ -99,3 +99,25 @@ def test_whole_rows_are_written_once_while_cleaning(spark, medium, monkeypatch):
     monkeypatch.setattr(pipelines, "write_table", lambda df, path: (written.append(df.columns), write(df, path)))
     pipelines.clean_panel(spark, medium)
     assert sum("busdesc" in columns for columns in written) == 1
+
+
+def test_whole_rows_are_shuffled_once_whatever_the_planner_broadcasts(spark, medium, monkeypatch):
+    plans, write = [], pipelines.write_table
+
+    def explain(df, path):
+        plans.append((df.columns, df._jdf.queryExecution().executedPlan().toString()))
+        write(df, path)
+
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    monkeypatch.setattr(pipelines, "write_table", explain)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        out = pipelines.clean_panel(spark, medium)
+        last = out._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "Exchange hashpartitioning" not in last and "BroadcastHashJoin" in last
+    (written,) = [plan for columns, plan in plans if "busdesc" in columns]
+    joins = [line for line in written.splitlines() if "SortMergeJoin" in line and "row_id" in line]
+    assert len([line for line in joins if "_near" in line]) == 2
+    assert written.count("Exchange hashpartitioning(_near") == 3
