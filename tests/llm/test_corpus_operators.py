@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from firmscope.llm.benchmark_leaks import find_leaks
+from firmscope.llm.benchmark_leaks import FILTER_BITS, Templates, _cells, find_leaks
 from firmscope.llm.components import connected_components
 from firmscope.llm.fingerprints import fingerprint_components, simhash
 from firmscope.llm.fuzzy_lines import remove_repeated_lines
@@ -259,3 +259,17 @@ def test_language_of_held_out_texts(spark, medium):
     fingerprint_components, remove_repeated_bytes, remove_repeated_spans, remove_repeated_lines, scan_licences])
 def test_empty_table(spark, operator):
     assert operator(docs_of(spark, [])).count() == 0
+
+
+def test_texts_read_together_match_as_they_do_alone():
+    """Questions and texts are made up for the test."""
+    items = ["A train leaves Paris at 7 and travels 90 km in 2 hours.", "Name the capital."]
+    windows = [w for item in items for w in Templates(5).windows(item, item=True)]
+    wanted = np.zeros((2, 1 << FILTER_BITS), bool)
+    for table, cells in zip(wanted, _cells(np.array([w[0] for w in windows], np.int64))):
+        table[cells] = True
+    texts = ["", None, "Nothing of the kind is asked in this text.", "Then a train leaves Rome at 9 and travels 70 km in 3 hours",
+             "NAME", "Please name the capital", "the river", "12", "\n"]
+    templates = Templates(5, wanted, {w[4] for w in windows if w[4]})
+    alone = [bool(list(templates.windows(text))) for text in texts]
+    assert templates.may_match(texts).tolist() == alone and alone == [i in (3, 5) for i in range(len(texts))]
