@@ -51,3 +51,20 @@ def test_texts_of_lines_unlike_all_others_are_not_written(spark, monkeypatch):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
     assert remove_repeated_lines(docs).where("n_removed > 0").count() == 0
     assert sum(written) < sum(len(text.encode()) for text in texts) / 2
+
+
+def test_unrelated_lines_of_a_language_are_no_candidates(spark, monkeypatch):
+    counts, save = {}, Scratch.save
+
+    def counted(scratch, df, name):
+        table = save(scratch, df, name)
+        counts[name] = max(table.count(), counts.get(name, 0))
+        return table
+
+    monkeypatch.setattr(Scratch, "save", counted)
+    rng = random.Random(47)
+    parts = "tion the and er ing en ou th in or es re on at".split()
+    texts = ["".join(rng.choice(parts) + rng.choice(["", "", " "]) for _ in range(150)) for _ in range(2000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert remove_repeated_lines(docs).where("n_removed > 0").count() == 0
+    assert counts["members"] < len(texts) / 2
