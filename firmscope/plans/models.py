@@ -234,7 +234,7 @@ def expected_fees(spark: SparkSession, folder: str) -> DataFrame:
     The final fee model is fitted to the cleaned filings that have a fee and finite ratios.  A filing
     with a missing or infinite term gets no estimate, nor does one of an industry without fees."""
     sizes = {"emp_log": "emp", "at_log": "at", "mv_crsp_log": "mv_crsp", "intan_log": "intan"}
-    cleaned = clean_panel(spark, folder)
+    cleaned = clean_panel(spark, folder, carried=False)
     fittable = F.col("AUDIT_FEES").isNotNull()
     for c in FINITE_REQUIRED:
         fittable = fittable & is_finite(c)

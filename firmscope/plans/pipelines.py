@@ -70,6 +70,12 @@ RATIO_FILLS = {
 
 LOGS = ["at", "sale", "emp", "intan"]
 
+#: Columns that no other column of the cleaned panel is derived from.
+CARRIED = [
+    "fyr", "busdesc", "e_score", "che", "cogs", "dp", "dvc", "gdwl", "ib", "intano", "oancf", "ppent",
+    "sstk", "txdb", "txp", "xpr", "auop", "gc", "icmw", "NON_AUDIT_FEES", "restate",
+]
+
 
 def _tiles(df: DataFrame, values: dict[str, str], bins: str) -> DataFrame:
     by = ["cid"] if bins == "entity" else []
@@ -107,20 +113,24 @@ def _fill_by_firm(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.withColumn("log_sale", F.when(bad, F.col("avg_log_sale_per_company")).otherwise(log_sale))
 
 
-def clean_panel_frame(raw: DataFrame, levels: list[str], bins: str = "entity") -> DataFrame:
+def clean_panel_frame(raw: DataFrame, levels: list[str], bins: str = "entity", carried: bool = True) -> DataFrame:
     """Apply the cleaning recipe to a panel that carries a unique ``row_id``.
 
     ``bins='entity'`` ranks size tiles within each firm, as the original
     recipe executes; ``'global'`` ranks them over the whole panel, as its
-    comments describe."""
+    comments describe.  Without ``carried`` the ``CARRIED`` columns are left out
+    where the panel is read, so that they are not shuffled and written."""
     spark = raw.sparkSession
+    if not carried:
+        raw = raw.drop(*CARRIED)
     # 1. row-wise defaults, dummies and the first logs
     df = raw.withColumns({c: F.coalesce(F.col(c), F.lit(0)).cast(raw.schema[c].dataType)
-                          for c in ZERO})
-    df = df.withColumns({
-        "dvc": F.when(F.col("dvc").isNull() | (F.col("dvc") < 0), F.lit(0.0)).otherwise(F.col("dvc")),
-        "busdesc": F.coalesce(F.col("busdesc"), F.lit("")),
-    })
+                          for c in ZERO if c in raw.columns})
+    if carried:
+        df = df.withColumns({
+            "dvc": F.when(F.col("dvc").isNull() | (F.col("dvc") < 0), F.lit(0.0)).otherwise(F.col("dvc")),
+            "busdesc": F.coalesce(F.col("busdesc"), F.lit("")),
+        })
     df = one_hot(df, "FFI12_desc", levels)
     df = df.withColumns({"log_at": log_or_neg_inf("at"), "log_intan": log_or_neg_inf("intan")})
 
@@ -181,13 +191,13 @@ def clean_panel_frame(raw: DataFrame, levels: list[str], bins: str = "entity") -
         *[f"log_{c}" for c in LOGS], *[f"{c}_bins" for c in LOGS], "nca",
     ]
     dummies = [f"FFI12_desc{lv}" for lv in levels]
-    return df.select(*PANEL_COLUMNS, *dummies, *helpers, "td", "te", *RATIOS)
+    return df.select(*[c for c in PANEL_COLUMNS if c in raw.columns], *dummies, *helpers, "td", "te", *RATIOS)
 
 
-def clean_panel(spark: SparkSession, folder: str, bins: str = "entity") -> DataFrame:
-    """The cleaned 117-column panel: every input row kept."""
+def clean_panel(spark: SparkSession, folder: str, bins: str = "entity", carried: bool = True) -> DataFrame:
+    """The cleaned 117-column panel: every input row kept.  ``carried`` is explained at ``clean_panel_frame``."""
     raw = panel_with_row_id(spark, folder)
-    return clean_panel_frame(raw, industry_levels(raw), bins)
+    return clean_panel_frame(raw, industry_levels(raw), bins, carried)
 
 
 def model_ready_fee_table(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

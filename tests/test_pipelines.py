@@ -1,8 +1,10 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from firmscope.plans import pipelines, repair
 from firmscope.plans.common import panel
+from firmscope.plans.models import expected_fees
 from firmscope.plans.pipelines import FIRM_MEANS, PEER_MEANS, RATIO_FILLS, clean_panel
 
 
@@ -121,3 +123,22 @@ def test_whole_rows_are_shuffled_once_whatever_the_planner_broadcasts(spark, med
     joins = [line for line in written.splitlines() if "SortMergeJoin" in line and "row_id" in line]
     assert len([line for line in joins if "_near" in line]) == 2
     assert written.count("Exchange hashpartitioning(_near") == 3
+
+
+def test_expected_fees_moves_no_columns_it_does_not_need(spark, small, monkeypatch):
+    written, write = {}, pipelines.write_table
+
+    def recorded(df, path):
+        written[path] = df.columns
+        write(df, path)
+
+    monkeypatch.setattr(pipelines, "write_table", recorded)
+    assert expected_fees(spark, small).columns == ["cid", "fyear", "datadate", "FFI12_desc", "expected_fee"]
+    assert written and not any(set(pipelines.CARRIED) & set(columns) for columns in written.values())
+
+
+def test_columns_left_out_change_no_others(spark, small):
+    whole, part = pipelines.clean_panel(spark, small), pipelines.clean_panel(spark, small, carried=False)
+    assert part.columns == [c for c in whole.columns if c not in pipelines.CARRIED]
+    digest = lambda df: sorted(map(str, df.select([F.round(c, 6).alias(c) if kind == "double" else c for c, kind in df.dtypes]).collect()))
+    assert digest(whole.select(part.columns)) == digest(part)
