@@ -30,11 +30,33 @@ def test_short_and_long_pairs_are_found(spark):
 
 def test_shingles_are_hashed_as_columns_of_characters(spark):
     texts = ["hello world", "ab", "aé漢😀bcdefé", "漢"]
-    hashes, starts = shingle_hashes(texts, 5)
-    shingles = [[*text[i:i + 5], *[None] * (5 - len(text))] for text in texts for i in range(max(len(text) - 4, 1))]
-    rows = spark.createDataFrame([(i, *s) for i, s in enumerate(shingles)], "i int, a string, b string, c string, d string, e string")
-    assert hashes.view("int64").tolist() == [r[0] for r in rows.orderBy("i").select(F.xxhash64("a", "b", "c", "d", "e")).collect()]
-    assert starts.tolist() == [0, 7, 8, 14]
+    numbered = spark.createDataFrame(list(enumerate(texts)), "i int, text string").orderBy("i")
+    hashes = [r[0] for r in numbered.select(shingle_hashes(F.col("text"), 5)).collect()]
+    shingles = [text[i:i + 5].encode("utf-32-be") for text in texts for i in range(max(len(text) - 4, 1))]
+    rows = spark.createDataFrame([(i, bytearray(s)) for i, s in enumerate(shingles)], "i int, shingle binary")
+    assert sum(hashes, []) == [r[0] for r in rows.orderBy("i").select(F.xxhash64("shingle")).collect()]
+    assert [sum(map(len, hashes[:i])) for i in range(len(texts))] == [0, 7, 8, 14]
+
+
+def test_lines_are_compared_without_python(spark, monkeypatch):
+    plans, save = [], Scratch.save
+
+    def explained(scratch, df, name):
+        plans.append(df._jdf.queryExecution().toString())
+        return save(scratch, df, name)
+
+    monkeypatch.setattr(Scratch, "save", explained)
+    text = "one line that two texts have in common but for its end"
+    docs = spark.createDataFrame([(1, text), (2, text + "s")], "doc_id long, text string")
+    result = remove_repeated_lines(docs)
+    assert {r["doc_id"]: r["n_removed"] for r in result.collect()} == {1: 0, 2: 1}
+    plans.append(result._jdf.queryExecution().toString())
+    assert not [plan for plan in plans if "InPandas" in plan or "InArrow" in plan or "EvalPython" in plan]
+
+
+def test_separators_of_any_length_are_one_line(spark):
+    docs = spark.createDataFrame(list(enumerate(["-" * 7, "-" * 20, "-" * 90, "=-" * 5, "=-" * 60])), "doc_id long, text string")
+    assert {r["doc_id"]: r["n_removed"] for r in remove_repeated_lines(docs).collect()} == {0: 0, 1: 1, 2: 1, 3: 0, 4: 1}
 
 
 def test_texts_of_lines_unlike_all_others_are_not_written(spark, monkeypatch):
