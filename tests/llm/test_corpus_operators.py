@@ -16,7 +16,7 @@ from firmscope.llm.language import fit_language_model, identify_language, load_p
 from firmscope.llm.licences import scan_licences
 from firmscope.llm.packing import pack, plan_mixes, token_pieces
 from firmscope.llm.page_text import extract_main_text
-from firmscope.llm.repeated_bytes import remove_repeated_bytes, suffix_ranks
+from firmscope.llm.repeated_bytes import _joined_ranges, remove_repeated_bytes, suffix_ranks
 from firmscope.llm.scratch import Scratch
 from firmscope.llm.sentence_spans import remove_repeated_spans
 from firmscope.llm.vectors import close_vectors
@@ -110,6 +110,21 @@ def test_repeated_bytes_match_brute_force(spark):
             bytes(c for c, g in zip(data, gone) if not g), len(data), sum(gone), spans)
 
 
+def test_ranges_of_an_unbroken_run_of_bytes_are_joined(spark):
+    rows = [(1, 0, 5), (1, 5, 9), (1, 18, 20), (1, 30, 31), (1, 18, 19), (2, 3, 50), (2, 4, 6), (2, 59, 60), (2, 59, 60), (3, 7, 8)]
+    ranges = spark.createDataFrame(rows, "doc_id long, start long, end long").repartition(5)
+    got = sorted(map(tuple, _joined_ranges(ranges, 10).select("doc_id", "start", "end").collect()))
+    assert got == [(1, 0, 20), (1, 30, 31), (2, 3, 60), (3, 7, 8)]
+
+
+def test_repeated_bytes_of_missing_and_repeated_ids(spark):
+    text = " ".join(words(random.Random(8), 50))
+    docs = docs_of(spark, [(None, text), (1, text), (1, text), (2, text), (3, text + text)])
+    got = sorted((r["doc_id"] or 0, r["n_removed"], r["n_spans"]) for r in remove_repeated_bytes(docs).collect())
+    n = len(text)
+    assert got == [(0, 0, 0), (1, 0, 0), (1, 0, 0), (2, n, 1), (3, 2 * n, 1)]
+
+
 def test_suffix_ranks_follow_the_first_bytes():
     text = np.frombuffer(b"banana bandana " * 20, np.uint8)
     rank, raw = suffix_ranks(text, 20), text.tobytes()
