term_matrix_export: write runs of zeros as one text instead of cell by cell

Symptom: The export took 683 CPU seconds a GB (JVM), more than half of them in the stage that writes the wide file.
Evidence: That stage took 40 of 51 s over 0.09 GB. For each document it looked up every term of the vocabulary in a map of the few terms that occur, and made a text of each cell.
Fix: A line is built from the sorted counts that occur, with the zeros between two of them as one repeated text.
Effect: at 1 GB of input CPU 1270 -> 601 s, shuffle 0.77 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 81 -> 20 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 6264 -> 2253 s, shuffle 4.64 -> 4.65 GB, spill 0.00 -> 0.00 GB, read 2.98 -> 2.98 GB, longest task 370 -> 28 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1205 -> 583 s, shuffle 0.77 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 75 -> 22 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -1,7 +1,8 @@
 """Write long document-term counts as a wide, zero-filled CSV.
 
-Each line is built on the executors from the document's sparse counts, so no
-dense matrix is ever assembled in one place.  Terms get a column index from
+Each line is built on the executors from the document's sparse counts, with the
+zeros between two of them as one repeated text, so the work grows with the terms
+that occur and no dense matrix is ever assembled in one place.  Terms get a column index from
 a distributed rank over the sorted vocabulary.  Term columns are named
 ``t_<term>``: terms are lower-cased, so the names stay distinct even where
 column names ignore case, and cannot collide with the value column.
@@ -9,12 +10,24 @@ column names ignore case, and cannot collide with the value column.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmscope.operators.ranking import rank_within
 
 
+def zero_filled(counts: str, size: int) -> list[Column]:
+    """Parts that joined by commas are ``size`` cells: the values of the array column ``counts`` of
+    ``(key, value)``, sorted by key, each at its key from 0, and zeros in all other cells."""
+    def key(i: Column) -> Column:
+        return F.coalesce(F.get(counts, i)["key"], F.lit(-1)).cast("int")
+
+    filled = F.transform(counts, lambda cell, i: F.concat(
+        F.repeat(F.lit("0,"), cell["key"].cast("int") - key(i - 1) - 1), F.coalesce(cell["value"], F.lit(0)).cast("string")))
+    rest = F.lit(size - 1) - key(F.size(counts) - 1)
+    return [filled, F.when(rest > 0, F.concat(F.repeat(F.lit("0,"), rest - 1), F.lit("0")))]
+
+
 def write_wide_term_matrix(long: DataFrame, vocabulary: DataFrame, docs: DataFrame, path: str,
                            id_col: str, value_col: str) -> None:
     """``long``: (id, term, n); ``vocabulary``: (term); ``docs``: (id, value).
@@ -23,14 +36,12 @@ def write_wide_term_matrix(long: DataFrame, vocabulary: DataFrame, docs: DataFra
         "term", F.col("_rank").alias("idx"))
     v = index.count()
     sparse = long.join(index, "term").groupBy(id_col).agg(
-        F.map_from_entries(F.collect_list(F.struct("idx", "n"))).alias("m"))
+        F.sort_array(F.map_entries(F.map_from_entries(F.collect_list(F.struct("idx", "n"))))).alias("counts"))
     # The sparse rows are sorted; dense lines are built afterwards, in the task that writes them.
     rows = docs.join(sparse, id_col, "left").orderBy(F.col(id_col).cast("string"))
     value = F.col(value_col).cast("string")
     if v > 0:
-        cells = F.transform(F.sequence(F.lit(0).cast("bigint"), F.lit(v - 1).cast("bigint")),
-                            lambda i: F.coalesce(F.col("m")[i], F.lit(0)).cast("string"))
-        value = F.concat_ws(",", F.array_join(cells, ","), value)
+        value = F.concat_ws(",", *zero_filled("counts", v), value)
     names = F.transform(F.sort_array(F.collect_list(F.struct("idx", "term"))),
                         lambda x: F.concat(F.lit("t_"), x["term"]))
     header = index.agg(F.array_join(F.concat(names, F.array(F.lit(value_col))), ",").alias("value"))

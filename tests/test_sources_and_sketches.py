@@ -93,6 +93,28 @@ def test_wide_term_matrix_file(spark, medium):
     assert total == long.agg(F.sum("n")).first()[0]
 
 
+def test_wide_cells_hold_every_count_at_its_place(spark):
+    from firmscope.sources.term_matrix import zero_filled
+
+    rows = [{}, None, {0: 4}, {5: 2}, {0: 1, 1: 12, 5: 3}, {2: None, 3: 7}]
+    for size in (6, 9):
+        df = spark.createDataFrame([(i, m) for i, m in enumerate(rows)], "id int, m map<bigint, bigint>")
+        df = df.select("id", F.sort_array(F.map_entries("m")).alias("m"))
+        got = {r.id: r.line for r in df.select("id", F.concat_ws(",", *zero_filled("m", size)).alias("line")).collect()}
+        assert got == {i: ",".join(str((m or {}).get(k) or 0) for k in range(size)) for i, m in enumerate(rows)}
+
+
+def test_wide_file_of_odd_documents(spark):
+    from firmscope.sources.term_matrix import write_wide_term_matrix
+
+    out = f"{tempfile.mkdtemp(prefix='wide-')}/csv"
+    long = spark.createDataFrame([(1, "b", 2), (1, "c", None), (2, "a", 1), (None, "a", 5), (1, "unlisted", 9)], "id long, term string, n long")
+    docs = spark.createDataFrame([(1, 1.5), (2, None), (3, 2.0), (None, 4.0)], "id long, fee double")
+    write_wide_term_matrix(long, spark.createDataFrame([("b",), ("a",), ("c",)], "term string"), docs, out, "id", "fee")
+    lines = [line for part in sorted(glob.glob(f"{out}/part-*")) for line in open(part, encoding="utf-8").read().splitlines()]
+    assert lines == ["t_a,t_b,t_c,fee", "0,0,0,4.0", "0,2,0,1.5", "1,0,0", "0,0,0,2.0"]
+
+
 def test_presence_terms_with_a_looser_cut(spark, medium):
     top = text.presence_terms(spark, medium, max_df=0.05).collect()
     assert top and {r.label for r in top} <= {0, 1}
